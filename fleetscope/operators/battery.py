@@ -52,7 +52,11 @@ def ghost_bikes(t: DataFrame, as_of, stale_after_s: int = STALE_AFTER_S) -> Data
 
 def discharge_events(t: DataFrame, max_range_m: float = MAX_RANGE_M) -> DataFrame:
     """Consecutive reading pairs with falling range and advancing whole-second time."""
-    p = previous_reading(t)
+    return discharge_pairs(previous_reading(t), max_range_m)
+
+
+def discharge_pairs(p: DataFrame, max_range_m: float = MAX_RANGE_M) -> DataFrame:
+    """Discharge events from rows that already carry ``prev_range`` and ``prev_ts``."""
     d_m = F.col("range_m") - F.col("prev_range")
     d_h = (epoch_seconds("ts") - epoch_seconds("prev_ts")) / F.lit(3600.0)
     return (

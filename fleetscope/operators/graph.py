@@ -2,31 +2,24 @@
 
 Both are iterative DataFrame jobs: each step is a join of the edge list with the current
 node values and a grouped aggregate, so the work is spread by node over the cluster. Each
-step's result is cached and materialised, and every few steps it is checkpointed to the
-shared checkpoint folder, which cuts the lineage so a lost executor costs at most a few
-steps of recomputation.
+step's result is checkpointed to the shared checkpoint folder: plans stay the same size at
+every step, and a lost executor costs a re-read rather than a re-run of earlier steps.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetscope.operators.scalars import with_one_row
 
-CHECKPOINT_EVERY = 10
+CHAIN = 10
 
 
-def _materialise(df: DataFrame, step: int, previous: DataFrame | None) -> DataFrame:
-    if step % CHECKPOINT_EVERY == 0:
-        df = df.checkpoint(eager=True)
-    else:
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
-        df.count()
-    if previous is not None:
-        previous.unpersist()
-    return df
+def _fixed(df: DataFrame) -> DataFrame:
+    """Materialise a step's result in the shared checkpoint folder, cutting its lineage, so
+    every step plans against small stored inputs and a lost executor re-reads, not re-runs."""
+    return df.checkpoint(eager=True)
 
 
 def flow_nodes(flows: DataFrame) -> DataFrame:
@@ -36,40 +29,49 @@ def flow_nodes(flows: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def station_flow_rank(flows: DataFrame, damping: float = 0.85, tol: float = 1e-13, max_iter: int = 500) -> DataFrame:
+def station_flow_rank(flows: DataFrame, damping: float = 0.85, tol: float = 1e-10, max_iter: int = 2000) -> DataFrame:
     """PageRank of stations over moves weighted by count; scores sum to 1.
 
     Each node's score is ``(1 - d) / N`` plus ``d`` times the weighted in-flow of score, plus
-    ``d`` times the score of nodes without out-moves spread evenly over all nodes. Iterates
-    until the total absolute change falls below ``tol``.
+    ``d`` times the score of nodes without out-moves spread evenly over all nodes.
+
+    Because both the teleport and the spreading of dangling score are uniform, the solution
+    is proportional to the fixed point of ``y = (1 - d) / N + d * P^T y``, which needs no
+    global sum per step. Steps are therefore chained ``CHAIN`` at a time in one plan, each
+    reading the previous step once, then checkpointed; the result is normalised once at the
+    end. Stops when a chain changes the scores by less than ``tol`` in total.
     """
-    nodes = flow_nodes(flows).persist(StorageLevel.MEMORY_AND_DISK)
+    flows = _fixed(flows.select("from_station", "to_station", "moves"))
+    nodes = flow_nodes(flows)
     n = nodes.agg(F.count(F.lit(1)).cast("double").alias("_n"))
+    nodes = _fixed(with_one_row(nodes, n))
     out_w = flows.groupBy("from_station").agg(F.sum("moves").alias("_out"))
-    edges = (
-        flows.join(out_w, "from_station")
-        .select(F.col("from_station").alias("src"), F.col("to_station").alias("dst"), (F.col("moves") / F.col("_out")).alias("share"))
-        .persist(StorageLevel.MEMORY_AND_DISK)
-    )
-    sources = out_w.select(F.col("from_station").alias("station_id")).persist(StorageLevel.MEMORY_AND_DISK)
-    ranks = _materialise(with_one_row(nodes, n).select("station_id", (F.lit(1.0) / F.col("_n")).alias("score")), 0, None)
-    for step in range(1, max_iter + 1):
-        inflow = edges.join(ranks.withColumnRenamed("station_id", "src"), "src").groupBy("dst").agg(
-            F.sum(F.col("score") * F.col("share")).alias("_in")
+    edges = _fixed(
+        flows.join(out_w, "from_station").select(
+            F.col("from_station").alias("src"), F.col("to_station").alias("dst"), (F.col("moves") / F.col("_out")).alias("share")
         )
-        dangling = ranks.join(sources, "station_id", "left_anti").agg(F.coalesce(F.sum("score"), F.lit(0.0)).alias("_dangling"))
-        totals = with_one_row(n, dangling)
-        new = with_one_row(nodes.join(inflow.withColumnRenamed("dst", "station_id"), "station_id", "left"), totals).select(
-            "station_id",
-            (F.lit(1.0 - damping) / F.col("_n") + F.lit(damping) * (F.coalesce(F.col("_in"), F.lit(0.0)) + F.col("_dangling") / F.col("_n"))).alias("score"),
-        )
-        new = _materialise(new, step, None)
-        change = new.join(ranks.withColumnRenamed("score", "_old"), "station_id").agg(F.sum(F.abs(F.col("score") - F.col("_old")))).first()[0]
-        ranks.unpersist()
-        ranks = new
+    )
+    y = _fixed(nodes.select("station_id", (F.lit(1.0) / F.col("_n")).alias("score")))
+    steps = 0
+    while steps < max_iter:
+        start = y
+        for _ in range(CHAIN):
+            inflow = edges.join(y.withColumnRenamed("station_id", "src"), "src").groupBy("dst").agg(
+                F.sum(F.col("score") * F.col("share")).alias("_in")
+            )
+            y = nodes.join(inflow.withColumnRenamed("dst", "station_id"), "station_id", "left").select(
+                "station_id",
+                (F.lit(1.0 - damping) / F.col("_n") + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("score"),
+            )
+        steps += CHAIN
+        y = _fixed(y)
+        change = y.join(start.withColumnRenamed("score", "_old"), "station_id").agg(
+            F.sum(F.abs(F.col("score") - F.col("_old")))
+        ).first()[0]
         if change is None or change < tol:
             break
-    return ranks
+    total = y.agg(F.sum("score").alias("_total"))
+    return with_one_row(y, total).select("station_id", (F.col("score") / F.col("_total")).alias("score"))
 
 
 def station_flow_components(flows: DataFrame, max_iter: int = 1000) -> DataFrame:
@@ -78,18 +80,21 @@ def station_flow_components(flows: DataFrame, max_iter: int = 1000) -> DataFrame
     Labels spread by minimum along edges until no label changes; the number of steps is the
     graph's diameter, not its size.
     """
+    flows = _fixed(flows.select("from_station", "to_station"))
     pairs = flows.select(F.col("from_station").alias("a"), F.col("to_station").alias("b"))
-    edges = pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().persist(StorageLevel.MEMORY_AND_DISK)
-    labels = _materialise(flow_nodes(flows).select("station_id", F.col("station_id").alias("component")), 0, None)
-    for step in range(1, max_iter + 1):
+    edges = _fixed(pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
+    labels = _fixed(flow_nodes(flows).select("station_id", F.col("station_id").alias("component")))
+    for _ in range(max_iter):
         nbr = edges.join(labels.withColumnRenamed("station_id", "a"), "a").groupBy("b").agg(F.min("component").alias("_nbr"))
-        new = labels.join(nbr.withColumnRenamed("b", "station_id"), "station_id", "left").select(
-            "station_id", F.least(F.col("component"), F.coalesce(F.col("_nbr"), F.col("component"))).alias("component")
+        new = _fixed(
+            labels.join(nbr.withColumnRenamed("b", "station_id"), "station_id", "left").select(
+                "station_id",
+                "component",
+                F.least(F.col("component"), F.coalesce(F.col("_nbr"), F.col("component"))).alias("_next"),
+            )
         )
-        new = _materialise(new, step, None)
-        changed = new.join(labels.withColumnRenamed("component", "_old"), "station_id").where(F.col("component") != F.col("_old")).limit(1).count()
-        labels.unpersist()
-        labels = new
+        changed = new.where(F.col("_next") != F.col("component")).limit(1).count()
+        labels = new.select("station_id", F.col("_next").alias("component"))
         if changed == 0:
             break
     sizes = labels.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
