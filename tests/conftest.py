@@ -36,6 +36,8 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.driver.memory", "8g")
+        .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
         .getOrCreate()
     )
@@ -56,3 +58,21 @@ def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
 @pytest.fixture(scope="session")
 def scratch_dir():
     return tempfile.mkdtemp(prefix="fleetscope-out-")
+
+
+TELEMETRY_DDL = "bike_id string, ts timestamp, range_m double, lon double, lat double, station_id string"
+
+
+def telemetry_frame(spark, rows):
+    """A telemetry DataFrame from ``(bike_id, ts_text, range_m, station_id)`` rows at one point."""
+    from pyspark.sql import functions as F
+
+    df = spark.createDataFrame(rows, "bike_id string, ts string, range_m double, station_id string")
+    return df.select(
+        "bike_id",
+        F.to_timestamp("ts").alias("ts"),
+        "range_m",
+        F.lit(-6.2603).alias("lon"),
+        F.lit(53.3498).alias("lat"),
+        "station_id",
+    )
