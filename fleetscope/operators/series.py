@@ -101,19 +101,22 @@ def with_previous(
     """
     seq = ordered_series(t, key, order=order, chunk_seconds=chunk_seconds, time_col=time_col)
     w = _chunk_window(order)
-    order_key = order_key if order_key is not None else bike_order_key()
+    whole_chunk = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    seq = seq.withColumn("_chunk_rows", F.count(F.lit(1)).over(whole_chunk))
     for new, src in columns.items():
         seq = seq.withColumn(f"_lag_{new}", F.lag(F.col(src)).over(w))
 
-    # Last row of every chunk, then the last row of the chunk before it in the same series.
-    tail_fields = [F.col(src).alias(new) for new, src in columns.items()]
-    tails = seq.groupBy(KEY, CHUNK).agg(F.max(F.struct(order_key.alias("k"), *tail_fields)).alias("_tail"))
+    # The last row of every chunk comes from the same windowed rows, so both branches read one
+    # shuffle. The tail keeps every input column, which keeps the two scans identical and
+    # lets Spark reuse the first one's exchange.
+    tail = F.struct(*[F.col(src).alias(new) for new, src in columns.items()], *[F.col(c).alias(f"_all_{c}") for c in t.columns])
+    tails = seq.where(F.col(POS) == F.col("_chunk_rows")).select(KEY, CHUNK, tail.alias("_tail"))
     before = tails.select(
         KEY, CHUNK, F.lag("_tail").over(Window.partitionBy(KEY).orderBy(CHUNK)).alias("_before")
     )
     joined = seq.join(before, [KEY, CHUNK], "left")
     out = joined.select(
-        *[c for c in seq.columns if not c.startswith("_lag_")],
+        *[c for c in seq.columns if not c.startswith("_lag_") and c != "_chunk_rows"],
         *[
             F.when(F.col(POS) == 1, F.col(f"_before.{new}")).otherwise(F.col(f"_lag_{new}")).alias(new)
             for new in columns
