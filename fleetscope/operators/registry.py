@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetscope.operators.telemetry import TELEMETRY_EXPRESSIONS_SQL, to_telemetry
+
 
 def unregistered_vehicles(readings: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Feed vehicle ids without a registry row: readings count and first/last fetch."""
@@ -62,3 +64,85 @@ FROM vehicles v JOIN readings r ON r.bike_id = v.bike_id
 WHERE v.retired_at IS NOT NULL AND r.fetched_at > v.retired_at
 GROUP BY v.bike_id, v.retired_at
 """
+
+
+# Full-battery range in metres of each vehicle type, used when the registry row gives none.
+TYPE_FULL_RANGE_M = {"scooter-std": 45000.0, "scooter-lr": 60000.0}
+
+
+def with_full_range(t: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """Add the resolved ``vehicle_type_id`` and ``full_range_m`` of each reading's vehicle.
+
+    The full range is the registry's ``max_range_meters`` for exactly the same ``bike_id``;
+    when that is missing, the full range of the vehicle type, taking the registry's type
+    first and then the type the reading reports (``reported_type``). NULL when unknown. The
+    registry join is left to adaptive execution, which broadcasts the registry when it is
+    small and splits skewed keys otherwise.
+    """
+    reg = vehicles.select(
+        "bike_id", F.col("vehicle_type_id").alias("_reg_type"), F.col("max_range_meters").alias("_reg_max")
+    )
+    typed = t.join(reg, "bike_id", "left")
+    vtype = F.coalesce(F.col("_reg_type"), F.col("reported_type"))
+    by_type = F.lit(None).cast("double")
+    for name, full in TYPE_FULL_RANGE_M.items():
+        by_type = F.when(vtype == name, F.lit(full)).otherwise(by_type)
+    return typed.withColumn("vehicle_type_id", vtype).withColumn(
+        "full_range_m", F.coalesce(F.col("_reg_max"), by_type)
+    ).drop("_reg_type", "_reg_max", "reported_type")
+
+
+def _typed_telemetry(readings: DataFrame) -> DataFrame:
+    t = to_telemetry(readings, keep=("run_id", "fetched_at", "vehicle_type_id"))
+    return t.withColumnRenamed("vehicle_type_id", "reported_type")
+
+
+def range_above_full_battery(readings: DataFrame, vehicles: DataFrame) -> DataFrame:
+    """Readings that report more remaining range than their vehicle's full battery.
+
+    A feed sanity check: such readings would give negative discharge percentages. Readings
+    whose full range is unknown are not judged. Returns ``run_id, fetched_at, bike_id,
+    vehicle_type_id, range_m, full_range_m, excess_m``.
+    """
+    t = with_full_range(_typed_telemetry(readings).where(F.col("range_m").isNotNull()), vehicles)
+    return t.where(F.col("range_m") > F.col("full_range_m")).select(
+        "run_id", "fetched_at", "bike_id", "vehicle_type_id", "range_m", "full_range_m",
+        (F.col("range_m") - F.col("full_range_m")).alias("excess_m"),
+    )
+
+
+def low_range_alerts_by_type(readings: DataFrame, vehicles: DataFrame, fraction: float = 0.05, default_full_range_m: float = 45000.0) -> DataFrame:
+    """Low-range alerts against each vehicle's own full range instead of one fleet value.
+
+    A long-range scooter with 60 km of full range alerts below 3000 m, a standard one below
+    2250 m. Vehicles whose full range is unknown use ``default_full_range_m``. Returns the
+    six telemetry columns plus ``vehicle_type_id`` and ``limit_m``.
+    """
+    t = with_full_range(_typed_telemetry(readings), vehicles)
+    limit = F.coalesce(F.col("full_range_m"), F.lit(default_full_range_m)) * F.lit(fraction)
+    return t.withColumn("limit_m", limit).where(F.col("range_m") < F.col("limit_m")).select(
+        "bike_id", "ts", "range_m", "lon", "lat", "station_id", "vehicle_type_id", "limit_m"
+    )
+
+
+# Resolved type and full range per reading, for the checks above.
+_FULL_RANGE_SQL = f"""
+SELECT t.*, coalesce(v.vehicle_type_id, t.reported_type) AS vehicle_type_id,
+       coalesce(v.max_range_meters,
+                CASE coalesce(v.vehicle_type_id, t.reported_type)
+                     WHEN 'scooter-std' THEN 45000.0 WHEN 'scooter-lr' THEN 60000.0 END) AS full_range_m
+FROM (SELECT run_id, fetched_at AT TIME ZONE 'UTC' AS fetched_at, vehicle_type_id AS reported_type,
+             {TELEMETRY_EXPRESSIONS_SQL}
+      FROM readings) t
+LEFT JOIN vehicles v ON v.bike_id = t.bike_id
+"""
+
+RANGE_ABOVE_FULL_BATTERY_SQL = f"""
+SELECT run_id, fetched_at, bike_id, vehicle_type_id, range_m, full_range_m, range_m - full_range_m AS excess_m
+FROM ({_FULL_RANGE_SQL}) x WHERE range_m > full_range_m
+"""
+
+LOW_RANGE_ALERTS_BY_TYPE_SQL = f"""
+SELECT bike_id, ts, range_m, lon, lat, station_id, vehicle_type_id, coalesce(full_range_m, 45000.0) * 0.05 AS limit_m
+FROM ({_FULL_RANGE_SQL}) x WHERE range_m < coalesce(full_range_m, 45000.0) * 0.05
+"""

@@ -265,6 +265,14 @@ def retired_but_reporting(spark, tables_dir):
     return registry.retired_but_reporting(_readings(spark, tables_dir), read_input(spark, tables_dir, "vehicles"))
 
 
+def range_above_full_battery(spark, tables_dir):
+    return registry.range_above_full_battery(_readings(spark, tables_dir), read_input(spark, tables_dir, "vehicles"))
+
+
+def low_range_alerts_by_type(spark, tables_dir):
+    return registry.low_range_alerts_by_type(_readings(spark, tables_dir), read_input(spark, tables_dir, "vehicles"))
+
+
 # ---- Serving ----
 
 def top_crowded_stations(spark, tables_dir):

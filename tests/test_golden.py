@@ -117,3 +117,32 @@ def test_empty_input_keeps_schemas(spark):
     ):
         assert df.count() == 0
         assert len(df.columns) > 0
+
+
+def test_full_range_per_vehicle(spark):
+    from fleetscope.operators import registry
+
+    # Made-up registry and readings: registry range, registry type, reported type, unknown.
+    vehicles = spark.createDataFrame(
+        [("v1", "scooter-std", 40000.0), ("v2", "scooter-lr", None), ("v3", None, None)],
+        "bike_id string, vehicle_type_id string, max_range_meters double",
+    )
+    readings = spark.createDataFrame(
+        [
+            (1, "v1", 41000.0, "scooter-lr"),   # registry range 40 km wins over any type
+            (1, "v2", 59000.0, "scooter-std"),  # registry type (60 km) wins over the reported type
+            (1, "v3", 46000.0, "scooter-std"),  # no registry values: reported type (45 km)
+            (1, "v4", 90000.0, None),           # unknown vehicle and type: not judged
+            (1, "v1", 1900.0, None),            # below 5% of 40 km
+            (1, "v2", 2900.0, None),            # below 5% of 60 km, above 5% of 45 km
+            (1, "v4", 2300.0, None),            # unknown: 5% of the 45 km default
+        ],
+        "run_id long, bike_id string, current_range_meters double, vehicle_type_id string",
+    ).selectExpr(
+        "run_id", "timestamp'2026-02-02 10:00:00' AS fetched_at", "bike_id", "'2026-02-02T10:00:00Z' AS last_updated_dt",
+        "current_range_meters", "array(-6.26D, 53.35D) AS coordinates", "CAST(NULL AS STRING) AS station_id", "vehicle_type_id",
+    )
+    over = {(r.bike_id, r.range_m): r.excess_m for r in registry.range_above_full_battery(readings, vehicles).collect()}
+    assert over == {("v1", 41000.0): 1000.0, ("v3", 46000.0): 1000.0}
+    alerts = {(r.bike_id, r.limit_m) for r in registry.low_range_alerts_by_type(readings, vehicles).collect()}
+    assert alerts == {("v1", 2000.0), ("v2", 3000.0)}
