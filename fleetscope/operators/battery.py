@@ -15,7 +15,6 @@ from fleetscope.functions.time import epoch_seconds, hour_of, seconds_interval,
 from fleetscope.operators.scalars import with_one_row
 from fleetscope.operators.series import BIKE_ORDER_SQL, LATEST_PER_BIKE_SQL, latest_per_bike, previous_reading
 from fleetscope.operators.telemetry import TO_TELEMETRY_SQL
-from fleetscope.sources.tables import TELEMETRY_COLUMNS
 
 # Full-battery range in metres of the standard scooter and the low-range alert share of it.
 MAX_RANGE_M = 45000.0

@@ -10,14 +10,13 @@ that store data write below a new folder inside the session's shared checkpoint
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fleetscope.operators import battery, cells, feeds, graph, learn, registry, runs, serving, series, stations, telemetry
 from fleetscope.plans import history as hist
 from fleetscope.plans import refresh
 from fleetscope.session import new_work_dir, use_utc
 from fleetscope.sources import raw_zone
-from fleetscope.sources.tables import TELEMETRY_COLUMNS, append_table, read_input, read_table, replace_table
+from fleetscope.sources.tables import TELEMETRY_COLUMNS, read_input, read_table, replace_table
 from fleetscope.streaming import jobs
 
 # The reporting time used by time-relative analyses, and the point-in-time for fleet state.
