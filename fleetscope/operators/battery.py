@@ -71,8 +71,20 @@ def hourly_decay(t: DataFrame, max_range_m: float = MAX_RANGE_M, per_hour: bool
     With ``per_hour`` each event contributes its rate ``decay_pct_h / d_h`` instead.
     """
     ev = discharge_events(t, max_range_m)
-    value = F.col("decay_pct_h") / F.col("d_h") if per_hour else F.col("decay_pct_h")
-    return ev.groupBy(hour_of("ts").alias("hour")).agg(F.avg(value).alias("avg_decay_pct_h"))
+    if per_hour:
+        mean = F.avg(F.col("decay_pct_h") / F.col("d_h"))
+    else:
+        mean = mean_decay_pct(max_range_m)
+    return ev.groupBy(hour_of("ts").alias("hour")).agg(mean.alias("avg_decay_pct_h"))
+
+
+def mean_decay_pct(max_range_m: float = MAX_RANGE_M):
+    """Mean ``decay_pct_h`` of a group of events, as metres lost over events and full range.
+
+    Equal to the mean of the per-event percentages, but the sum runs over metres, which are
+    mostly whole numbers, so the result does not depend on summation order.
+    """
+    return F.sum(-F.col("d_m")) * F.lit(100.0) / (F.lit(max_range_m) * F.count(F.lit(1)))
 
 
 def battery_swaps(t: DataFrame) -> DataFrame:
@@ -89,7 +101,7 @@ def bike_daily_discharge(t: DataFrame, max_range_m: float = MAX_RANGE_M) -> Data
     return ev.groupBy("bike_id", utc_day("ts").alias("day")).agg(
         F.count(F.lit(1)).alias("events"),
         F.sum(-F.col("d_m")).alias("discharged_m"),
-        F.sum("decay_pct_h").alias("decay_pct"),
+        (F.sum(-F.col("d_m")) * F.lit(100.0) / F.lit(max_range_m)).alias("decay_pct"),
     )
 
 
@@ -101,18 +113,19 @@ def decay_by_vehicle_type(t: DataFrame, vehicles: DataFrame, max_range_m: float
     """
     ev = discharge_events(t, max_range_m)
     per_bike = ev.groupBy("bike_id", utc_day("ts").alias("day")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum("decay_pct_h").alias("s")
+        F.count(F.lit(1)).alias("n"), F.sum(-F.col("d_m")).alias("lost_m")
     )
     typed = per_bike.join(vehicles.select("bike_id", "vehicle_type_id"), "bike_id", "left")
     return typed.groupBy("vehicle_type_id", "day").agg(
-        F.sum("n").alias("events"), (F.sum("s") / F.sum("n")).alias("avg_decay_pct")
+        F.sum("n").alias("events"),
+        (F.sum("lost_m") * F.lit(100.0) / (F.lit(max_range_m) * F.sum("n"))).alias("avg_decay_pct"),
     )
 
 
 def abnormal_discharge_bikes(t: DataFrame, max_range_m: float = MAX_RANGE_M, min_events: int = 5, z: float = 3.0) -> DataFrame:
     """Vehicles whose mean discharge per event lies more than ``z`` deviations above the fleet."""
     ev = discharge_events(t, max_range_m).where(F.col("bike_id").isNotNull())
-    bikes = ev.groupBy("bike_id").agg(F.count(F.lit(1)).alias("events"), F.avg("decay_pct_h").alias("mean_decay_pct"))
+    bikes = ev.groupBy("bike_id").agg(F.count(F.lit(1)).alias("events"), mean_decay_pct(max_range_m).alias("mean_decay_pct"))
     bikes = bikes.where(F.col("events") >= min_events)
     stats = bikes.agg(F.avg("mean_decay_pct").alias("_mu"), F.stddev_pop("mean_decay_pct").alias("_sigma"), F.count(F.lit(1)).alias("_n"))
     scored = with_one_row(bikes, stats)
@@ -149,7 +162,7 @@ def daily_fleet_kpis(t: DataFrame, max_range_m: float = MAX_RANGE_M, fraction: f
         F.count(F.when(F.col("range_m") < limit, 1)).alias("alerts"),
     )
     ev = discharge_events(t, max_range_m).groupBy(utc_day("ts").alias("day")).agg(
-        F.count(F.lit(1)).alias("events"), F.avg("decay_pct_h").alias("avg_decay_pct")
+        F.count(F.lit(1)).alias("events"), mean_decay_pct(max_range_m).alias("avg_decay_pct")
     )
     return days.join(ev, "day", "left").select(
         "day", "readings", "bikes", "alerts", F.coalesce("events", F.lit(0)).alias("events"), "avg_decay_pct"
@@ -174,7 +187,7 @@ WHERE prev_range IS NOT NULL AND d_m < 0 AND d_h > 0
 """
 
 HOURLY_DECAY_SQL = f"""
-SELECT date_trunc('hour', ts) AS hour, avg(decay_pct_h) AS avg_decay_pct_h
+SELECT date_trunc('hour', ts) AS hour, sum(-d_m) * 100.0 / (45000.0 * count(*)) AS avg_decay_pct_h
 FROM ({DISCHARGE_EVENTS_SQL}) e GROUP BY 1
 """
 
@@ -204,19 +217,20 @@ WHERE prev_range IS NOT NULL AND range_m IS NOT NULL AND range_m > prev_range
 
 BIKE_DAILY_DISCHARGE_SQL = f"""
 SELECT bike_id, CAST(ts AS DATE) AS day, count(*) AS events,
-       sum(-d_m) AS discharged_m, sum(decay_pct_h) AS decay_pct
+       sum(-d_m) AS discharged_m, sum(-d_m) * 100.0 / 45000.0 AS decay_pct
 FROM ({DISCHARGE_EVENTS_SQL}) e GROUP BY 1, 2
 """
 
 DECAY_BY_VEHICLE_TYPE_SQL = f"""
-SELECT v.vehicle_type_id, CAST(e.ts AS DATE) AS day, count(*) AS events, avg(e.decay_pct_h) AS avg_decay_pct
+SELECT v.vehicle_type_id, CAST(e.ts AS DATE) AS day, count(*) AS events,
+       sum(-e.d_m) * 100.0 / (45000.0 * count(*)) AS avg_decay_pct
 FROM ({DISCHARGE_EVENTS_SQL}) e LEFT JOIN vehicles v ON v.bike_id = e.bike_id
 GROUP BY 1, 2
 """
 
 ABNORMAL_DISCHARGE_BIKES_SQL = f"""
 WITH b AS (
-  SELECT bike_id, count(*) AS events, avg(decay_pct_h) AS mean_decay_pct
+  SELECT bike_id, count(*) AS events, sum(-d_m) * 100.0 / (45000.0 * count(*)) AS mean_decay_pct
   FROM ({DISCHARGE_EVENTS_SQL}) e WHERE bike_id IS NOT NULL GROUP BY 1 HAVING count(*) >= 5),
 s AS (SELECT avg(mean_decay_pct) AS mu, stddev_pop(mean_decay_pct) AS sigma, count(*) AS n FROM b)
 SELECT bike_id, events, mean_decay_pct, (mean_decay_pct - mu) / sigma AS z_score
@@ -238,7 +252,7 @@ WITH d AS (
          count(*) FILTER (WHERE range_m < 2250) AS alerts
   FROM ({TO_TELEMETRY_SQL}) t WHERE ts IS NOT NULL GROUP BY 1),
 e AS (
-  SELECT CAST(ts AS DATE) AS day, count(*) AS events, avg(decay_pct_h) AS avg_decay_pct
+  SELECT CAST(ts AS DATE) AS day, count(*) AS events, sum(-d_m) * 100.0 / (45000.0 * count(*)) AS avg_decay_pct
   FROM ({DISCHARGE_EVENTS_SQL}) x GROUP BY 1)
 SELECT d.day, d.readings, d.bikes, d.alerts, coalesce(e.events, 0) AS events, e.avg_decay_pct
 FROM d LEFT JOIN e ON e.day = d.day
