@@ -82,7 +82,13 @@ def with_full_range(t: DataFrame, vehicles: DataFrame) -> DataFrame:
     reg = vehicles.select(
         "bike_id", F.col("vehicle_type_id").alias("_reg_type"), F.col("max_range_meters").alias("_reg_max")
     )
-    typed = t.join(reg, "bike_id", "left")
+    # Rows without an id can match no registry row; they skip the join instead of all
+    # hashing to one shuffle partition.
+    keyed = t.where(F.col("bike_id").isNotNull()).join(reg, "bike_id", "left")
+    unkeyed = t.where(F.col("bike_id").isNull()).withColumns(
+        {"_reg_type": F.lit(None).cast("string"), "_reg_max": F.lit(None).cast("double")}
+    )
+    typed = keyed.unionByName(unkeyed)
     vtype = F.coalesce(F.col("_reg_type"), F.col("reported_type"))
     by_type = F.lit(None).cast("double")
     for name, full in TYPE_FULL_RANGE_M.items():

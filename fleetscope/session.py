@@ -39,3 +39,25 @@ def shared_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder path below the shared folder for one run of one job."""
     return f"{shared_dir(spark)}/fleetscope/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def recommended_conf(total_cores: int, input_bytes: int, partition_bytes: int = 128 * 1024 * 1024) -> dict[str, str]:
+    """Settings sized for a cluster and an input volume, to pass to ``SparkSession.builder``.
+
+    Shuffles get about one partition per ``partition_bytes`` of input (and at least two per
+    core), so a partition of a 100 TB input stays near 128 MB and sorts and aggregations fit
+    in executor memory. Adaptive execution coalesces small partitions, splits skewed join
+    partitions and turns joins into broadcasts only after measuring a side at run time.
+    """
+    shuffle_partitions = max(2 * total_cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.shuffle.partitions": str(shuffle_partitions),
+        "spark.sql.files.maxPartitionBytes": str(partition_bytes),
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
+        "spark.sql.autoBroadcastJoinThreshold": str(16 * 1024 * 1024),
+    }
