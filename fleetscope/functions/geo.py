@@ -50,24 +50,59 @@ def planar_hex(
 ) -> tuple[Column, Column]:
     """Axial ``(hex_q, hex_r)`` cell columns of the flat grid; NULL for invalid points.
 
-    Cube rounding: each axial coordinate and the implied third one are rounded half up, then
-    the one that moved most is recomputed from the other two so that q + r + s = 0 holds.
+    A single-expression form for use inside other expressions; :func:`with_planar_hex`
+    computes the same cells in stages and is cheaper on whole tables.
     """
     la, lo = _c(lat), _c(lon)
-    edge = hex_edge_m(resolution)
+    x, y = _projected(la, lo, origin_lat, origin_lon)
+    hq, hr = _cube_round(*_axial(x, y, resolution))
+    ok = valid_point(la, lo)
+    return (F.when(ok, hq.cast("long")), F.when(ok, hr.cast("long")))
+
+
+def _projected(la: Column, lo: Column, origin_lat: float, origin_lon: float) -> tuple[Column, Column]:
     x = F.lit(EARTH_RADIUS_M) * F.radians(lo - F.lit(origin_lon)) * F.lit(math.cos(math.radians(origin_lat)))
     y = F.lit(EARTH_RADIUS_M) * F.radians(la - F.lit(origin_lat))
+    return x, y
+
+
+def _axial(x: Column, y: Column, resolution: int) -> tuple[Column, Column]:
+    edge = hex_edge_m(resolution)
     q = (F.lit(math.sqrt(3.0) / 3.0) * x - y / F.lit(3.0)) / F.lit(edge)
     r = (F.lit(2.0 / 3.0) * y) / F.lit(edge)
+    return q, r
+
+
+def _cube_round(q: Column, r: Column) -> tuple[Column, Column]:
+    """Cube rounding: round q, r and s = -q - r half up, then recompute the coordinate that
+    moved most from the other two so that q + r + s = 0 holds."""
     s = -q - r
     rq, rr, rs = F.floor(q + 0.5), F.floor(r + 0.5), F.floor(s + 0.5)
     dq, dr, ds = F.abs(rq - q), F.abs(rr - r), F.abs(rs - s)
     fix_q = (dq > dr) & (dq > ds)
     fix_r = ~fix_q & (dr > ds)
-    hq = F.when(fix_q, -rr - rs).otherwise(rq)
-    hr = F.when(fix_r, -rq - rs).otherwise(rr)
-    ok = valid_point(la, lo)
-    return (F.when(ok, hq.cast("long")), F.when(ok, hr.cast("long")))
+    return F.when(fix_q, -rr - rs).otherwise(rq), F.when(fix_r, -rq - rs).otherwise(rr)
+
+
+def with_planar_hex(
+    df,
+    lat: str = "lat",
+    lon: str = "lon",
+    resolution: int = 9,
+    origin_lat: float = ORIGIN_LAT,
+    origin_lon: float = ORIGIN_LON,
+):
+    """Add ``hex_q`` and ``hex_r`` to ``df``, computing projection, axial coordinates and
+    rounding as separate steps so each intermediate value is computed once per row."""
+    x, y = _projected(F.col(lat), F.col(lon), origin_lat, origin_lon)
+    staged = df.withColumns({"_hex_x": x, "_hex_y": y})
+    q, r = _axial(F.col("_hex_x"), F.col("_hex_y"), resolution)
+    staged = staged.withColumns({"_hex_fq": q, "_hex_fr": r})
+    hq, hr = _cube_round(F.col("_hex_fq"), F.col("_hex_fr"))
+    ok = valid_point(lat, lon)
+    return staged.withColumns({"hex_q": F.when(ok, hq.cast("long")), "hex_r": F.when(ok, hr.cast("long"))}).drop(
+        "_hex_x", "_hex_y", "_hex_fq", "_hex_fr"
+    )
 
 
 def great_circle_m(lat1: Column | str, lon1: Column | str, lat2: Column | str, lon2: Column | str) -> Column:

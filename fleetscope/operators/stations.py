@@ -153,15 +153,16 @@ def station_visits(t: DataFrame, keep_seq: bool = False) -> DataFrame:
 def station_flows(t: DataFrame) -> DataFrame:
     """Origin-destination counts of vehicles moving between different stations.
 
-    Visits of one vehicle are ordered by first and last time; adjacent visits at different
-    stations make one move, whatever free-floating readings lie between them.
+    Visits of one vehicle, ordered by first and last time, follow bike order, and adjacent
+    visits at different stations make one move whatever free-floating readings lie between
+    them. Dropping the readings without a station therefore leaves a sequence in which a
+    move is exactly a change of station between consecutive readings, so one ordered pass
+    finds every move.
     """
-    visits = station_visits(t, keep_seq=True)
-    order = [F.col("first_ts").asc(), F.col("last_ts").asc(), F.col("visit_seq").asc()]
-    order_key = F.struct("first_ts", "last_ts", "visit_seq")
-    moves = with_previous(
-        visits, {"from_station": "station_id"}, order=order, order_key=order_key, time_col="first_ts"
-    )
+    docked = t.where(
+        F.col("bike_id").isNotNull() & F.col("ts").isNotNull() & F.col("station_id").isNotNull()
+    ).select(*TELEMETRY_COLUMNS)
+    moves = with_previous(docked, {"from_station": "station_id"})
     moves = moves.where(F.col("from_station").isNotNull() & (F.col("from_station") != F.col("station_id")))
     pairs = moves.groupBy("from_station", F.col("station_id").alias("to_station"), "bike_id").agg(F.count(F.lit(1)).alias("_n"))
     return pairs.groupBy("from_station", "to_station").agg(F.sum("_n").alias("moves"), F.count(F.lit(1)).alias("bikes"))
