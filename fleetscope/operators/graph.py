@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from fleetscope.operators.scalars import with_one_row
 
 CHAIN = 10
+# Chains after which the scores are extrapolated once.
+EXTRAPOLATE_AFTER = (3, 6)
 
 
 def _fixed(df: DataFrame) -> DataFrame:
@@ -51,20 +53,35 @@ def station_flow_rank(flows: DataFrame, damping: float = 0.85, tol: float = 1e-1
             F.col("from_station").alias("src"), F.col("to_station").alias("dst"), (F.col("moves") / F.col("_out")).alias("share")
         )
     )
+    def step(y: DataFrame) -> DataFrame:
+        inflow = edges.join(y.withColumnRenamed("station_id", "src"), "src").groupBy("dst").agg(
+            F.sum(F.col("score") * F.col("share")).alias("_in")
+        )
+        return nodes.join(inflow.withColumnRenamed("dst", "station_id"), "station_id", "left").select(
+            "station_id",
+            (F.lit(1.0 - damping) / F.col("_n") + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("score"),
+        )
+
     y = _fixed(nodes.select("station_id", (F.lit(1.0) / F.col("_n")).alias("score")))
     steps = 0
+    chains = 0
     while steps < max_iter:
         start = y
-        for _ in range(CHAIN):
-            inflow = edges.join(y.withColumnRenamed("station_id", "src"), "src").groupBy("dst").agg(
-                F.sum(F.col("score") * F.col("share")).alias("_in")
-            )
-            y = nodes.join(inflow.withColumnRenamed("dst", "station_id"), "station_id", "left").select(
-                "station_id",
-                (F.lit(1.0 - damping) / F.col("_n") + F.lit(damping) * F.coalesce(F.col("_in"), F.lit(0.0))).alias("score"),
-            )
+        chains += 1
+        if chains in EXTRAPOLATE_AFTER:
+            # Keep the chain's last three iterates and extrapolate each score (Aitken's
+            # delta-squared). The iteration converges from any start, so this only saves steps.
+            for _ in range(CHAIN - 2):
+                y = step(y)
+            y0 = _fixed(y)
+            y1 = _fixed(step(y0))
+            y2 = _fixed(step(y1))
+            y = _fixed(_aitken(y0, y1, y2))
+        else:
+            for _ in range(CHAIN):
+                y = step(y)
+            y = _fixed(y)
         steps += CHAIN
-        y = _fixed(y)
         change = y.join(start.withColumnRenamed("score", "_old"), "station_id").agg(
             F.sum(F.abs(F.col("score") - F.col("_old")))
         ).first()[0]
@@ -74,6 +91,18 @@ def station_flow_rank(flows: DataFrame, damping: float = 0.85, tol: float = 1e-1
     return with_one_row(y, total).select("station_id", (F.col("score") / F.col("_total")).alias("score"))
 
 
+def _aitken(y0: DataFrame, y1: DataFrame, y2: DataFrame) -> DataFrame:
+    """Per-node Aitken extrapolation of three successive iterates, kept only where it is
+    well defined and positive."""
+    a = y0.withColumnRenamed("score", "_a")
+    b = y1.withColumnRenamed("score", "_b")
+    joined = y2.join(a, "station_id").join(b, "station_id")
+    denom = F.col("score") - F.lit(2.0) * F.col("_b") + F.col("_a")
+    guess = F.col("score") - F.try_divide(F.pow(F.col("score") - F.col("_b"), 2), denom)
+    usable = guess.isNotNull() & (guess > 0) & ~F.isnan(guess)
+    return joined.select("station_id", F.when(usable, guess).otherwise(F.col("score")).alias("score"))
+
+
 def station_flow_components(flows: DataFrame, max_iter: int = 1000) -> DataFrame:
     """Connected components of the undirected move graph, labelled by their least station id.
 

@@ -33,3 +33,12 @@ def test_scans_read_only_needed_columns(spark):
 def test_time_bounded_history_scan_is_pruned(spark):
     plan = _plan(q.to_telemetry(spark, tables_dir("sf0.001")).where("station_id = 'stn-0001'"))
     assert "PushedFilters: [IsNotNull(station_id), EqualTo(station_id,stn-0001)]" in plan
+
+
+def test_h3_grid_needs_the_package():
+    from fleetscope.functions.h3cell import h3_available, h3_cell
+
+    if h3_available():
+        pytest.skip("the h3 package is installed")
+    with pytest.raises(RuntimeError, match="h3 package"):
+        h3_cell("lat", "lon")
