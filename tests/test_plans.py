@@ -42,3 +42,21 @@ def test_h3_grid_needs_the_package():
         pytest.skip("the h3 package is installed")
     with pytest.raises(RuntimeError, match="h3 package"):
         h3_cell("lat", "lon")
+
+
+def test_recommended_conf_sizes_partitions():
+    from fleetscope.session import recommended_conf
+
+    small = recommended_conf(8, 10 * 1024 * 1024)
+    assert small["spark.sql.shuffle.partitions"] == "16"
+    big = recommended_conf(4000, 100 * 1024**4)
+    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (128 * 1024 * 1024)
+    assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_work_folders_live_below_the_shared_folder(spark):
+    from fleetscope.session import new_work_dir, shared_dir
+
+    root = shared_dir(spark)
+    a, b = new_work_dir(spark, "job"), new_work_dir(spark, "job")
+    assert a != b and a.startswith(root) and b.startswith(root)
