@@ -48,6 +48,7 @@ def readings_source(tables_dir: str) -> str:
 # ---- Telemetry and its quality ----
 
 def to_telemetry(spark, tables_dir):
+    """The six-column telemetry table: one row per reading, nothing dropped."""
     return _t(spark, tables_dir)
 
 
@@ -61,251 +62,309 @@ def validate_readings(spark, tables_dir):
 
 
 def dedupe_readings(spark, tables_dir):
+    """One row per distinct telemetry row with its number of copies."""
     return telemetry.dedupe_readings(_t(spark, tables_dir))
 
 
 def late_and_future_readings(spark, tables_dir):
+    """Readings dated after their fetch, or more than an hour before it."""
     return telemetry.late_and_future_readings(_readings(spark, tables_dir), late_after_s=3600)
 
 
 # ---- Series ----
 
 def previous_reading(spark, tables_dir):
+    """Every reading with its vehicle's previous range and time."""
     return series.previous_reading(_t(spark, tables_dir))
 
 
 def latest_per_bike(spark, tables_dir):
+    """Each vehicle's most recent reading."""
     return series.latest_per_bike(_t(spark, tables_dir))
 
 
 def fleet_state_as_of(spark, tables_dir):
+    """Each vehicle's latest reading at or before a fixed moment."""
     return series.fleet_state_as_of(_t(spark, tables_dir), STATE_AT)
 
 
 def bike_report_sessions(spark, tables_dir):
+    """Each vehicle's reports split at silences longer than an hour."""
     return series.bike_report_sessions(_t(spark, tables_dir), gap_seconds=3600)
 
 
 # ---- Battery ----
 
 def discharge_events(spark, tables_dir):
+    """Consecutive readings where range fell and time advanced."""
     return battery.discharge_events(_t(spark, tables_dir))
 
 
 def hourly_decay(spark, tables_dir):
+    """Fleet-wide mean discharge per event, per UTC hour."""
     return battery.hourly_decay(_t(spark, tables_dir))
 
 
 def hourly_decay_per_hour(spark, tables_dir):
+    """Fleet-wide mean discharge rate per hour of elapsed time, per UTC hour."""
     return battery.hourly_decay(_t(spark, tables_dir), per_hour=True)
 
 
 def low_range_alerts(spark, tables_dir):
+    """Every reading below 5% of a 45 km full range."""
     return battery.low_range_alerts(_t(spark, tables_dir))
 
 
 def latest_low_range_alerts(spark, tables_dir):
+    """Vehicles whose latest reading is below the low-range limit."""
     return battery.latest_low_range_alerts(_t(spark, tables_dir))
 
 
 def ghost_bikes(spark, tables_dir):
+    """Vehicles whose latest reading is more than six hours old."""
     return battery.ghost_bikes(_t(spark, tables_dir), AS_OF)
 
 
 def trailing_window(spark, tables_dir):
+    """Readings from the 24 hours before the reporting time, and later."""
     return battery.trailing_window(_t(spark, tables_dir), AS_OF)
 
 
 def battery_swaps(spark, tables_dir):
+    """Consecutive readings where range rose: swaps and charges."""
     return battery.battery_swaps(_t(spark, tables_dir))
 
 
 def bike_daily_discharge(spark, tables_dir):
+    """Discharge events, metres and percent used per vehicle and day."""
     return battery.bike_daily_discharge(_t(spark, tables_dir))
 
 
 def decay_by_vehicle_type(spark, tables_dir):
+    """Mean discharge per event per registered vehicle type and day."""
     return battery.decay_by_vehicle_type(_t(spark, tables_dir), read_input(spark, tables_dir, "vehicles"))
 
 
 def abnormal_discharge_bikes(spark, tables_dir):
+    """Vehicles discharging more than three deviations above the fleet."""
     return battery.abnormal_discharge_bikes(_t(spark, tables_dir))
 
 
 def depletion_eta(spark, tables_dir):
+    """Hours until each vehicle reaches the low-range limit at its recent rate."""
     return battery.depletion_eta(_t(spark, tables_dir), AS_OF)
 
 
 def daily_fleet_kpis(spark, tables_dir):
+    """Readings, vehicles, alerts, discharge events and mean decay per day."""
     return battery.daily_fleet_kpis(_t(spark, tables_dir))
 
 
 def hourly_range_quantiles_approx(spark, tables_dir):
+    """Approximate 10th, 50th and 90th range percentiles per hour."""
     return runs.hourly_range_quantiles_approx(_t(spark, tables_dir))
 
 
 # ---- Cells ----
 
 def tag_hex_cells(spark, tables_dir):
+    """Every reading with its flat-grid hexagon cell."""
     return cells.tag_hex_cells(_t(spark, tables_dir))
 
 
 def hex_demand_planar(spark, tables_dir):
+    """Readings per flat-grid hexagon cell."""
     return cells.hex_demand_planar(_t(spark, tables_dir))
 
 
 def hex_demand_h3(spark, tables_dir):
+    """Readings per H3 cell at resolution 9 (needs the h3 package)."""
     return cells.hex_demand_h3(_t(spark, tables_dir))
 
 
 def hex_demand_by_hour(spark, tables_dir):
+    """Readings and vehicles per hexagon cell and hour."""
     return cells.hex_demand_by_hour(_t(spark, tables_dir))
 
 
 def low_range_by_cell(spark, tables_dir):
+    """Low-range alerts and alerting vehicles per hexagon cell."""
     return cells.low_range_by_cell(_t(spark, tables_dir))
 
 
 def bike_daily_distance(spark, tables_dir):
+    """Great-circle distance moved per vehicle and day."""
     return cells.bike_daily_distance(_t(spark, tables_dir))
 
 
 # ---- Stations ----
 
 def station_crowding(spark, tables_dir):
+    """Readings per station."""
     return stations.station_crowding(_t(spark, tables_dir))
 
 
 def station_activity(spark, tables_dir):
+    """Distinct vehicles and readings per station in the last 24 hours."""
     return stations.station_activity(_t(spark, tables_dir), AS_OF)
 
 
 def station_activity_approx(spark, tables_dir):
+    """As station_activity, with HyperLogLog distinct counts."""
     return stations.station_activity_approx(_t(spark, tables_dir), AS_OF)
 
 
 def station_churn(spark, tables_dir):
+    """24-hour distinct vehicles against all readings per active station."""
     return stations.station_churn(_t(spark, tables_dir), AS_OF)
 
 
 def station_churn_pct(spark, tables_dir):
+    """Station churn with the churn percentage."""
     return stations.with_churn_pct(stations.station_churn(_t(spark, tables_dir), AS_OF))
 
 
 def station_occupancy_latest(spark, tables_dir):
+    """Vehicles whose latest reading is at each station."""
     return stations.station_occupancy_latest(_t(spark, tables_dir))
 
 
 def station_fill_status(spark, tables_dir):
+    """Current occupancy against capacity: empty, full or ok."""
     return stations.station_fill_status(_t(spark, tables_dir), read_input(spark, tables_dir, "stations"))
 
 
 def station_visits(spark, tables_dir):
+    """Each uninterrupted stay of a vehicle at one station."""
     return stations.station_visits(_t(spark, tables_dir))
 
 
 def station_flows(spark, tables_dir):
+    """Moves between different stations, with moving vehicles."""
     return stations.station_flows(_t(spark, tables_dir))
 
 
 def station_flow_rank(spark, tables_dir):
+    """PageRank of stations in the network of moves."""
     return graph.station_flow_rank(stations.station_flows(_t(spark, tables_dir)))
 
 
 def station_flow_components(spark, tables_dir):
+    """Connected groups of stations linked by moves."""
     return graph.station_flow_components(stations.station_flows(_t(spark, tables_dir)))
 
 
 # ---- Snapshots (runs) ----
 
 def fetch_gaps(spark, tables_dir):
+    """Consecutive snapshots more than twice the 20-minute interval apart."""
     return runs.fetch_gaps(_readings(spark, tables_dir), expected_interval_s=20 * 60)
 
 
 def inferred_trips(spark, tables_dir):
+    """Trips inferred from vehicles missing from snapshots in between."""
     return runs.inferred_trips(_readings(spark, tables_dir))
 
 
 def trips_by_hour(spark, tables_dir):
+    """Inferred trips started per hour."""
     return runs.trips_by_hour(_readings(spark, tables_dir))
 
 
 def bike_utilisation(spark, tables_dir):
+    """Share of snapshots since first listing in which each vehicle was away."""
     return runs.bike_utilisation(_readings(spark, tables_dir))
 
 
 def fleet_availability_series(spark, tables_dir):
+    """Vehicles listed, reserved, disabled and available per snapshot."""
     return runs.fleet_availability_series(_readings(spark, tables_dir))
 
 
 def station_occupancy_series(spark, tables_dir):
+    """Vehicles listed at each station in every snapshot."""
     return runs.station_occupancy_series(_readings(spark, tables_dir))
 
 
 def repeated_runs_report(spark, tables_dir):
+    """Runs holding repeated rows."""
     return runs.repeated_runs_report(_readings(spark, tables_dir))
 
 
 def staleness_quantiles_approx(spark, tables_dir):
+    """Approximate median and 95th percentile reading age per snapshot."""
     return runs.staleness_quantiles_approx(_readings(spark, tables_dir))
 
 
 # ---- Registry ----
 
 def unregistered_vehicles(spark, tables_dir):
+    """Feed vehicle ids the registry does not know."""
     return registry.unregistered_vehicles(_readings(spark, tables_dir), read_input(spark, tables_dir, "vehicles"))
 
 
 def unseen_registered_vehicles(spark, tables_dir):
+    """Registered vehicles never seen in the readings."""
     return registry.unseen_registered_vehicles(read_input(spark, tables_dir, "vehicles"), _readings(spark, tables_dir))
 
 
 def retired_but_reporting(spark, tables_dir):
+    """Retired vehicles still listed after retirement."""
     return registry.retired_but_reporting(_readings(spark, tables_dir), read_input(spark, tables_dir, "vehicles"))
 
 
 def range_above_full_battery(spark, tables_dir):
+    """Readings reporting more range than the vehicle's full battery."""
     return registry.range_above_full_battery(_readings(spark, tables_dir), read_input(spark, tables_dir, "vehicles"))
 
 
 def low_range_alerts_by_type(spark, tables_dir):
+    """Low-range alerts against each vehicle's own full range."""
     return registry.low_range_alerts_by_type(_readings(spark, tables_dir), read_input(spark, tables_dir, "vehicles"))
 
 
 # ---- Serving ----
 
 def top_crowded_stations(spark, tables_dir):
+    """The 15 stations with the most readings."""
     return serving.top_crowded_stations(stations.station_crowding(_t(spark, tables_dir)), K)
 
 
 def top_full_stations(spark, tables_dir):
+    """The 15 stations with the highest share of docks filled."""
     occ = stations.station_occupancy_latest(_t(spark, tables_dir))
     return serving.top_full_stations(occ, read_input(spark, tables_dir, "stations"), K)
 
 
 def top_churn_stations(spark, tables_dir):
+    """The 15 stations with the highest 24-hour churn percentage."""
     return serving.top_churn_stations(stations.with_churn_pct(stations.station_churn(_t(spark, tables_dir), AS_OF)), K)
 
 
 def alert_feed(spark, tables_dir):
+    """All low-range alerts, newest first, numbered."""
     return serving.alert_feed(battery.low_range_alerts(_t(spark, tables_dir)))
 
 
 def ghost_feed(spark, tables_dir):
+    """All ghost vehicles, most recently seen first, numbered."""
     return serving.ghost_feed(battery.ghost_bikes(_t(spark, tables_dir), AS_OF))
 
 
 def top_discharging_bikes(spark, tables_dir):
+    """The 15 vehicles that used the most range."""
     return serving.top_discharging_bikes(battery.discharge_events(_t(spark, tables_dir)), K)
 
 
 def top_hex_cells(spark, tables_dir):
+    """The 15 hexagon cells with the most readings."""
     return serving.top_hex_cells(cells.hex_demand_planar(_t(spark, tables_dir)), K)
 
 
 # ---- Feed documents and the raw zone ----
 
 def snapshot_problems(spark, tables_dir):
+    """Fetched documents ingestion cannot use, with the reason."""
     return feeds.snapshot_problems(_snapshots(spark, tables_dir))
 
 
@@ -316,27 +375,33 @@ def _landed(spark, tables_dir) -> str:
 
 
 def land_raw_snapshots(spark, tables_dir):
+    """Land successful fetches, one gzip file per minute; read them back."""
     return raw_zone.read_raw_payloads(spark, _landed(spark, tables_dir))
 
 
 def read_raw_snapshots(spark, tables_dir):
+    """Land, then scan the raw zone with the declared document schema."""
     return raw_zone.read_raw_snapshots(spark, _landed(spark, tables_dir))
 
 
 def explode_features(spark, tables_dir):
+    """One row per feature of every parseable stored document."""
     return raw_zone.explode_features(raw_zone.read_raw_snapshots(spark, _landed(spark, tables_dir)))
 
 
 def snapshot_summary(spark, tables_dir):
+    """Features, vehicles, bad times and missing points per stored document."""
     return feeds.snapshot_summary(raw_zone.read_raw_snapshots(spark, _landed(spark, tables_dir)))
 
 
 def ingest_snapshots(spark, tables_dir):
+    """Land, parse and append fetched documents to a history; read it back."""
     out = new_work_dir(spark, "ingest")
     return refresh.ingest_snapshots(spark, _snapshots(spark, tables_dir), f"{out}/raw", f"{out}/history")
 
 
 def stream_telemetry(spark, tables_dir):
+    """Stream landed documents into a telemetry history; read it back."""
     root = _landed(spark, tables_dir)
     out = new_work_dir(spark, "stream-telemetry")
     jobs.stream_telemetry(spark, root, f"{out}/history", f"{out}/checkpoint", max_files_per_trigger=4).awaitTermination()
@@ -346,6 +411,7 @@ def stream_telemetry(spark, tables_dir):
 # ---- History and result tables ----
 
 def append_history(spark, tables_dir):
+    """Append the telemetry to a new history twice; every row comes back twice."""
     out = new_work_dir(spark, "history")
     t = _t(spark, tables_dir)
     hist.append_history(t, out)
@@ -354,6 +420,7 @@ def append_history(spark, tables_dir):
 
 
 def result_table_round_trip(spark, tables_dir):
+    """Replace a crowding table twice and read it back without store columns."""
     out = new_work_dir(spark, "station-crowding")
     crowding = stations.station_crowding(_t(spark, tables_dir))
     replace_table(crowding, out)
@@ -362,28 +429,33 @@ def result_table_round_trip(spark, tables_dir):
 
 
 def partition_history_by_day(spark, tables_dir):
+    """Store the mapped readings by UTC fetch day and read them back."""
     out = new_work_dir(spark, "history-by-day")
     hist.write_history_by_day(_readings(spark, tables_dir), out)
     return hist.read_history(spark, out)
 
 
 def history_retention(spark, tables_dir):
+    """Store by day, then delete rows fetched more than seven days before the reporting time."""
     out = new_work_dir(spark, "history-retention")
     hist.write_history_by_day(_readings(spark, tables_dir), out)
     return hist.apply_retention(spark, out, AS_OF, retention_s=7 * 86400)
 
 
 def refresh_result_tables(spark, tables_dir):
+    """Append the readings to a history and rebuild the six result tables."""
     out = new_work_dir(spark, "refresh")
     return refresh.refresh_result_tables(spark, _t(spark, tables_dir), out, AS_OF, batch_id=0, scope="history")
 
 
 def snapshot_refresh_run(spark, tables_dir):
+    """Land the newest fetch and rebuild the six tables from it alone."""
     out = new_work_dir(spark, "snapshot-run")
     return refresh.snapshot_refresh_run(spark, _snapshots(spark, tables_dir), out, AS_OF)
 
 
 def stream_refresh_tables(spark, tables_dir):
+    """Stream landed documents, rebuilding the six tables per micro-batch."""
     root = _landed(spark, tables_dir)
     out = new_work_dir(spark, "stream-refresh")
     jobs.stream_refresh_tables(spark, root, out, f"{out}/_checkpoint", AS_OF, max_files_per_trigger=4).awaitTermination()
@@ -393,6 +465,7 @@ def stream_refresh_tables(spark, tables_dir):
 # ---- Streams over arriving reading files ----
 
 def stream_station_crowding(spark, tables_dir):
+    """Readings per station kept as streaming state."""
     use_utc(spark)
     out = new_work_dir(spark, "stream-crowding")
     jobs.stream_station_crowding(spark, readings_source(tables_dir), f"{out}/table", f"{out}/checkpoint").awaitTermination()
@@ -400,6 +473,7 @@ def stream_station_crowding(spark, tables_dir):
 
 
 def stream_hex_demand(spark, tables_dir):
+    """Readings per hexagon cell kept as streaming state."""
     use_utc(spark)
     out = new_work_dir(spark, "stream-hex")
     jobs.stream_hex_demand(spark, readings_source(tables_dir), f"{out}/table", f"{out}/checkpoint").awaitTermination()
@@ -407,6 +481,7 @@ def stream_hex_demand(spark, tables_dir):
 
 
 def stream_low_range_alerts(spark, tables_dir):
+    """Low-range alerts appended to a sink as readings stream in."""
     use_utc(spark)
     out = new_work_dir(spark, "stream-alerts")
     jobs.stream_low_range_alerts(spark, readings_source(tables_dir), f"{out}/alerts", f"{out}/checkpoint").awaitTermination()
@@ -414,6 +489,7 @@ def stream_low_range_alerts(spark, tables_dir):
 
 
 def stream_ghost_alerts(spark, tables_dir):
+    """Ghost vehicles kept current over a stream of readings."""
     use_utc(spark)
     out = new_work_dir(spark, "stream-ghosts")
     jobs.stream_ghost_alerts(spark, readings_source(tables_dir), out, f"{out}/_checkpoint").awaitTermination()
@@ -421,6 +497,7 @@ def stream_ghost_alerts(spark, tables_dir):
 
 
 def stream_hourly_decay(spark, tables_dir):
+    """Hourly decay kept exact over a stream, late readings included."""
     use_utc(spark)
     out = new_work_dir(spark, "stream-decay")
     jobs.stream_hourly_decay(spark, readings_source(tables_dir), out, f"{out}/_checkpoint").awaitTermination()
@@ -428,6 +505,7 @@ def stream_hourly_decay(spark, tables_dir):
 
 
 def upsert_bike_state(spark, tables_dir):
+    """A per-vehicle current-state table merged batch by batch."""
     use_utc(spark)
     out = new_work_dir(spark, "bike-state")
     q = jobs.upsert_bike_state(spark, readings_source(tables_dir), out, f"{out}/_checkpoint")
@@ -438,12 +516,15 @@ def upsert_bike_state(spark, tables_dir):
 # ---- Models ----
 
 def demand_forecast(spark, tables_dir):
+    """Next-day readings per hexagon cell and hour from the last seven days."""
     return learn.demand_forecast(_t(spark, tables_dir))
 
 
 def discharge_rate_model(spark, tables_dir):
+    """Predicted drain per vehicle from a fitted discharge-rate model."""
     return learn.discharge_rate_model(_t(spark, tables_dir), read_input(spark, tables_dir, "vehicles"))
 
 
 def parking_hotspot_clusters(spark, tables_dir):
+    """Twelve k-means hotspots of free-floating parked positions."""
     return learn.parking_hotspot_clusters(_t(spark, tables_dir))
