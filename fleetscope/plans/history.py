@@ -6,12 +6,20 @@ import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetscope.functions.time import seconds_interval, timestamp_literal
 from fleetscope.operators.telemetry import TELEMETRY_SQL, TO_TELEMETRY_SQL, to_telemetry
-from fleetscope.sources.tables import TELEMETRY_COLUMNS, append_table
+from fleetscope.sources.tables import TELEMETRY_COLUMNS, TELEMETRY_SCHEMA, append_table
 
 HISTORY_COLUMNS = ["day", "run_id", "fetched_at", *TELEMETRY_COLUMNS]
+# Stored columns of the day-partitioned history; ``day`` comes from the folder names.
+HISTORY_SCHEMA = T.StructType([
+    T.StructField("run_id", T.LongType()),
+    T.StructField("fetched_at", T.TimestampType()),
+    *TELEMETRY_SCHEMA.fields,
+    T.StructField("day", T.DateType()),
+])
 
 
 def append_history(t: DataFrame, target: str, format: str = "parquet") -> None:
@@ -42,7 +50,7 @@ def read_history(spark: SparkSession, target: str, first_day=None, last_day=None
     The day bounds are filters on the partition column, so only those folders are listed
     and read.
     """
-    h = spark.read.parquet(target)
+    h = spark.read.schema(HISTORY_SCHEMA).parquet(target)
     if first_day is not None:
         h = h.where(F.col("day") >= F.lit(str(first_day)).cast("date"))
     if last_day is not None:

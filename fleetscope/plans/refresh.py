@@ -22,6 +22,7 @@ from functools import reduce
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetscope.operators.battery import GHOST_BIKES_SQL, HOURLY_DECAY_SQL, LOW_RANGE_ALERTS_SQL, ghost_bikes, hourly_decay, low_range_alerts
 from fleetscope.operators.cells import HEX_DEMAND_PLANAR_SQL, hex_demand_h3, hex_demand_planar
@@ -60,9 +61,12 @@ def write_batch(t: DataFrame, root: str, batch_id: int | str) -> None:
 
 
 def read_history_batches(spark: SparkSession, root: str) -> DataFrame:
-    """All telemetry stored by :func:`write_batch`, or an empty table when there is none."""
+    """All telemetry stored by :func:`write_batch`, or an empty table when there is none.
+
+    The schema is declared, so a history holding only empty batches reads as empty.
+    """
     try:
-        return spark.read.parquet(f"{root}/{HISTORY_TABLE}").select(*TELEMETRY_COLUMNS)
+        return spark.read.schema(TELEMETRY_SCHEMA).parquet(f"{root}/{HISTORY_TABLE}").select(*TELEMETRY_COLUMNS)
     except Exception as err:  # the history folder does not exist yet
         if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
             raise
@@ -81,11 +85,10 @@ def replace_result_tables(spark: SparkSession, t: DataFrame, root: str, as_of, g
 
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """``(table_name, row_count)`` for the history and the six result tables, read back."""
+    tables = [read_history_batches(spark, root), *[read_table(spark, f"{root}/{name}") for name in RESULT_TABLES]]
     parts = [
-        read_table(spark, f"{root}/{name}").agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), "row_count"
-        )
-        for name in (HISTORY_TABLE, *RESULT_TABLES)
+        df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+        for name, df in zip((HISTORY_TABLE, *RESULT_TABLES), tables)
     ]
     return reduce(DataFrame.unionByName, parts)
 
@@ -137,14 +140,23 @@ def ingest_snapshots(spark: SparkSession, snapshots: DataFrame, raw_root: str, h
                 .mode("overwrite")
                 .parquet(history_root)
             )
+        else:
+            # Nothing stored in this run: make sure the history folder exists, even if empty.
+            empty = spark.createDataFrame([], INGESTED_SCHEMA).withColumns(
+                {"dt": F.lit(None).cast("string"), "hhmm": F.lit(None).cast("string")}
+            )
+            empty.write.partitionBy("dt", "hhmm").mode("append").parquet(history_root)
     finally:
         landed.unpersist()
     return read_ingested(spark, history_root)
 
 
+INGESTED_SCHEMA = T.StructType([T.StructField("minute", T.TimestampType()), *TELEMETRY_SCHEMA.fields])
+
+
 def read_ingested(spark: SparkSession, history_root: str) -> DataFrame:
-    """The ingested history: minute and the six telemetry columns."""
-    return spark.read.parquet(history_root).select("minute", *TELEMETRY_COLUMNS)
+    """The ingested history: minute and the six telemetry columns (empty if nothing parsed)."""
+    return spark.read.schema(INGESTED_SCHEMA).parquet(history_root).select("minute", *TELEMETRY_COLUMNS)
 
 
 def snapshot_refresh_run(spark: SparkSession, snapshots: DataFrame, root: str, as_of, grid: str = "planar") -> DataFrame:
