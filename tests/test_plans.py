@@ -60,3 +60,19 @@ def test_work_folders_live_below_the_shared_folder(spark):
     root = shared_dir(spark)
     a, b = new_work_dir(spark, "job"), new_work_dir(spark, "job")
     assert a != b and a.startswith(root) and b.startswith(root)
+
+
+def test_series_boundaries_reuse_the_single_readings_shuffle(spark):
+    # With broadcasts and adaptive execution off, as for inputs too large to broadcast, the
+    # readings are scanned and shuffled once; the chunk-boundary branch reuses that shuffle.
+    keys = ("spark.sql.autoBroadcastJoinThreshold", "spark.sql.adaptive.enabled")
+    saved = {k: spark.conf.get(k) for k in keys}
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        spark.conf.set("spark.sql.adaptive.enabled", "false")
+        plan = _plan(q.previous_reading(spark, tables_dir("sf0.001")))
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    assert plan.count("FileScan parquet") == 1
+    assert "ReusedExchange" in plan
