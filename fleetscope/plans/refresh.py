@@ -17,6 +17,7 @@ and persisted while the six tables are computed from it.
 
 from __future__ import annotations
 
+import datetime
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -93,14 +94,23 @@ def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
+def resolve_as_of(as_of=None) -> str:
+    """The reporting time as UTC text: the given one, or the current time read once."""
+    if as_of is not None:
+        return as_of if isinstance(as_of, str) else as_of.strftime("%Y-%m-%d %H:%M:%S.%f")
+    return datetime.datetime.now(datetime.timezone.utc).strftime("%Y-%m-%d %H:%M:%S.%f")
+
+
 def refresh_result_tables(
-    spark: SparkSession, batch: DataFrame, root: str, as_of, batch_id: int | str = 0, scope: str = "history", grid: str = "planar"
+    spark: SparkSession, batch: DataFrame, root: str, as_of=None, batch_id: int | str = 0, scope: str = "history", grid: str = "planar"
 ) -> DataFrame:
     """Append ``batch`` to the history and rebuild the six tables as of ``as_of``.
 
+    ``as_of`` defaults to the current time, read once so that all six tables share it.
     ``scope="history"`` computes them over all telemetry so far; ``scope="snapshot"`` over the
     batch alone. Returns the row counts of the seven tables as written.
     """
+    as_of = resolve_as_of(as_of)
     write_batch(batch, root, batch_id)
     source = read_history_batches(spark, root) if scope == "history" else batch.select(*TELEMETRY_COLUMNS)
     replace_result_tables(spark, source, root, as_of, grid)
@@ -159,7 +169,7 @@ def read_ingested(spark: SparkSession, history_root: str) -> DataFrame:
     return spark.read.schema(INGESTED_SCHEMA).parquet(history_root).select("minute", *TELEMETRY_COLUMNS)
 
 
-def snapshot_refresh_run(spark: SparkSession, snapshots: DataFrame, root: str, as_of, grid: str = "planar") -> DataFrame:
+def snapshot_refresh_run(spark: SparkSession, snapshots: DataFrame, root: str, as_of=None, grid: str = "planar") -> DataFrame:
     """The scheduled run on one fetch: land the newest stored fetch and rebuild every result
     table from that snapshot alone."""
     newest = snapshots.where(F.col("http_status").between(200, 299)).orderBy(

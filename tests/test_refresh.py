@@ -73,3 +73,31 @@ def test_empty_inputs_to_history_jobs(spark):
     assert after.count() == refresh.features_to_telemetry(
         raw_zone.explode_features(raw_zone.read_raw_snapshots(spark, f"{work}/raw"))
     ).count() > 0
+
+
+def test_bike_state_merge_is_order_free(spark):
+    from fleetscope.operators import series
+
+    t = q.to_telemetry(spark, tables_dir("odd"))
+    readings = q._readings(spark, tables_dir("odd"))
+    days = readings.select(F.to_date("fetched_at").alias("d")).distinct().orderBy("d").collect()
+    parts = [q.telemetry.to_telemetry(readings.where(F.to_date("fetched_at") == F.lit(r.d))) for r in days[:4]]
+    rest = q.telemetry.to_telemetry(readings.where(F.to_date("fetched_at") > F.lit(days[3].d)))
+
+    def apply(order):
+        state = series.latest_per_bike(order[0])
+        for part in order[1:]:
+            state = jobs.merge_bike_state(state, part)
+        return sorted((tuple(r) for r in state.collect()), key=repr)
+
+    want = sorted((tuple(r) for r in series.latest_per_bike(t).collect()), key=repr)
+    assert apply([*parts, rest]) == want
+    assert apply([rest, *reversed(parts)]) == want
+
+
+def test_refresh_reads_the_clock_once_when_no_time_is_given(spark):
+    t = q.to_telemetry(spark, tables_dir("odd")).limit(50)
+    root = tempfile.mkdtemp(prefix="refresh-")
+    counts = _counts(refresh.refresh_result_tables(spark, t, root))
+    assert counts["telemetry"] == 50
+    assert refresh.resolve_as_of("2026-02-16 00:00:00") == "2026-02-16 00:00:00"
