@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.llm import decontaminate, fingerprints, licences, neardup, shards
+from fleetscope.llm import decontaminate, fingerprints, licences, neardup, shards, toxicity
 from fleetscope.session import new_work_dir
 from fleetscope.sources.tables import read_input
 
@@ -66,3 +66,15 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licences named in the documents, one row for each document and licence."""
     return licences.licence_matches(_documents(spark, tables_dir))
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from three quarters of the labelled ones.
+
+    ``held_out`` marks the quarter of all documents, by a checksum of the id, whose labels the
+    model never sees.
+    """
+    docs = _documents(spark, tables_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
+    model = toxicity.fit(docs, read_input(spark, tables_dir, "labels"), ~held_out)
+    return toxicity.scores(docs, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
