@@ -6,10 +6,12 @@ docstring says otherwise. Texts are read whole.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.llm import decontaminate, fingerprints, licences, neardup, shards, toxicity
+from fleetscope.llm import decontaminate, fingerprints, licences, neardup, pieces, shards, toxicity
 from fleetscope.session import new_work_dir
 from fleetscope.sources.tables import read_input
 
@@ -18,6 +20,11 @@ def _documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_input(spark, tables_dir, "documents")
 
 
+def tokenizer_file(name: str = "piece_bpe_32k.model") -> str:
+    """A tokenizer's file in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def _written(df: DataFrame, name: str) -> DataFrame:
     """Write a table to the shared folder and read it back, so that it is computed once."""
     path = new_work_dir(df.sparkSession, name)
@@ -78,3 +85,8 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     model = toxicity.fit(docs, read_input(spark, tables_dir, "labels"), ~held_out)
     return toxicity.scores(docs, model).select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def subword_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SentencePiece ids of every document with one in ten merges skipped, checked to decode."""
+    return pieces.encode(_documents(spark, tables_dir), tokenizer_file())
