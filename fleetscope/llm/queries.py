@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.llm import decontaminate, fingerprints, licences, neardup, pieces, shards, toxicity
+from fleetscope.llm import decontaminate, fingerprints, licences, neardup, personal_data, pieces, shards, toxicity
 from fleetscope.session import new_work_dir
 from fleetscope.sources.tables import read_input
 
@@ -90,3 +90,15 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def subword_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
     """SentencePiece ids of every document with one in ten merges skipped, checked to decode."""
     return pieces.encode(_documents(spark, tables_dir), tokenizer_file())
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """E-mail and IP addresses, card and phone numbers in every document.
+
+    The counts and ``base_sha256`` cover what exact rules find; ``spans`` also lists what the
+    model adds.
+    """
+    docs = _documents(spark, tables_dir)
+    found = personal_data.find(docs, personal_data.fit(docs))
+    counts = (F.regexp_count("base", F.lit(f"{kind}:")).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS)
+    return found.select("doc_id", *counts, F.sha2("base", 256).alias("base_sha256"), "spans")
