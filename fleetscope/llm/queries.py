@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.llm import decontaminate, fingerprints, language_model, licences, neardup, personal_data, pieces, shards, toxicity
+from fleetscope.llm import decontaminate, fingerprints, language_model, licences, neardup, personal_data, pieces, repeats, shards, toxicity
 from fleetscope.session import new_work_dir
 from fleetscope.sources.tables import read_input
 
@@ -114,3 +114,9 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     model, counts = language_model.fit(docs.where(~held_out))
     scored = language_model.score(docs, model, counts)
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score")
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without 400-byte strings that occur more than once."""
+    found = repeats.repeated_passages(_documents(spark, tables_dir))
+    return found.select("doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"), "kept_sha256")
