@@ -140,7 +140,10 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     of_class = described.join(classes, (described.digest == classes.digest) & (described.doc_id == F.col("class")), "left_semi").dropDuplicates(["doc_id"])
     buckets = of_class.select("doc_id", F.explode("keys").alias("key"))
     firsts = buckets.groupBy("key").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1").select("key", "first")
-    clusters = components(buckets.join(firsts, "key").where("doc_id <> first").select("doc_id", "first"), "doc_id", "first")
+    # A class and the first classes of all its buckets belong together; each needs one link, to their smallest.
+    stars = buckets.join(firsts, "key").groupBy("doc_id").agg(F.min("first").alias("lowest"), F.collect_set("first").alias("firsts"))
+    stars = stars.select("lowest", F.explode(F.array_union(F.array("doc_id"), "firsts")).alias("member")).where("member <> lowest").distinct()
+    clusters = components(stars, "member", "lowest")
     clusters = clusters.join(of_class.select(F.col("doc_id").alias("id"), "n_shingles"), "id")
 
     # Cut clusters into blocks; every pair of blocks is compared in one task.

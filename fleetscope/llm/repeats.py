@@ -31,7 +31,8 @@ LENGTH = 400
 ANCHOR = 100
 # Buckets with more contexts are spread over tasks suffix by suffix.
 BUCKET_CONTEXTS = 50_000
-_TASK_BYTES = 4 * 1024 * 1024
+# Bytes of texts, and of contexts, that a task works on at a time: every byte takes some ten numbers.
+_TASK_BYTES = 1024 * 1024
 
 
 def _contexts(block: Block) -> tuple[np.ndarray, ...]:
@@ -67,7 +68,7 @@ def _contexts(block: Block) -> tuple[np.ndarray, ...]:
 def _survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per text: size, checksum, and the hashes of its anchors and contexts."""
     for batch in batches:
-        for block in blocks(text_column(batch)):
+        for block in blocks(text_column(batch), _TASK_BYTES):
             doc, key, _, _, _, whole = _contexts(block)
             n = len(block.offsets) - 1
             cuts = pa.array(np.searchsorted(doc, np.arange(n + 1)).astype(np.int32))
@@ -84,7 +85,7 @@ def _send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The contexts asked for (``asked``: their numbers in the text), with their bytes."""
     for batch in batches:
         asked, crowded = _lists(text_column(batch, "asked")), _lists(text_column(batch, "crowded"))
-        for block in blocks(text_column(batch)):
+        for block in blocks(text_column(batch), _TASK_BYTES):
             doc, key, anchor, low, high, _ = _contexts(block)
             first = np.searchsorted(doc, np.arange(len(block.offsets)))
             mine = [first[d] + asked[block.rows.start + d] for d in range(len(block.offsets) - 1)]
@@ -156,7 +157,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         full, runs = _lists(text_column(batch, "full")), text_column(batch, "runs").to_pylist()
         spans, shas, removed = [], [], []
-        for block in blocks(text_column(batch)):
+        for block in blocks(text_column(batch), _TASK_BYTES):
             doc, _, _, low, high, _ = _contexts(block)
             first = np.searchsorted(doc, np.arange(len(block.offsets)))
             for d, (a, b) in enumerate(zip(block.offsets[:-1], block.offsets[1:])):
