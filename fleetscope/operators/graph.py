@@ -103,7 +103,7 @@ def _aitken(y0: DataFrame, y1: DataFrame, y2: DataFrame) -> DataFrame:
     return joined.select("station_id", F.when(usable, guess).otherwise(F.col("score")).alias("score"))
 
 
-def station_flow_components(flows: DataFrame, max_iter: int = 1000) -> DataFrame:
+def station_flow_components(flows: DataFrame) -> DataFrame:
     """Connected components of the undirected move graph, labelled by their least station id.
 
     Labels spread by minimum along edges until no label changes; the number of steps is the
@@ -113,7 +113,7 @@ def station_flow_components(flows: DataFrame, max_iter: int = 1000) -> DataFrame
     pairs = flows.select(F.col("from_station").alias("a"), F.col("to_station").alias("b"))
     edges = _fixed(pairs.union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct())
     labels = _fixed(flow_nodes(flows).select("station_id", F.col("station_id").alias("component")))
-    for _ in range(max_iter):
+    while True:
         nbr = edges.join(labels.withColumnRenamed("station_id", "a"), "a").groupBy("b").agg(F.min("component").alias("_nbr"))
         new = _fixed(
             labels.join(nbr.withColumnRenamed("b", "station_id"), "station_id", "left").select(

@@ -31,12 +31,12 @@ def write_history_by_day(readings: DataFrame, target: str) -> None:
     """Store mapped readings under one folder per UTC fetch day (``day=YYYY-MM-DD``).
 
     Days present in the input are replaced as a whole and other days are left alone, so
-    rewriting a day is idempotent. Rows are clustered by day before the write, so each day is
-    written by as few tasks as its size needs.
+    rewriting a day is idempotent. Rows are clustered by day before the write; adaptive
+    execution splits a large day over several tasks.
     """
     t = to_telemetry(readings, keep=("run_id", "fetched_at")).withColumn("day", F.to_date("fetched_at"))
     (
-        t.repartition("day")
+        t.hint("rebalance", "day")
         .write.partitionBy("day")
         .option("partitionOverwriteMode", "dynamic")
         .mode("overwrite")

@@ -78,13 +78,17 @@ def land_raw_snapshots(snapshots: DataFrame, root: str) -> DataFrame:
     return winners
 
 
+# File streams ignore files much older than the newest one unless told otherwise; late fetches count.
+ANY_AGE = "36500d"
+
+
 def read_raw_payloads(spark: SparkSession, root: str) -> DataFrame:
     """Every stored file as ``(minute, payload)``, byte-identical to the landed text."""
     files = spark.read.text(root, wholetext=True)
     # The text writer ends each file with one line separator; drop exactly that one.
     return files.select(
         minute_from_path(F.col("_metadata.file_path")).alias("minute"),
-        F.regexp_replace(F.col("value"), r"\n$", "").alias("payload"),
+        F.regexp_replace(F.col("value"), r"\n\z", "").alias("payload"),
     )
 
 
@@ -108,6 +112,7 @@ def stream_raw_snapshots(spark: SparkSession, root: str, max_files_per_trigger:
     """The raw zone as a stream of files, each file's document once, in arrival order."""
     reader = (
         spark.readStream.schema(DOCUMENT_SCHEMA)
+        .option("maxFileAge", ANY_AGE)
         .option("multiLine", True)
         .option("columnNameOfCorruptRecord", CORRUPT)
     )
