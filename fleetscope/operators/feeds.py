@@ -12,18 +12,7 @@ from pyspark.sql import types as T
 
 from fleetscope.functions.time import parse_event_time
 from fleetscope.operators.telemetry import EVENT_TIME_SQL
-from fleetscope.sources.raw_zone import CORRUPT, EXPLODE_FEATURES_SQL, FEATURE_SCHEMA, LAND_RAW_SNAPSHOTS_SQL
-
-_PARSE_SCHEMA = T.StructType([
-    T.StructField("features", T.ArrayType(FEATURE_SCHEMA)),
-    T.StructField("_corrupt", T.StringType()),
-])
-
-
-def parse_payload(payload) -> F.Column:
-    """Parse a document text with the declared schema; ``_corrupt`` holds text that fails."""
-    return F.from_json(payload, _PARSE_SCHEMA, {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt"})
-
+from fleetscope.sources.raw_zone import CORRUPT, EXPLODE_FEATURES_SQL, FEATURE_SCHEMA, LAND_RAW_SNAPSHOTS_SQL, parse_document
 
 def snapshot_problems(snapshots: DataFrame) -> DataFrame:
     """Fetched documents that ingestion cannot use, with the first problem that applies:
@@ -33,13 +22,13 @@ def snapshot_problems(snapshots: DataFrame) -> DataFrame:
     minute = F.date_trunc("minute", "fetched_at")
     rows = snapshots.withColumn("_minute", minute)
     winners = rows.where(ok).groupBy("_minute").agg(F.max(F.struct("fetched_at", "snapshot_id")).alias("_w"))
-    doc = parse_payload(F.col("payload"))
+    doc = parse_document(F.col("payload"))
     tagged = rows.join(winners, "_minute", "left").withColumn("_doc", doc)
     n_features = F.coalesce(F.size(F.col("_doc.features")), F.lit(0))
     problem = (
         F.when(~ok, "failed_fetch")
         .when(F.col("_w.snapshot_id") != F.col("snapshot_id"), "superseded")
-        .when(F.col("_doc._corrupt").isNotNull() | F.col("_doc").isNull(), "corrupt")
+        .when(F.col(f"_doc.{CORRUPT}").isNotNull(), "corrupt")
         .when(F.when(F.col("_doc.features").isNull(), 0).otherwise(n_features) == 0, "no_features")
     )
     return tagged.select("snapshot_id", "fetched_at", "http_status", problem.alias("problem")).where(F.col("problem").isNotNull())

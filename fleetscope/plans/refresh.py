@@ -29,8 +29,17 @@ from fleetscope.operators.battery import GHOST_BIKES_SQL, HOURLY_DECAY_SQL, LOW_
 from fleetscope.operators.cells import HEX_DEMAND_PLANAR_SQL, hex_demand_h3, hex_demand_planar
 from fleetscope.operators.stations import STATION_CHURN_SQL, STATION_CROWDING_SQL, station_churn, station_crowding
 from fleetscope.operators.telemetry import TELEMETRY_EXPRESSIONS_SQL, TO_TELEMETRY_SQL, telemetry_columns
-from fleetscope.sources.raw_zone import EXPLODE_FEATURES_SQL, LAND_RAW_SNAPSHOTS_SQL, explode_features, land_raw_snapshots, read_raw_snapshots
-from fleetscope.sources.tables import TELEMETRY_COLUMNS, TELEMETRY_SCHEMA, read_table, replace_table
+from fleetscope.sources.raw_zone import (
+    CORRUPT,
+    EXPLODE_FEATURES_SQL,
+    LAND_RAW_SNAPSHOTS_SQL,
+    explode_features,
+    feature_columns,
+    land_raw_snapshots,
+    read_raw_snapshots,
+    winning_fetches,
+)
+from fleetscope.sources.tables import TELEMETRY_COLUMNS, TELEMETRY_SCHEMA, read_or_empty, read_table, replace_table
 
 RESULT_TABLES = ("decay_summary", "hex_demand", "idle_alerts", "station_crowding", "ghost_bikes", "station_churn")
 HISTORY_TABLE = "telemetry"
@@ -66,12 +75,21 @@ def read_history_batches(spark: SparkSession, root: str) -> DataFrame:
 
     The schema is declared, so a history holding only empty batches reads as empty.
     """
-    try:
-        return spark.read.schema(TELEMETRY_SCHEMA).parquet(f"{root}/{HISTORY_TABLE}").select(*TELEMETRY_COLUMNS)
-    except Exception as err:  # the history folder does not exist yet
-        if "PATH_NOT_FOUND" not in str(err) and "does not exist" not in str(err):
-            raise
-        return spark.createDataFrame([], TELEMETRY_SCHEMA)
+    stored = read_or_empty(spark, f"{root}/{HISTORY_TABLE}", T.StructType([*TELEMETRY_SCHEMA.fields, PROBLEM]))
+    return stored.where("problem IS NULL").select(*TELEMETRY_COLUMNS)
+
+
+def write_minutes(rows: DataFrame, root: str) -> None:
+    """Store the rows of :func:`minute_rows` in the history, each minute as a batch of its own,
+    so that a document fetched later replaces what its minute held."""
+    (
+        rows.select(*TELEMETRY_COLUMNS, "problem", F.date_format("minute", "yyyyMMddHHmm").alias("batch"))
+        .repartition("batch")
+        .write.partitionBy("batch")
+        .option("partitionOverwriteMode", "dynamic")
+        .mode("overwrite")
+        .parquet(f"{root}/{HISTORY_TABLE}")
+    )
 
 
 def replace_result_tables(spark: SparkSession, t: DataFrame, root: str, as_of, grid: str = "planar") -> None:
@@ -128,45 +146,66 @@ def _day_paths(raw_root: str, minutes: DataFrame) -> list[str]:
     return [f"{raw_root}/dt={d}" for d in days]
 
 
+def minute_rows(raw: DataFrame) -> DataFrame:
+    """Telemetry of every document, and one row with a ``problem`` for each that has none.
+
+    That row (``corrupt`` or ``no_features``) takes the place of what the minute held before.
+    """
+    problem = F.when(F.col(CORRUPT).isNotNull(), "corrupt").when(F.coalesce(F.size("features"), F.lit(0)) <= 0, "no_features")
+    features = raw.select("minute", problem.alias("problem"), F.explode_outer("features").alias("f"))
+    return features.select("minute", "problem", *feature_columns()).select("minute", *telemetry_columns(), "problem")
+
+
+def store_documents(raw: DataFrame, history_root: str) -> None:
+    """Store documents (from the raw zone or an archive) in the history, minute by minute.
+
+    Every minute has a folder (``dt``/``hhmm``) that is replaced as a whole, so loading a
+    document again adds no rows, and a minute replaced by a corrupt document loses its old ones.
+    """
+    (
+        minute_rows(raw)
+        .withColumn("dt", F.date_format("minute", "yyyy-MM-dd"))
+        .withColumn("hhmm", F.date_format("minute", "HHmm"))
+        .repartition("dt", "hhmm")
+        .write.partitionBy("dt", "hhmm")
+        .option("partitionOverwriteMode", "dynamic")
+        .mode("overwrite")
+        .parquet(history_root)
+    )
+
+
+def _stored_documents(spark: SparkSession, snapshots: DataFrame, raw_root: str) -> DataFrame | None:
+    """The documents that the raw zone holds for the minutes of some fetches; None without any."""
+    minutes = winning_fetches(snapshots).select("minute")
+    paths = _day_paths(raw_root, minutes)
+    return read_raw_snapshots(spark, raw_root, paths=paths).join(minutes, "minute", "left_semi") if paths else None
+
+
 def ingest_snapshots(spark: SparkSession, snapshots: DataFrame, raw_root: str, history_root: str) -> DataFrame:
-    """Land fetched snapshots, parse them and append their telemetry to the history.
+    """Land fetched snapshots, parse them and add their telemetry to the history.
 
-    Only the day folders of the landed minutes are listed and read. The history is stored
-    per minute (``dt``/``hhmm`` folders) with dynamic partition overwrite, so a retried run
-    of the same batch adds no rows. Returns the history read back.
+    Only the day folders of the batch's minutes are listed and read. A run that broke off can
+    be repeated. Returns the history read back; :func:`ingest_problems` lists what gave no rows.
     """
-    landed = land_raw_snapshots(snapshots, raw_root).select("minute").persist()
-    try:
-        paths = _day_paths(raw_root, landed)
-        if paths:
-            raw = read_raw_snapshots(spark, raw_root, paths=paths).join(F.broadcast(landed), "minute", "left_semi")
-            rows = features_to_telemetry(explode_features(raw))
-            (
-                rows.withColumn("dt", F.date_format("minute", "yyyy-MM-dd"))
-                .withColumn("hhmm", F.date_format("minute", "HHmm"))
-                .repartition("dt", "hhmm")
-                .write.partitionBy("dt", "hhmm")
-                .option("partitionOverwriteMode", "dynamic")
-                .mode("overwrite")
-                .parquet(history_root)
-            )
-        else:
-            # Nothing stored in this run: make sure the history folder exists, even if empty.
-            empty = spark.createDataFrame([], INGESTED_SCHEMA).withColumns(
-                {"dt": F.lit(None).cast("string"), "hhmm": F.lit(None).cast("string")}
-            )
-            empty.write.partitionBy("dt", "hhmm").mode("append").parquet(history_root)
-    finally:
-        landed.unpersist()
+    land_raw_snapshots(snapshots, raw_root)
+    raw = _stored_documents(spark, snapshots, raw_root)
+    if raw is not None:
+        store_documents(raw, history_root)
     return read_ingested(spark, history_root)
 
 
-INGESTED_SCHEMA = T.StructType([T.StructField("minute", T.TimestampType()), *TELEMETRY_SCHEMA.fields])
+PROBLEM = T.StructField("problem", T.StringType())
+INGESTED_SCHEMA = T.StructType([T.StructField("minute", T.TimestampType()), *TELEMETRY_SCHEMA.fields, PROBLEM])
 
 
 def read_ingested(spark: SparkSession, history_root: str) -> DataFrame:
     """The ingested history: minute and the six telemetry columns (empty if nothing parsed)."""
-    return spark.read.schema(INGESTED_SCHEMA).parquet(history_root).select("minute", *TELEMETRY_COLUMNS)
+    return read_or_empty(spark, history_root, INGESTED_SCHEMA).where("problem IS NULL").select("minute", *TELEMETRY_COLUMNS)
+
+
+def ingest_problems(spark: SparkSession, history_root: str) -> DataFrame:
+    """Stored minutes whose document gave no telemetry: ``minute`` and ``problem``."""
+    return read_or_empty(spark, history_root, INGESTED_SCHEMA).where("problem IS NOT NULL").select("minute", "problem")
 
 
 def snapshot_refresh_run(spark: SparkSession, snapshots: DataFrame, root: str, as_of=None, grid: str = "planar") -> DataFrame:
@@ -176,10 +215,12 @@ def snapshot_refresh_run(spark: SparkSession, snapshots: DataFrame, root: str, a
         F.col("fetched_at").desc(), F.col("snapshot_id").desc()
     ).limit(1)
     raw_root = f"{root}/raw"
-    landed = land_raw_snapshots(newest, raw_root)
-    raw = read_raw_snapshots(spark, raw_root, paths=_day_paths(raw_root, landed))
-    raw = raw.join(F.broadcast(landed.select("minute")), "minute", "left_semi")
-    batch = features_to_telemetry(explode_features(raw)).select(*TELEMETRY_COLUMNS)
+    land_raw_snapshots(newest, raw_root)
+    raw = _stored_documents(spark, newest, raw_root)
+    if raw is None:
+        batch = spark.createDataFrame([], TELEMETRY_SCHEMA)
+    else:
+        batch = features_to_telemetry(explode_features(raw)).select(*TELEMETRY_COLUMNS)
     return refresh_result_tables(spark, batch, root, as_of, batch_id=0, scope="snapshot", grid=grid)
 
 

@@ -405,7 +405,7 @@ def stream_telemetry(spark, tables_dir):
     root = _landed(spark, tables_dir)
     out = new_work_dir(spark, "stream-telemetry")
     jobs.stream_telemetry(spark, root, f"{out}/history", f"{out}/checkpoint", max_files_per_trigger=4).awaitTermination()
-    return spark.read.parquet(f"{out}/history").select("minute", *TELEMETRY_COLUMNS)
+    return refresh.read_ingested(spark, f"{out}/history")
 
 
 # ---- History and result tables ----

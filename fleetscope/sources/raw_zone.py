@@ -1,13 +1,14 @@
 """The raw zone: fetched feed documents stored unchanged, one gzip file per UTC minute.
 
 Layout: ``<root>/dt=YYYY-MM-DD/hhmm=HHmm/part-*.txt.gz``. Landing keeps only successful
-fetches (HTTP 2xx) and, per minute, the latest fetch (then the greatest snapshot id). A write
-replaces exactly the minutes it carries (dynamic partition overwrite), so a retried or
-repeated landing leaves one file per minute and never touches other minutes.
-
-Reading uses a declared schema (no inference pass over the documents) in ``multiLine`` mode,
-so a pretty-printed document is read whole; a document that does not parse is reported in
-``corrupt_record`` with its full text, or fails the read under ``mode="FAILFAST"``.
+fetches (HTTP 2xx) and, per minute, the latest fetch (then the greatest snapshot id), whichever
+run brings it. ``<root>/_landed`` lists the stored fetches, so landing a fetch again, or an
+earlier one, leaves the minute's file as it is.
+
+Archives with one file per minute under ``YYYY/MM/DD/HH/MM.json.gz`` are read as well. Documents
+are read whole and parsed with a declared schema. Text that is no number in a number field makes
+only that field NULL; a document that is not valid JSON is reported in ``corrupt_record`` with
+its full text, or fails the read under ``mode="FAILFAST"``.
 """
 
 from __future__ import annotations
@@ -16,6 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fleetscope.sources.tables import read_or_empty
+
 # The fields of a fleet feed document that the analyses use; other fields are ignored.
 FEATURE_SCHEMA = T.StructType([
     T.StructField("geometry", T.StructType([T.StructField("coordinates", T.ArrayType(T.DoubleType()))])),
@@ -27,23 +30,20 @@ FEATURE_SCHEMA = T.StructType([
     ])),
 ])
 CORRUPT = "corrupt_record"
-DOCUMENT_SCHEMA = T.StructType([
-    T.StructField("features", T.ArrayType(FEATURE_SCHEMA)),
-    T.StructField(CORRUPT, T.StringType()),
-])
+# What documents are parsed with: numbers as text, so that a wrong one spoils nothing else.
+_TEXT_SCHEMA = (
+    "features array<struct<geometry: struct<coordinates: array<string>>, properties: struct<"
+    f"bike_id: string, last_updated_dt: string, current_range_meters: string, station_id: string>>>, {CORRUPT} string"
+)
+_FETCH_SCHEMA = "minute timestamp, fetched_at timestamp, snapshot_id long, dt string"
 
-_LAYOUT = r"dt=(\d{4}-\d{2}-\d{2})/hhmm=(\d{2})(\d{2})/"
+_LAYOUT = r"(\d{4})[-/](\d{2})[-/](\d{2})/(?:hhmm=)?(\d{2})/?(\d{2})[./]"
 
 
 def minute_from_path(path: Column) -> Column:
     """The stored minute, recovered from a file's place in the layout."""
-    return F.to_timestamp(
-        F.concat(
-            F.regexp_extract(path, _LAYOUT, 1), F.lit(" "),
-            F.regexp_extract(path, _LAYOUT, 2), F.lit(":"),
-            F.regexp_extract(path, _LAYOUT, 3), F.lit(":00"),
-        )
-    )
+    part = [F.regexp_extract(path, _LAYOUT, i) for i in range(1, 6)]
+    return F.try_to_timestamp(F.concat(F.concat_ws("-", *part[:3]), F.lit(" "), F.concat_ws(":", *part[3:]), F.lit(":00")))
 
 
 def winning_fetches(snapshots: DataFrame) -> DataFrame:
@@ -52,39 +52,40 @@ def winning_fetches(snapshots: DataFrame) -> DataFrame:
     per_minute = ok.groupBy(F.date_trunc("minute", "fetched_at").alias("minute")).agg(
         F.max(F.struct("fetched_at", "snapshot_id", "payload")).alias("_w")
     )
-    return per_minute.select("minute", F.col("_w.payload").alias("payload"))
+    return per_minute.select("minute", "_w.*")
 
 
-def land_raw_snapshots(snapshots: DataFrame, root: str) -> DataFrame:
-    """Store each minute's winning payload unchanged as one gzip file; return what was stored.
+def land_raw_snapshots(snapshots: DataFrame, root: str) -> None:
+    """Store each minute's winning payload unchanged as one gzip file.
 
-    Each minute is hashed to one task, so it is written as exactly one file; the returned
-    frame (minute, payload) is the set of minutes this call replaced.
+    A minute that already holds this fetch or a later one is left alone. Each minute is hashed
+    to one task, so it is written as exactly one file. The list of stored fetches is written
+    last: a run that breaks off before that is simply repeated.
     """
-    winners = winning_fetches(snapshots)
-    laid_out = winners.select(
-        F.date_format("minute", "yyyy-MM-dd").alias("dt"),
-        F.date_format("minute", "HHmm").alias("hhmm"),
-        "payload",
+    listed = f"{root}/_landed/fetches"
+    stored = read_or_empty(snapshots.sparkSession, listed, _FETCH_SCHEMA).groupBy("dt", "minute").agg(
+        F.max(F.struct("fetched_at", "snapshot_id")).alias("_stored")
     )
+    winners = winning_fetches(snapshots).withColumn("dt", F.date_format("minute", "yyyy-MM-dd"))
+    newer = F.col("_stored").isNull() | (F.struct("fetched_at", F.col("snapshot_id").cast("long").alias("snapshot_id")) > F.col("_stored"))
+    fresh = winners.join(stored, ["dt", "minute"], "left").where(newer)
     (
-        laid_out.repartition("dt", "hhmm")
+        fresh.select("dt", F.date_format("minute", "HHmm").alias("hhmm"), "payload")
+        .repartition("dt", "hhmm")
         .write.partitionBy("dt", "hhmm")
         .option("compression", "gzip")
         .option("partitionOverwriteMode", "dynamic")
         .mode("overwrite")
         .text(root)
     )
-    return winners
+    fresh.select("minute", "fetched_at", F.col("snapshot_id").cast("long").alias("snapshot_id"), "dt").write.partitionBy("dt").mode("append").parquet(listed)
 
 
 # File streams ignore files much older than the newest one unless told otherwise; late fetches count.
 ANY_AGE = "36500d"
 
 
-def read_raw_payloads(spark: SparkSession, root: str) -> DataFrame:
-    """Every stored file as ``(minute, payload)``, byte-identical to the landed text."""
-    files = spark.read.text(root, wholetext=True)
+def _payloads(files: DataFrame) -> DataFrame:
     # The text writer ends each file with one line separator; drop exactly that one.
     return files.select(
         minute_from_path(F.col("_metadata.file_path")).alias("minute"),
@@ -92,34 +93,60 @@ def read_raw_payloads(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def read_raw_payloads(spark: SparkSession, root: str | list[str]) -> DataFrame:
+    """Every stored file below ``root`` (folders or single files) as ``(minute, payload)``,
+    byte-identical to the landed text."""
+    return _payloads(spark.read.option("recursiveFileLookup", True).text(root, wholetext=True))
+
+
+def parse_document(payload: Column) -> Column:
+    """A document's ``features`` and, where it is not valid JSON, its text as ``corrupt_record``."""
+    parsed = F.from_json(payload, _TEXT_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT})
+    # A document whose parts have unexpected types is still JSON.
+    broken = parsed.isNull() | (parsed[CORRUPT].isNotNull() & F.get_json_object(payload, "$").isNull())
+
+    def typed(f: Column) -> Column:
+        numbers = F.transform(f["geometry"]["coordinates"], lambda x: x.try_cast("double"))
+        p = f["properties"]
+        return F.struct(
+            F.when(f["geometry"].isNotNull(), F.struct(numbers.alias("coordinates"))).alias("geometry"),
+            F.when(p.isNotNull(), F.struct(
+                p["bike_id"].alias("bike_id"),
+                p["last_updated_dt"].alias("last_updated_dt"),
+                p["current_range_meters"].try_cast("double").alias("current_range_meters"),
+                p["station_id"].alias("station_id"),
+            )).alias("properties"),
+        )
+
+    return F.struct(
+        F.when(~broken, F.transform(parsed["features"], typed)).alias("features"),
+        F.when(broken, payload).alias(CORRUPT),
+    )
+
+
+def parse_payloads(payloads: DataFrame, mode: str = "PERMISSIVE") -> DataFrame:
+    """``(minute, payload)`` as ``minute``, ``features`` and ``corrupt_record``."""
+    parsed = payloads.select("minute", parse_document(F.col("payload")).alias("d")).select("minute", "d.*")
+    if mode == "FAILFAST":
+        failed = F.raise_error(F.concat(F.lit("not valid JSON: the document of "), F.coalesce(F.col("minute").cast("string"), F.lit("an unknown minute"))))
+        parsed = parsed.withColumn("features", F.when(F.col(CORRUPT).isNotNull(), failed).otherwise(F.col("features")))
+    return parsed
+
+
 def read_raw_snapshots(spark: SparkSession, root: str, mode: str = "PERMISSIVE", paths: list[str] | None = None) -> DataFrame:
     """One row per stored file: ``minute``, ``features`` and ``corrupt_record``.
 
     ``paths`` restricts the scan to some day folders (``<root>/dt=...``) of the zone.
     """
-    reader = (
-        spark.read.schema(DOCUMENT_SCHEMA)
-        .option("multiLine", True)
-        .option("mode", mode)
-        .option("columnNameOfCorruptRecord", CORRUPT)
-        .option("basePath", root)
-    )
-    raw = reader.json(paths) if paths else reader.json(root)
-    return raw.select(minute_from_path(F.col("_metadata.file_path")).alias("minute"), "features", CORRUPT)
+    return parse_payloads(read_raw_payloads(spark, paths or root), mode)
 
 
 def stream_raw_snapshots(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """The raw zone as a stream of files, each file's document once, in arrival order."""
-    reader = (
-        spark.readStream.schema(DOCUMENT_SCHEMA)
-        .option("maxFileAge", ANY_AGE)
-        .option("multiLine", True)
-        .option("columnNameOfCorruptRecord", CORRUPT)
-    )
+    reader = spark.readStream.option("maxFileAge", ANY_AGE).option("recursiveFileLookup", True)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    raw = reader.json(root)
-    return raw.select(minute_from_path(F.col("_metadata.file_path")).alias("minute"), "features", CORRUPT)
+    return parse_payloads(_payloads(reader.text(root, wholetext=True)))
 
 
 def explode_features(raw: DataFrame) -> DataFrame:
@@ -127,15 +154,13 @@ def explode_features(raw: DataFrame) -> DataFrame:
 
     Corrupt documents and empty or NULL arrays give no rows; repeated features are all kept.
     """
-    feats = raw.select("minute", F.explode("features").alias("f"))
-    return feats.select(
-        "minute",
-        F.col("f.geometry.coordinates").alias("coordinates"),
-        F.col("f.properties.bike_id").alias("bike_id"),
-        F.col("f.properties.last_updated_dt").alias("last_updated_dt"),
-        F.col("f.properties.current_range_meters").alias("current_range_meters"),
-        F.col("f.properties.station_id").alias("station_id"),
-    )
+    return raw.select("minute", F.explode("features").alias("f")).select("minute", *feature_columns())
+
+
+def feature_columns() -> list[Column]:
+    """The point and properties of a feature ``f``."""
+    names = ("bike_id", "last_updated_dt", "current_range_meters", "station_id")
+    return [F.col("f.geometry.coordinates").alias("coordinates"), *(F.col(f"f.properties.{n}").alias(n) for n in names)]
 
 
 # ---- Reference SQL (DuckDB) over the feed_snapshots table ----

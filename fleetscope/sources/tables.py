@@ -8,6 +8,7 @@ changes.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -63,3 +64,13 @@ def read_table(spark: SparkSession, target: str, format: str = "parquet", **opti
     """Scan a whole result table for serving, without a store-added ``_id`` column."""
     df = spark.read.format(format).options(**options).load(target)
     return df.drop("_id") if "_id" in df.columns else df
+
+
+def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
+    """A Parquet table with a declared schema; empty while its folder does not exist."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

@@ -11,8 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetscope.operators import feeds
-from fleetscope.plans.refresh import ingest_snapshots
+from fleetscope.plans.refresh import ingest_problems, ingest_snapshots, read_ingested, store_documents
 from fleetscope.sources import raw_zone
+from fleetscope.streaming import jobs
 
 # Made-up feed documents for the tests.
 GOOD = '{"type": "FeatureCollection", "features": [{"type": "Feature", "geometry": {"type": "Point", "coordinates": [-6.26, 53.35]}, "properties": {"bike_id": 6000, "last_updated_dt": "2026-02-02T10:00:00Z", "current_range_meters": 44000.5, "station_id": "stn-0001", "firmware": "1.2"}}]}'
@@ -93,3 +94,53 @@ def test_ingest_is_replay_safe(spark, snapshots):
     first = ingest_snapshots(spark, snapshots, f"{out}/raw", f"{out}/history").count()
     again = ingest_snapshots(spark, snapshots, f"{out}/raw", f"{out}/history").count()
     assert first == again == 2
+
+
+def _fetch(spark, snapshot_id, at, payload):
+    return spark.createDataFrame([(snapshot_id, "f", at, 200, payload)], DDL).withColumn("fetched_at", F.to_timestamp("fetched_at"))
+
+
+def test_an_earlier_or_repeated_fetch_leaves_the_minute_alone(spark):
+    root = tempfile.mkdtemp(prefix="zone-") + "/raw"
+    raw_zone.land_raw_snapshots(_fetch(spark, 5, "2026-02-02 10:00:40", PRETTY + "\n"), root)
+    files = _files(root)
+    raw_zone.land_raw_snapshots(_fetch(spark, 5, "2026-02-02 10:00:40", PRETTY + "\n"), root)
+    raw_zone.land_raw_snapshots(_fetch(spark, 4, "2026-02-02 10:00:10", GOOD), root)
+    assert _files(root) == files
+    assert raw_zone.read_raw_payloads(spark, root).first().payload == PRETTY + "\n"
+    raw_zone.land_raw_snapshots(_fetch(spark, 6, "2026-02-02 10:00:40", GOOD), root)
+    assert [r.payload for r in raw_zone.read_raw_payloads(spark, root).collect()] == [GOOD]
+
+
+def test_a_corrupt_later_fetch_clears_the_minute_and_is_reported(spark):
+    out = tempfile.mkdtemp(prefix="ingest-")
+    assert ingest_snapshots(spark, _fetch(spark, 1, "2026-02-02 10:00:05", GOOD), f"{out}/raw", f"{out}/h").count() == 1
+    jobs.stream_telemetry(spark, f"{out}/raw", f"{out}/s", f"{out}/c").awaitTermination()
+    assert ingest_snapshots(spark, _fetch(spark, 2, "2026-02-02 10:00:30", TRUNCATED), f"{out}/raw", f"{out}/h").count() == 0
+    jobs.stream_telemetry(spark, f"{out}/raw", f"{out}/s", f"{out}/c").awaitTermination()
+    assert read_ingested(spark, f"{out}/s").count() == 0
+    for history in ("h", "s"):
+        assert [r.problem for r in ingest_problems(spark, f"{out}/{history}").collect()] == ["corrupt"]
+
+
+def test_a_wrong_number_spoils_only_its_field(spark):
+    odd = GOOD.replace("44000.5", '"unknown"')
+    root = tempfile.mkdtemp(prefix="zone-") + "/raw"
+    raw_zone.land_raw_snapshots(_fetch(spark, 1, "2026-02-02 10:00:05", odd), root)
+    raw = raw_zone.read_raw_snapshots(spark, root)
+    row = raw.first()
+    assert row.corrupt_record is None and row.features[0].properties.current_range_meters is None
+    assert row.features[0].properties.bike_id == "6000"
+    assert raw.where("corrupt_record IS NOT NULL").count() == 0 and feeds.snapshot_summary(raw).count() == 1
+
+
+def test_an_archive_of_dated_folders_loads_once(spark, tmp_path):
+    folder = tmp_path / "2026" / "02" / "03" / "04"
+    folder.mkdir(parents=True)
+    for minute, text in (("05", PRETTY), ("06", GOOD), ("07", TRUNCATED)):
+        (folder / f"{minute}.json.gz").write_bytes(gzip.compress(text.encode()))
+    history = str(tmp_path / "history")
+    for path in (f"{tmp_path}/2026", str(folder / "06.json.gz")):
+        store_documents(raw_zone.read_raw_snapshots(spark, path), history)
+        assert sorted(r.minute.strftime("%d %H:%M") for r in read_ingested(spark, history).collect()) == ["03 04:05", "03 04:06"]
+    assert ingest_problems(spark, history).count() == 1
