@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetscope.operators.scalars import with_one_row
+from fleetscope.session import shared_dir
 
 CHAIN = 10
 # Chains after which the scores are extrapolated once.
@@ -21,6 +22,7 @@ EXTRAPOLATE_AFTER = (3, 6)
 def _fixed(df: DataFrame) -> DataFrame:
     """Materialise a step's result in the shared checkpoint folder, cutting its lineage, so
     every step plans against small stored inputs and a lost executor re-reads, not re-runs."""
+    shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 
@@ -87,6 +89,8 @@ def station_flow_rank(flows: DataFrame, damping: float = 0.85, tol: float = 1e-1
         ).first()[0]
         if change is None or change < tol:
             break
+    else:
+        raise RuntimeError(f"the scores have not settled after {max_iter} steps")
     total = y.agg(F.sum("score").alias("_total"))
     return with_one_row(y, total).select("station_id", (F.col("score") / F.col("_total")).alias("score"))
 

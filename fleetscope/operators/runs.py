@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetscope.functions.time import hour_of, seconds_between
 from fleetscope.operators.telemetry import to_telemetry
+from fleetscope.session import shared_dir
 
 _PID = "_ord_pid"
 _MID = "_ord_mid"
@@ -23,6 +24,7 @@ def with_global_position(df: DataFrame, order: list, name: str = "position") ->
     """Add a 1-based position in the global ``order`` (which must be total), without a
     single-partition window. The sorted frame is checkpointed so positions stay stable if
     tasks are re-run."""
+    shared_dir(df.sparkSession)
     ranked = (
         df.orderBy(*order)
         .withColumn(_PID, F.spark_partition_id())

@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from fleetscope.functions.time import seconds_interval, timestamp_literal
 from fleetscope.operators.telemetry import TELEMETRY_SQL, TO_TELEMETRY_SQL, to_telemetry
+from fleetscope.session import shared_dir
 from fleetscope.sources.tables import TELEMETRY_COLUMNS, TELEMETRY_SCHEMA, append_table
 
 HISTORY_COLUMNS = ["day", "run_id", "fetched_at", *TELEMETRY_COLUMNS]
@@ -61,10 +62,9 @@ def read_history(spark: SparkSession, target: str, first_day=None, last_day=None
 def apply_retention(spark: SparkSession, target: str, as_of, retention_s: int = 7 * 86400) -> DataFrame:
     """Delete history rows fetched before ``as_of - retention``; return the history after.
 
-    Only day folders up to the boundary day can hold expired rows, so only those are
-    rewritten, each from a reliable checkpoint of its rows to keep (the rewrite never reads
-    the folder it replaces). A wholly expired day is left holding an empty file with the
-    schema. Days after the boundary are not touched.
+    Only the boundary day holds both kinds of rows. Its rows to keep are written beside it
+    first and then take its place; days before it are left holding an empty file with the
+    schema, and days after it are not touched.
     """
     cutoff = timestamp_literal(as_of) - seconds_interval(retention_s)
     as_of_dt = _dt.datetime.fromisoformat(as_of) if isinstance(as_of, str) else as_of
@@ -75,9 +75,13 @@ def apply_retention(spark: SparkSession, target: str, as_of, retention_s: int =
     days = sorted(r[0] for r in old.select("day").distinct().collect())
     if not days:
         return read_history(spark, target)
-    kept = old.where(F.col("fetched_at") >= cutoff).checkpoint(eager=True)
+    shared_dir(spark)
+    kept = old.where((F.col("day") == F.lit(boundary_day)) & (F.col("fetched_at") >= cutoff)).checkpoint(eager=True)
+    if kept.take(1):
+        kept.hint("rebalance", "day").write.partitionBy("day").option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(target)
+        days = [d for d in days if d != boundary_day]
     for day in days:
-        kept.where(F.col("day") == F.lit(day)).drop("day").write.mode("overwrite").parquet(f"{target.rstrip('/')}/day={day}")
+        kept.limit(0).drop("day").write.mode("overwrite").parquet(f"{target.rstrip('/')}/day={day}")
     return read_history(spark, target)
 
 

@@ -516,7 +516,7 @@ def upsert_bike_state(spark, tables_dir):
 # ---- Models ----
 
 def demand_forecast(spark, tables_dir):
-    """Next-day readings per hexagon cell and hour from the last seven days."""
+    """Next-day readings per hexagon cell and hour from the whole history."""
     return learn.demand_forecast(_t(spark, tables_dir))
 
 
@@ -526,5 +526,5 @@ def discharge_rate_model(spark, tables_dir):
 
 
 def parking_hotspot_clusters(spark, tables_dir):
-    """Twelve k-means hotspots of free-floating parked positions."""
+    """Twelve k-means hotspots of free-floating parked positions, and those outside the area."""
     return learn.parking_hotspot_clusters(_t(spark, tables_dir))

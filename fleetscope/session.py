@@ -8,6 +8,7 @@ is a fresh local folder chosen and registered.
 
 from __future__ import annotations
 
+import math
 import tempfile
 import uuid
 
@@ -30,6 +31,8 @@ def shared_dir(spark: SparkSession) -> str:
         # setCheckpointDir adds one unique sub-folder; the shared folder is its parent.
         path = current.rstrip("/").rsplit("/", 1)[0] if current else None
     if not path:
+        if not sc.master.startswith("local"):
+            raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder that the driver and all executors share")
         path = tempfile.mkdtemp(prefix="fleetscope-")
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(path)
@@ -41,15 +44,18 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/fleetscope/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def recommended_conf(total_cores: int, input_bytes: int, partition_bytes: int = 128 * 1024 * 1024) -> dict[str, str]:
+def recommended_conf(
+    total_cores: int, input_bytes: int, partition_bytes: int = 128 * 1024 * 1024, shuffled_share: float = 0.25
+) -> dict[str, str]:
     """Settings sized for a cluster and an input volume, to pass to ``SparkSession.builder``.
 
-    Shuffles get about one partition per ``partition_bytes`` of input (and at least two per
-    core), so a partition of a 100 TB input stays near 128 MB and sorts and aggregations fit
-    in executor memory. Adaptive execution coalesces small partitions, splits skewed join
-    partitions and turns joins into broadcasts only after measuring a side at run time.
+    Columns that a query needs are a part of its input: ``shuffled_share`` says how much of it
+    a shuffle moves. Partitions grow with the volume, up to 1 GB, since the driver keeps track of
+    every pair of a map task and a shuffle partition. Adaptive execution coalesces small
+    partitions, splits skewed ones and turns joins into broadcasts only after measuring a side.
     """
-    shuffle_partitions = max(2 * total_cores, -(-input_bytes // partition_bytes))
+    partition_bytes = min(max(partition_bytes, input_bytes // 100_000), 1024**3)
+    shuffle_partitions = max(2 * total_cores, math.ceil(input_bytes * shuffled_share / partition_bytes))
     return {
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.shuffle.partitions": str(shuffle_partitions),

@@ -50,7 +50,8 @@ def test_recommended_conf_sizes_partitions():
     small = recommended_conf(8, 10 * 1024 * 1024)
     assert small["spark.sql.shuffle.partitions"] == "16"
     big = recommended_conf(4000, 100 * 1024**4)
-    assert int(big["spark.sql.shuffle.partitions"]) == 100 * 1024**4 // (128 * 1024 * 1024)
+    assert 20_000 < int(big["spark.sql.shuffle.partitions"]) <= 30_000
+    assert int(big["spark.sql.files.maxPartitionBytes"]) <= 1024**3 + 1
     assert big["spark.sql.adaptive.skewJoin.enabled"] == "true"
 
 
