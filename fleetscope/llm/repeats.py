@@ -8,8 +8,9 @@ looked at:
    strings have equal anchors at equal places, so suffixes are bucketed by anchor.
 2. Neighbouring suffixes with one anchor form a context. Contexts that occur twice as a whole are
    repeats throughout; an anchor with a single context has none. Both are settled from hashes.
-3. Only where one anchor has different contexts do these travel, once each, and a task compares
-   all suffixes of some buckets, aligned at their anchors.
+3. Only where one anchor has different contexts do these travel, once each, and a task sorts the
+   suffixes of some anchors. It first ranks a difference-cover sample of them, then sorts one
+   bucket of suffixes at a time: by their ends, and by the sample's ranks where these tie.
 
 Texts that occur twice as a whole count as one text and are removed whole.
 """
@@ -31,6 +32,10 @@ LENGTH = 400
 ANCHOR = 100
 # Buckets with more contexts are spread over tasks suffix by suffix.
 BUCKET_CONTEXTS = 50_000
+# Any two positions reach members of COVER, modulo PERIOD, by one common step of 0 to PERIOD - 1.
+PERIOD, COVER = 7, (0, 1, 3)
+# Suffixes sorted at a time, more only if they begin with the same eight bytes.
+BUCKET_SUFFIXES = 262_144
 # Bytes of texts, and of contexts, that a task works on at a time: every byte takes some ten numbers.
 _TASK_BYTES = 1024 * 1024
 
@@ -86,7 +91,7 @@ def _send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         asked, crowded = _lists(text_column(batch, "asked")), _lists(text_column(batch, "crowded"))
         for block in blocks(text_column(batch), _TASK_BYTES):
-            doc, key, anchor, low, high, _ = _contexts(block)
+            doc, key, _, low, high, _ = _contexts(block)
             first = np.searchsorted(doc, np.arange(len(block.offsets)))
             mine = [first[d] + asked[block.rows.start + d] for d in range(len(block.offsets) - 1)]
             wide = np.concatenate([np.isin(asked[block.rows.start + d], crowded[block.rows.start + d]) for d in range(len(mine))])
@@ -95,32 +100,83 @@ def _send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 continue
             text = [block.data[a : b + LENGTH].tobytes() for a, b in zip(low[at], high[at])]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).take(pa.array(doc[at] + block.rows.start)), pa.array(key[at].view(np.int64)), pa.array(low[at] - block.offsets[doc[at]]), pa.array(anchor[at] - low[at]), pa.array(wide), pa.array(text, pa.binary())],
-                names=["sha", "key", "low", "align", "crowded", "bytes"],
+                [batch.column(0).take(pa.array(doc[at] + block.rows.start)), pa.array(key[at].view(np.int64)), pa.array(low[at] - block.offsets[doc[at]]), pa.array(wide), pa.array(text, pa.binary())],
+                names=["sha", "key", "low", "crowded", "bytes"],
             )
 
 
-def _suffixes(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Context, place in it, and hash of every suffix; equal only with equal place before the anchor."""
+def _joined(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Bytes of all contexts, their borders, and every suffix's context, place in it and start."""
     parts = [np.frombuffer(b.as_buffer(), np.uint8) for b in table.column("bytes").combine_chunks()]
     offsets = np.concatenate([[0], np.cumsum([len(p) for p in parts])])
-    prefix = Block(slice(0, 0), np.concatenate(parts), offsets).prefix()
     n = np.diff(offsets) - LENGTH + 1
     context = np.repeat(np.arange(len(parts)), n)
     place = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-    start = offsets[context] + place
-    before = table.column("align").to_numpy()[context] - place
-    bucket = mix(table.column("key").to_numpy().view(np.uint64)[context] + mix(before.astype(np.uint64)))
-    return context, place, mix(span_hash(prefix, start, start + LENGTH) + bucket)
+    return np.concatenate(parts), offsets, context, place, offsets[context] + place
+
+
+def _ranks(values: np.ndarray) -> np.ndarray:
+    return np.unique(values, return_inverse=True)[1].astype(np.uint64)
+
+
+def _pairs(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    return (first << np.uint64(32)) | second
+
+
+def _shared(values: np.ndarray) -> np.ndarray:
+    """Which values occur more than once."""
+    _, which, n = np.unique(values, return_inverse=True, return_counts=True)
+    return n[which] > 1
+
+
+def _cover_ranks(words: np.ndarray) -> np.ndarray:
+    """Order of the 393-byte strings at the sample's positions, from the 8-byte words everywhere.
+
+    A row holds one period's members, so a step of whole periods is a step of rows. Each pass joins
+    two ranks of overlapping or touching strings: 8, 15, 29, 57, 113, 225 and 393 bytes.
+    """
+    rows = len(words) // PERIOD
+    ranks = _ranks(words[: rows * PERIOD].reshape(rows, PERIOD)[:, COVER].ravel()).reshape(rows, len(COVER))
+    for step in (1, 2, 4, 8, 16, 24):
+        later = np.zeros_like(ranks)
+        later[: max(0, rows - step)] = ranks[step:]
+        ranks = _ranks(_pairs(ranks, later).ravel()).reshape(ranks.shape)
+    return ranks
+
+
+def _repeated_starts(data: np.ndarray, start: np.ndarray) -> np.ndarray:
+    """Which of the 400-byte strings that start at ``start`` are there more than once."""
+    padded = np.concatenate([data, np.zeros(2 * PERIOD + 8, np.uint8)])
+    words = np.zeros(len(padded) - 7, np.uint64)
+    for i in range(8):
+        words = (words << np.uint64(8)) | padded[i : i + len(words)]
+    ranks = _cover_ranks(words)
+    column = np.full(PERIOD, -1)
+    column[list(COVER)] = range(len(COVER))
+
+    again = np.zeros(len(start), bool)
+    order = np.argsort(words[start])
+    heads = words[start[order]]
+    borders = np.unique(np.searchsorted(heads, heads[::BUCKET_SUFFIXES]))
+    for low, high in zip(borders, np.append(borders[1:], len(heads))):
+        bucket = order[low:high]
+        ends = _pairs(_ranks(heads[low:high]), _ranks(words[start[bucket] + LENGTH - 8]))
+        tied = _shared(ends)
+        bucket, ends = bucket[tied], _ranks(ends[tied])
+        for step in range(PERIOD):
+            period, member = np.divmod(start[bucket] + step, PERIOD)
+            sampled = column[member] >= 0
+            rank = ranks[period[sampled], column[member[sampled]]]
+            again[bucket[sampled]] |= _shared(_pairs(ends[sampled], rank))
+    return again
 
 
 def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Runs of repeated suffixes in whole buckets; rows come sorted by bucket."""
+    """Runs of repeated suffixes of whole anchors; rows come sorted by anchor."""
 
     def repeated(table: pa.Table) -> pa.RecordBatch:
-        context, place, hashes = _suffixes(table)
-        _, which, n = np.unique(hashes, return_inverse=True, return_counts=True)
-        again = np.concatenate([[False], n[which] > 1, [False]])
+        data, _, context, place, start = _joined(table)
+        again = np.concatenate([[False], _repeated_starts(data, start), [False]])
         joined = np.concatenate([[False], context[1:] == context[:-1], [False]])
         start = np.flatnonzero(again[1:-1] & ~(again[:-2] & joined[:-1]))
         end = np.flatnonzero(again[1:-1] & ~(again[2:] & joined[1:]))
@@ -145,9 +201,11 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Every suffix of crowded anchors with the hash of its 400 bytes."""
     for batch in batches:
         if batch.num_rows:
-            context, place, hashes = _suffixes(pa.Table.from_batches([batch]))
+            data, offsets, context, place, at = _joined(pa.Table.from_batches([batch]))
+            hashes = span_hash(Block(slice(0, 0), data, offsets).prefix(), at, at + LENGTH)
             start = text_column(batch, "low").to_numpy()[context] + place
             yield pa.RecordBatch.from_arrays([text_column(batch, "sha").take(pa.array(context)), pa.array(start), pa.array(hashes.view(np.int64))], names=["sha", "from", "suffix"])
 
@@ -217,7 +275,7 @@ def repeated_passages(docs: DataFrame, bucket_contexts: int = BUCKET_CONTEXTS) -
         wanted = wanted.join(texts.select("sha", F.col("doc_id").alias("rep")), "sha").alias("w")
         return named.join(wanted, (F.col("d.sha") == F.col("w.sha")) & F.col("d.doc_id").eqNullSafe(F.col("w.rep"))).drop(F.col("w.sha"))
 
-    moved = stored(with_text(asked).select("sha", "text", "asked", "crowded").mapInArrow(_send, "sha string, key long, low long, align long, crowded boolean, bytes binary"), "moved")
+    moved = stored(with_text(asked).select("sha", "text", "asked", "crowded").mapInArrow(_send, "sha string, key long, low long, crowded boolean, bytes binary"), "moved")
     near = moved.where("NOT crowded").repartition("key").sortWithinPartitions("key").mapInArrow(_compare, "sha string, from long, to long")
     spread = moved.where("crowded").mapInArrow(_spread, "sha string, from long, suffix long")
     twice = spread.groupBy("suffix").agg(F.count("*").alias("n")).where("n > 1").select("suffix")
