@@ -65,17 +65,19 @@ def discharge_pairs(p: DataFrame, max_range_m: float = MAX_RANGE_M) -> DataFrame
     )
 
 
-def hourly_decay(t: DataFrame, max_range_m: float = MAX_RANGE_M, per_hour: bool = False) -> DataFrame:
-    """Fleet-wide mean discharge per tumbling UTC hour of the later reading.
+def hourly_decay(t: DataFrame, max_range_m: float = MAX_RANGE_M, per_hour: bool = False, bucket: str = "1 hour") -> DataFrame:
+    """Fleet-wide mean discharge per tumbling UTC hour, or other ``bucket``, of the later reading.
 
-    With ``per_hour`` each event contributes its rate ``decay_pct_h / d_h`` instead.
+    ``hour`` is the start of the bucket. With ``per_hour`` each event contributes its rate
+    ``decay_pct_h / d_h`` instead.
     """
     ev = discharge_events(t, max_range_m)
     if per_hour:
         mean = F.avg(F.col("decay_pct_h") / F.col("d_h"))
     else:
         mean = mean_decay_pct(max_range_m)
-    return ev.groupBy(hour_of("ts").alias("hour")).agg(mean.alias("avg_decay_pct_h"))
+    means = ev.groupBy(F.window("ts", bucket).alias("bucket")).agg(mean.alias("avg_decay_pct_h"))
+    return means.select(F.col("bucket.start").alias("hour"), "avg_decay_pct_h")
 
 
 def mean_decay_pct(max_range_m: float = MAX_RANGE_M):

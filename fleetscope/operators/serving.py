@@ -35,15 +35,21 @@ def top_crowded_stations(crowding: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     return rank_top(crowding, order, k, ["station_id", "bikes"])
 
 
-def top_full_stations(occupancy: DataFrame, stations: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+def top_full_stations(occupancy: DataFrame, stations: DataFrame | None = None, k: int = DEFAULT_K) -> DataFrame:
     """Top k stations by share of docks filled by the vehicles currently there.
 
-    Falls back to the readings ranking when no station has a capacity to divide by.
+    Without ``stations`` the share is the column ``pct_full`` of ``occupancy``, if it has one.
+    Falls back to the readings ranking when no station has a share.
     """
-    docks = stations.where(F.col("capacity") > 0).select("station_id", "capacity")
-    with_pct = occupancy.join(docks, "station_id", "left").withColumn(
-        "pct_full", F.col("bikes") * F.lit(100.0) / F.col("capacity")
-    )
+    if stations is not None:
+        docks = stations.where(F.col("capacity") > 0).select("station_id", "capacity")
+        with_pct = occupancy.drop("capacity").join(docks, "station_id", "left").withColumn(
+            "pct_full", F.col("bikes") * F.lit(100.0) / F.col("capacity")
+        )
+    elif "pct_full" in occupancy.columns:
+        with_pct = occupancy
+    else:
+        with_pct = occupancy.withColumn("pct_full", F.lit(None).cast("double"))
     any_pct = with_pct.agg(F.max(F.col("pct_full").isNotNull()).alias("_has_pct"))
     ranked = with_one_row(with_pct, any_pct)
     has = F.coalesce(F.col("_has_pct"), F.lit(False))

@@ -146,3 +146,16 @@ def test_full_range_per_vehicle(spark):
     assert over == {("v1", 41000.0): 1000.0, ("v3", 46000.0): 1000.0}
     alerts = {(r.bike_id, r.limit_m) for r in registry.low_range_alerts_by_type(readings, vehicles).collect()}
     assert alerts == {("v1", 2000.0), ("v2", 3000.0)}
+
+
+def test_decay_by_other_buckets(t):
+    got = {r.hour: round(r.avg_decay_pct_h, 6) for r in battery.hourly_decay(t, bucket="1 day").collect()}
+    assert got == {_ts("2024-01-02 00:00:00"): 8.25}
+
+
+def test_stations_ranked_by_a_share_they_already_have(spark):
+    from fleetscope.operators import serving
+
+    table = spark.createDataFrame([("S1", 9, 10.0), ("S2", 1, 90.0), ("S3", 5, None)], "station_id string, bikes long, pct_full double")
+    assert [r.station_id for r in serving.top_full_stations(table, k=3).collect()] == ["S2", "S1", "S3"]
+    assert [r.station_id for r in serving.top_full_stations(table.drop("pct_full"), k=3).collect()] == ["S1", "S3", "S2"]
