@@ -3,7 +3,8 @@
 Numbers, names and units become typed placeholders, so a re-parameterised question keeps its
 template. Every window of five template words of a document is looked up among the benchmark's
 windows; a document and an item that share most of the item's windows are then checked for slot
-consistency: each value of the item must stand for one value in the document throughout.
+consistency: each value of the item must stand for one value throughout an occurrence. Every place
+where the item may occur is judged by itself, so several variants in one text do not blur each other.
 """
 
 from __future__ import annotations
@@ -30,7 +31,7 @@ _STOP[[*b".!?:"]] = True
 _END[[*b".,;:!?)\"'"]] = True
 _NUMBER, _NAME, _UNIT = (mix(np.array([i], np.uint64))[0] for i in (101, 102, 103))
 
-WINDOWS_SCHEMA = "key long, at int, slots array<long>"
+WINDOWS_SCHEMA = "copy long, key long, at int, slots array<long>"
 
 
 def hash_words(listed: list[str]) -> np.ndarray:
@@ -66,7 +67,10 @@ def template(block: Block, found: Words) -> tuple[np.ndarray, np.ndarray, np.nda
 
 
 def template_windows(keep: np.ndarray | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Windows of every text, those with a key in ``keep`` if it is given: ``id, key, at, slots``."""
+    """Windows of every text, those with a key in ``keep`` if it is given: ``id, copy, key, at, slots``.
+
+    ``copy`` is a hash of the whole text, which tells the texts of a repeated id apart.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         marks = None
@@ -93,25 +97,85 @@ def template_windows(keep: np.ndarray | None) -> Callable[[Iterator[pa.RecordBat
                 offsets = np.concatenate([[0], np.cumsum(filled.sum(axis=1))]).astype(np.int32)
                 slots = pa.ListArray.from_arrays(pa.array(offsets), pa.array(values[filled]))
                 doc = found.doc[at]
+                copy = span_hash(block.prefix(), block.offsets[:-1], block.offsets[1:])[doc]
                 yield pa.RecordBatch.from_arrays(
-                    [ids.take(pa.array(doc + block.rows.start)), pa.array(keys[at].view(np.int64)), pa.array((at - found.first[doc]).astype(np.int32)), slots],
-                    names=["id", "key", "at", "slots"],
+                    [ids.take(pa.array(doc + block.rows.start)), pa.array(copy.view(np.int64)), pa.array(keys[at].view(np.int64)), pa.array((at - found.first[doc]).astype(np.int32)), slots],
+                    names=["id", "copy", "key", "at", "slots"],
                 )
 
     return run
 
 
+def changed_slots(key: np.ndarray, at: np.ndarray, item_at: np.ndarray, slots: np.ndarray, item_slots: np.ndarray, size: int) -> int | None:
+    """Slot values that differ in the closest occurrence of an item in a text; none if no occurrence passes.
+
+    Each row is a window of the text and an equal one of the item: key, places, and values padded
+    with 0. Words may be added or missing inside an occurrence: around each possible place, every
+    window of the item is taken where it lies nearest.
+    """
+    order = np.lexsort((at - item_at, item_at))
+    item_at, slots, item_slots = item_at[order], slots[order], item_slots[order]
+    shift = (at[order] - item_at).astype(np.int64)
+    shift -= shift.min()
+    keys, which, copies = np.unique(key[order], return_inverse=True, return_counts=True)
+    needed = int(np.ceil(SIMILARITY * size - 1e-9))
+    if len(keys) < needed:
+        return None
+    # An occurrence lacks so few windows that it must hold one of these, the rarest.
+    rare = np.zeros(len(keys), bool)
+    rare[np.argsort(copies, kind="stable")[: len(keys) - needed + 1]] = True
+    width = int(shift.max()) + 1
+    line = item_at * width + shift
+    places, first, n = np.unique(item_at, return_index=True, return_counts=True)
+    best = None
+    for home in np.unique(shift[rare[which]]):
+        after = np.clip(np.searchsorted(line, places * width + home), first, first + n - 1)
+        before = np.maximum(after - 1, first)
+        near = np.where(np.abs(shift[before] - home) <= np.abs(shift[after] - home), before, after)
+        gap = np.abs(shift[near] - home)
+        nearest = np.full(len(keys), width)
+        np.minimum.at(nearest, which[near], gap)
+        # All windows, or else only the nearest that make up the share: others may belong to another variant.
+        for reach in (width, np.partition(nearest, needed - 1)[needed - 1]):
+            mine = near[gap <= reach]
+            filled = item_slots[mine] != 0
+            pairs = set(zip(item_slots[mine][filled].tolist(), slots[mine][filled].tolist()))
+            changed = sum(a != b for a, b in pairs)
+            # Windows of nothing but slots have no template to recognise, only their values.
+            if min(len({a for a, _ in pairs}), len({b for _, b in pairs})) >= SIMILARITY * len(pairs) and not (changed and filled.all()):
+                best = changed if best is None else min(best, changed)
+                break
+        if best == 0:
+            break
+    return best
+
+
+def _judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        changed = []
+        for hits, size in zip(batch.column(3), batch.column(4).to_pylist()):
+            key, at, item_at, *lists = hits.values.flatten()
+            padded = []
+            for values in lists:
+                n = values.value_lengths().to_numpy()
+                padded.append(np.zeros((len(n), WINDOW), np.int64))
+                padded[-1][np.arange(WINDOW) < n[:, None]] = values.flatten().to_numpy()
+            changed.append(changed_slots(key.to_numpy(), at.to_numpy(), item_at.to_numpy().astype(np.int64), *padded, size))
+        yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(changed, pa.int32())], names=["doc_id", "item_id", "share", "changed_slots"])
+
+
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold a benchmark item: ``doc_id, item_id, share, changed_slots``.
 
     ``share`` is the part of the item's distinct windows that the document holds (0.8 or more);
-    ``changed_slots`` counts slot values that differ between the two, 0 for a verbatim copy.
-    Missing and empty texts, and items of fewer than five words, match nothing. Rows without an
-    id are ignored on both sides; repeated ids count as one text. Other columns are ignored. An
-    empty table on either side gives no rows.
+    ``changed_slots`` counts slot values that differ between the item and its closest occurrence,
+    0 for a verbatim copy. Missing and empty texts, and items of fewer than five words, match
+    nothing. Rows without an id are ignored on both sides; texts with one id are judged one by one
+    and the closest is reported. Other columns are ignored. An empty table on either side gives no
+    rows.
     """
     items = benchmark.where("item_id IS NOT NULL").select(F.col("item_id").cast("long").alias("item_id"), "text")
-    windows = items.mapInArrow(template_windows(None), f"id long, {WINDOWS_SCHEMA}").withColumnRenamed("id", "item_id").checkpoint()
+    windows = items.mapInArrow(template_windows(None), f"id long, {WINDOWS_SCHEMA}").distinct().checkpoint()
     keys = windows.select("key").distinct()
     keep = None
     if keys.limit(FILTER_WINDOWS + 1).count() <= FILTER_WINDOWS:
@@ -119,17 +183,13 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         if not len(keep):
             keep = np.zeros(1, np.uint64)
     rows = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    hits = rows.mapInArrow(template_windows(keep), f"id long, {WINDOWS_SCHEMA}").withColumnRenamed("id", "doc_id").select("doc_id", "key", "slots").distinct()
-
-    sizes = windows.groupBy("item_id").agg(F.count_distinct("key").alias("size"))
-    pairs = hits.join(windows.select("item_id", "key", F.col("slots").alias("item_slots")).distinct(), "key")
-    values = F.arrays_zip(F.col("item_slots").alias("item"), F.col("slots").alias("doc"))
-    # An item has few slots, so the sets gathered here are small however often it is copied.
-    shared = pairs.groupBy("doc_id", "item_id").agg(F.count_distinct("key").alias("found"), F.array_distinct(F.flatten(F.collect_set(values))).alias("values"))
-    item_values, doc_values = (F.size(F.array_distinct(F.transform("values", lambda v: v[i]))) for i in ("item", "doc"))
-    consistent = F.least(item_values, doc_values) >= SIMILARITY * F.size("values")
-    return (
-        shared.join(sizes, "item_id")
-        .where((F.col("found") >= SIMILARITY * F.col("size")) & consistent)
-        .select("doc_id", "item_id", (F.col("found") / F.col("size")).alias("share"), F.size(F.filter("values", lambda v: v["item"] != v["doc"])).alias("changed_slots"))
-    )
+    hits = rows.mapInArrow(template_windows(keep), f"id long, {WINDOWS_SCHEMA}").withColumnRenamed("id", "doc_id").distinct()
+
+    windows = windows.select(F.col("id").alias("item_id"), F.col("copy").alias("item_copy"), "key", F.col("at").alias("item_at"), F.col("slots").alias("item_slots"))
+    sizes = windows.groupBy("item_id", "item_copy").agg(F.count_distinct("key").alias("size"))
+    pairs = hits.join(windows, "key").groupBy("doc_id", "copy", "item_id", "item_copy")
+    shared = pairs.agg(F.collect_list(F.struct("key", "at", "item_at", "slots", "item_slots")).alias("hits")).join(sizes, ["item_id", "item_copy"])
+    shared = shared.withColumn("share", F.size(F.array_distinct("hits.key")) / F.col("size")).where(F.col("share") >= SIMILARITY)
+    judged = shared.select("doc_id", "item_id", "share", "hits", "size").mapInArrow(_judged, "doc_id long, item_id long, share double, changed_slots int")
+    closest = judged.where("changed_slots IS NOT NULL").groupBy("doc_id", "item_id").agg(F.min(F.struct("changed_slots", (-F.col("share")).alias("share"))).alias("best"))
+    return closest.select("doc_id", "item_id", (-F.col("best.share")).alias("share"), "best.changed_slots")
