@@ -1,10 +1,11 @@
 """Subword pieces with merge-dropout: varied segmentations that decode to the same text.
 
 Each word has an agenda of candidate merges, taken best score first. A candidate is skipped with
-a given probability, decided by a keyed hash of the word and the two pieces, so one seed always
-gives the same pieces, on any machine and after any retry. A word's occurrences draw among a few
-keyed variants. The agendas of all distinct words of a block of texts advance together, one merge
-each per step. Characters without a piece are written as bytes, so nothing is lost.
+a given probability, decided by a keyed hash of the document, the word's place in it and the two
+pieces, so one seed always gives the same pieces, on any machine and after any retry, and every
+occurrence of a word draws for itself. Occurrences that skip none of the word's usual merges share
+one segmentation. The agendas of a block of texts advance together, one merge each per step.
+Characters without a piece are written as bytes, so nothing is lost.
 """
 
 from __future__ import annotations
@@ -23,10 +24,11 @@ from fleetscope.llm.textbytes import mix, powers, span_hash, text_column
 
 SPACE = "▁"  # how the vocabulary writes a space
 DROPOUT = 0.1
-VARIANTS = 4
 # Longer words are cut, at the same places in every text, so that agendas stay short.
 LONGEST_WORD = 64
 BLOCK_CHARS = 6_000_000
+# Words whose draws are compared with their usual merges at once.
+DRAWN_WORDS = 250_000
 _SLOTS = 21  # bits of the merge table's index
 
 
@@ -79,18 +81,25 @@ class Vocabulary:
             more = more[~hit & (seen >= 0)]
         return out
 
-    def split(self, words: np.ndarray, keys: np.ndarray, dropout: float) -> tuple[np.ndarray, np.ndarray]:
-        """Pieces of words of equal length (a row of characters' pieces each), and how many each has."""
+    def skipped(self, keys: np.ndarray, pairs: np.ndarray, dropout: float) -> np.ndarray:
+        """Whether words with these keys skip the merges of these pairs."""
+        return (mix(keys ^ mix(pairs.astype(np.uint64))) >> np.uint64(32)) < np.uint64(int(dropout * 2**32))
+
+    def split(self, words: np.ndarray, keys: np.ndarray, dropout: float) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Pieces of words of equal length (a row of characters' pieces each), and how many each has.
+
+        Without dropout, also the merges made: the row and the pair of each.
+        """
         never = np.iinfo(np.int32).max
-        limit = np.uint64(int(dropout * 2**32))
         n, width = words.shape
         pieces, counts = np.zeros((n, width), np.int32), np.zeros(n, np.int64)
+        merged_rows, merged_pairs = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
 
         def ranks(rows: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
             made = self.merged(left, right)
             ok = made >= 0
-            if limit:
-                ok &= (mix(keys[rows] ^ mix((left.astype(np.int64) * self.size + right).astype(np.uint64))) >> np.uint64(32)) >= limit
+            if dropout:
+                ok &= ~self.skipped(keys[rows], left.astype(np.int64) * self.size + right, dropout)
             return np.where(ok, self.rank[made], np.int32(never))
 
         row, now = np.arange(n), words
@@ -101,10 +110,13 @@ class Vocabulary:
             done = rank[np.arange(len(row)), at] == never if length > 1 else np.ones(len(row), bool)
             pieces[row[done], :length], counts[row[done]] = now[done], length
             if done.all():
-                return pieces, counts
+                return pieces, counts, np.concatenate(merged_rows), np.concatenate(merged_pairs)
             row, now, rank, at = row[~done], now[~done], rank[~done], at[~done]
             r = np.arange(len(row))
             made = self.merged(now[r, at], now[r, at + 1])
+            if not dropout:
+                merged_rows.append(row)
+                merged_pairs.append(now[r, at].astype(np.int64) * self.size + now[r, at + 1])
             keep = np.arange(length - 1) + (np.arange(length - 1) > at[:, None])
             now = np.take_along_axis(now, keep, 1)
             now[r, at] = made
@@ -115,7 +127,46 @@ class Vocabulary:
             has = at < length - 2
             rank[r[has], at[has]] = ranks(row[has], made[has], now[r[has], at[has] + 1])
 
-    def encode(self, texts: list[str], draws: np.ndarray, dropout: float, seed: int, variants: int = VARIANTS) -> tuple[np.ndarray, np.ndarray]:
+    def segment(self, chars: np.ndarray, start: np.ndarray, size: np.ndarray, keys: np.ndarray, dropout: float) -> tuple[np.ndarray, ...]:
+        """Pieces of words of any length: all pieces, each word's first and how many, and the merges as in :meth:`split`."""
+        held, counts, merges = [np.empty(0, np.int32)], np.zeros(len(start), np.int64), [(np.empty(0, np.int64),) * 2]
+        order = np.argsort(size, kind="stable")
+        lengths = size[order]
+        cuts = np.append(np.unique(lengths, return_index=True)[1], len(order))
+        for at, to in zip(cuts[:-1], cuts[1:]):
+            mine = order[at:to]
+            text = chars[start[mine][:, None] + np.arange(lengths[at])]
+            rows = self.char[text]
+            # Characters without a piece get numbers past the vocabulary; no merge knows them.
+            unknown = rows < 0
+            rows[unknown] = self.size + text[unknown]
+            got, n, merged_rows, pairs = self.split(rows, keys[mine], dropout)
+            merges.append((mine[merged_rows], pairs))
+            if unknown.any():
+                lists = [np.concatenate([[p] if p < self.size else self.byte_id[list(chr(p - self.size).encode())] for p in g[:k].tolist()]) for g, k in zip(got, n)]
+                n = np.array([len(x) for x in lists])
+                held.append(np.concatenate(lists).astype(np.int32))
+            else:
+                held.append(got[np.arange(got.shape[1]) < n[:, None]])
+            counts[mine] = n
+        offsets = np.zeros(len(start), np.int64)
+        offsets[order] = np.cumsum(counts[order]) - counts[order]
+        return np.concatenate(held), offsets, counts, *(np.concatenate(m) for m in zip(*merges))
+
+    def varied(self, which: np.ndarray, draw: np.ndarray, merged_words: np.ndarray, pairs: np.ndarray, dropout: float) -> np.ndarray:
+        """Occurrences (of words ``which``) that skip one of their word's usual merges."""
+        pairs = pairs[np.argsort(merged_words, kind="stable")]
+        n = np.bincount(merged_words, minlength=which.max() + 1)
+        first, out = np.cumsum(n) - n, []
+        for at in range(0, len(which), DRAWN_WORDS):
+            word = which[at : at + DRAWN_WORDS]
+            ends = np.cumsum(n[word])
+            own = np.repeat(np.arange(at, at + len(word)), n[word])
+            pair = pairs[np.repeat(first[word] - (ends - n[word]), n[word]) + np.arange(ends[-1])]
+            out.append(np.unique(own[self.skipped(draw[own], pair, dropout)]))
+        return np.concatenate(out)
+
+    def encode(self, texts: list[str], draws: np.ndarray, dropout: float, seed: int) -> tuple[np.ndarray, np.ndarray]:
         """Pieces of all texts, one after the other, and how many each text has."""
         joined = "".join(" " + t if t else "" for t in texts)
         if not joined:
@@ -137,36 +188,19 @@ class Vocabulary:
         sums = np.zeros(len(chars) + 1, np.uint64)
         np.cumsum(mix(chars.astype(np.uint64)) * powers(len(chars))[0][: len(chars)], out=sums[1:])
         key = span_hash(sums, start, start + size)
+        _, example, which = np.unique(key, return_index=True, return_inverse=True)
+        found, offsets, counts, merged_words, pairs = self.segment(chars, start[example], size[example], key[example], 0.0)
         if dropout:
             place = np.arange(len(start)) - np.searchsorted(start, first)[doc]
-            variant = mix(draws[doc].astype(np.uint64) * np.uint64(1_000_003) + place.astype(np.uint64)) % np.uint64(variants)
-            key = mix(key + variant * np.uint64(0x9E3779B97F4A7C15) + np.uint64(seed))
-        key, example, which = np.unique(key, return_index=True, return_inverse=True)
-
-        symbols = self.char[chars]
-        held, counts = [], np.zeros(len(key), np.int64)
-        order = np.argsort(size[example], kind="stable")
-        lengths = size[example][order]
-        for at, to in zip(*(lambda cut: (cut[:-1], cut[1:]))(np.append(np.unique(lengths, return_index=True)[1], len(order)))):
-            mine = order[at:to]
-            rows = symbols[start[example[mine]][:, None] + np.arange(lengths[at])]
-            # Characters without a piece get numbers past the vocabulary; no merge knows them.
-            unknown = rows < 0
-            if unknown.any():
-                rows[unknown] = self.size + chars[start[example[mine]][:, None] + np.arange(lengths[at])][unknown]
-            got, n = self.split(rows, key[mine], dropout)
-            if unknown.any():
-                lists = [np.concatenate([[p] if p < self.size else self.byte_id[list(chr(p - self.size).encode())] for p in g[:k].tolist()]) for g, k in zip(got, n)]
-                n = np.array([len(x) for x in lists])
-                held.append(np.concatenate(lists).astype(np.int32))
-            else:
-                held.append(got[np.arange(got.shape[1]) < n[:, None]])
-            counts[mine] = n
-        offsets = np.zeros(len(key), np.int64)
-        offsets[order] = np.cumsum(counts[order]) - counts[order]
+            draw = mix(mix(draws.astype(np.uint64) + np.uint64(seed * 0x9E3779B97F4A7C15 % 2**64))[doc] + place.astype(np.uint64))
+            own = self.varied(which, draw, merged_words, pairs, dropout)
+            more, more_offsets, more_counts, *_ = self.segment(chars, start[own], size[own], draw[own], dropout)
+            which[own] = len(counts) + np.arange(len(own))
+            offsets, counts = np.concatenate([offsets, len(found) + more_offsets]), np.concatenate([counts, more_counts])
+            found = np.concatenate([found, more])
         n = counts[which]
         ends = np.cumsum(n)
-        out = np.concatenate(held)[np.repeat(offsets[which] - (ends - n), n) + np.arange(ends[-1])]
+        out = found[np.repeat(offsets[which] - (ends - n), n) + np.arange(ends[-1])]
         return out, np.bincount(doc, n, len(texts)).astype(np.int64)
 
     def decode(self, ids: list[int]) -> str:
@@ -190,7 +224,7 @@ def encode(docs: DataFrame, model_file: str, dropout: float = DROPOUT, seed: int
 
     ``model_file`` is a SentencePiece BPE model with byte fallback, readable by the driver, which
     ships it to the executors. ``lossless`` says that decoding gave the text back. Missing and
-    empty texts have no pieces. A text's variants depend on its ``doc_id`` and the seed; rows
+    empty texts have no pieces. A text's draws depend on its ``doc_id`` and the seed; rows
     without an id draw as id 0, and repeated rows get equal pieces. With ``dropout`` 0 every word
     has its one usual segmentation. Other columns are ignored.
     """
