@@ -9,15 +9,15 @@
    of blocks is one task's work; only links that join parts not yet joined leave a task.
 5. Components of the confirmed links are the groups of near-duplicates.
 
-With 12 collections of 3 hashes, two texts of similarity 0.85 share a key with probability
-0.9998, and more similar ones almost surely.
+There are as many collections of 3 hashes as it takes for two texts of the least similarity to
+share a key with probability 0.9998 (12 for 0.85, 16 for 0.8); more similar ones do almost surely.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import combinations, count
 
 import numpy as np
 import pyarrow as pa
@@ -30,11 +30,17 @@ from fleetscope.session import new_work_dir
 
 SHINGLE = 5
 PERCENT = 85
-COLLECTIONS, HASHES = 12, 3
+HASHES = 3
+# Chance that two texts of the least similarity share no key.
+MISSED = 0.00025
 # Shingles of one block of a cluster; a task holds two blocks.
 BLOCK_SHINGLES = 2_000_000
 
-_SEEDS = mix(np.arange(1, COLLECTIONS * HASHES + 1, dtype=np.uint64))
+
+def collections(percent: int) -> int:
+    """How many collections find texts of this similarity: two must agree in all their hashes."""
+    same = (percent / 100) ** HASHES
+    return next(n for n in count(2) if (1 - same) ** n + n * same * (1 - same) ** (n - 1) <= MISSED)
 
 
 def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -52,23 +58,23 @@ def shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
                 yield np.empty(0, np.uint64)
 
 
-def _table_keys(shingles: np.ndarray) -> np.ndarray:
+def _table_keys(shingles: np.ndarray, number: int) -> np.ndarray:
     """One key per pair of collections."""
-    lowest = np.array([mix(shingles ^ seed).min() for seed in _SEEDS]).reshape(COLLECTIONS, HASHES)
+    lowest = np.array([mix(shingles ^ seed).min() for seed in mix(np.arange(1, number * HASHES + 1, dtype=np.uint64))]).reshape(number, HASHES)
     mixed = lowest[:, 0]
     for i in range(1, HASHES):
         mixed = mix(mixed * np.uint64(0x9E3779B97F4A7C15) + lowest[:, i])
-    pairs = np.array(list(combinations(range(COLLECTIONS), 2)))
+    pairs = np.array(list(combinations(range(number), 2)))
     return mix(mixed[pairs[:, 0]] * np.uint64(3) + mixed[pairs[:, 1]] + np.arange(len(pairs), dtype=np.uint64))
 
 
-def _described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _described(batches: Iterator[pa.RecordBatch], number: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sizes, digests, keys = [], [], []
         for s in shingle_sets(text_column(batch)):
             sizes.append(len(s))
             digests.append(hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None)
-            keys.append(_table_keys(s).view(np.int64) if len(s) else None)
+            keys.append(_table_keys(s, number).view(np.int64) if len(s) else None)
         yield pa.RecordBatch.from_arrays(
             [batch.column(0), pa.array(sizes, pa.int64()), pa.array(digests, pa.binary()), pa.array(keys, pa.list_(pa.int64()))],
             names=["doc_id", "n_shingles", "digest", "keys"],
@@ -82,7 +88,7 @@ def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*kept, pa.array(sets, pa.binary())], names=[*(n for n in batch.schema.names if n != "text"), "shingles"])
 
 
-def _links(group: pa.Table) -> pa.Table:
+def _links(group: pa.Table, percent: int) -> pa.Table:
     """Links between two blocks of a cluster (or within one), as few as join the same parts."""
     ids, own = group.column("doc_id").to_numpy(), group.column("block").to_numpy()
     sets = [np.frombuffer(b.as_buffer(), np.uint64) for b in group.column("shingles").combine_chunks()]
@@ -97,7 +103,7 @@ def _links(group: pa.Table) -> pa.Table:
     found = []
     for i in range(len(sets) - 1):
         # Sizes ascend, and a much larger set cannot be similar enough.
-        to = int(np.searchsorted(sizes, sizes[i] * 100 // PERCENT, "right"))
+        to = int(np.searchsorted(sizes, sizes[i] * 100 // percent, "right"))
         if to <= i + 1:
             continue
         rest = slice(i + 1, to)
@@ -110,18 +116,18 @@ def _links(group: pa.Table) -> pa.Table:
         marked[mine] = 1
         shared = np.add.reduceat(marked[tokens[offsets[i + 1] : offsets[to]]], offsets[i + 1 : to] - offsets[i + 1])
         marked[mine] = 0
-        for j in np.flatnonzero(open_ & (100 * shared >= PERCENT * (sizes[i] + sizes[rest] - shared))) + i + 1:
+        for j in np.flatnonzero(open_ & (100 * shared >= percent * (sizes[i] + sizes[rest] - shared))) + i + 1:
             if part[j] != part[i]:
                 part[part == part[j]] = part[i]
                 found.append((ids[i], ids[j]))
     return pa.table({"a": pa.array([a for a, _ in found], pa.int64()), "b": pa.array([b for _, b in found], pa.int64())})
 
 
-def near_duplicates(docs: DataFrame) -> DataFrame:
+def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """The near-duplicate group of every document: ``doc_id, n_shingles, component_id, kept``.
 
     Words are split at white space and compared with A-Z lower-cased. Documents are linked when
-    their shingle sets have a Jaccard similarity of 0.85 or more; ``component_id`` is the
+    their shingle sets have a Jaccard similarity of ``percent`` or more; ``component_id`` is the
     smallest ``doc_id`` reachable over links, and ``kept`` marks that one document of each group.
     A text of one to four words is a single shingle. Missing and empty texts have no shingles and
     stay alone. Rows with equal ids stay as they are and share a component if their texts match;
@@ -130,7 +136,8 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     spark = docs.sparkSession
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     work = new_work_dir(spark, "near-duplicates")
-    docs.mapInArrow(_described, "doc_id long, n_shingles long, digest binary, keys array<long>").write.parquet(f"{work}/described")
+    number = collections(percent)
+    docs.mapInArrow(lambda batches: _described(batches, number), "doc_id long, n_shingles long, digest binary, keys array<long>").write.parquet(f"{work}/described")
     described = spark.read.parquet(f"{work}/described")
 
     # One class for each distinct set, named by its smallest id.
@@ -153,7 +160,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     sets = texts.select("doc_id", "component", "block", "blocks", "text").mapInArrow(_sets, "doc_id long, component long, block int, blocks int, shingles binary")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     paired = sets.withColumn("other", other).withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    links = paired.groupBy("component", "low", "high").applyInArrow(_links, "a long, b long")
+    links = paired.groupBy("component", "low", "high").applyInArrow(lambda group: _links(group, percent), "a long, b long")
 
     joined = components(links, "a", "b").select(F.col("id").alias("class"), "component")
     groups = classes.join(joined, "class", "left").select("digest", F.coalesce("component", "class").alias("component"))

@@ -62,7 +62,7 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The near-duplicate group of every document, and the one document of each that is kept."""
-    return neardup.near_duplicates(_documents(spark, tables_dir))
+    return neardup.near_duplicates(_documents(spark, tables_dir), percent=85)
 
 
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
