@@ -3,6 +3,7 @@
 Modules: near-duplicate and repeated-passage removal (``neardup``, ``repeats``), benchmark
 decontamination (``decontaminate``), licence scans (``licences``), toxicity (``toxicity``),
 personal data (``personal_data``), fingerprints (``fingerprints``), sharding (``shards``),
-subword pieces (``pieces``) and language-model scores (``language_model``).
+subword pieces (``pieces``), language-model scores (``language_model``), mixing of sources
+(``mixing``), fill-in-middle texts (``infilling``) and differences between sources (``divergence``).
 ``queries`` applies each of them to the tables of one folder.
 """

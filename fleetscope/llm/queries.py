@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetscope.llm import decontaminate, fingerprints, language_model, licences, neardup, personal_data, pieces, repeats, shards, toxicity
+from fleetscope.llm import decontaminate, divergence, fingerprints, infilling, language_model, licences, mixing, neardup, personal_data, pieces, repeats, shards, toxicity
 from fleetscope.session import new_work_dir
 from fleetscope.sources.tables import read_input
 
@@ -120,3 +120,28 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without 400-byte strings that occur more than once."""
     found = repeats.repeated_passages(_documents(spark, tables_dir))
     return found.select("doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"), "kept_sha256")
+
+
+def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document a mix takes whose sources weigh 5, 2 and 1 in turn.
+
+    The mix holds half as many words again as all documents; no document is read more than twice.
+    """
+    queued = mixing.queues(_documents(spark, tables_dir), weights=(5, 2, 1), share=1.5, passes=2)
+    taken = mixing.taken_words(queued, mixing.mix(queued, passes=2))
+    return taken.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def infilling_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document reordered for fill-in-middle training, by checksum, and rebuilt from that."""
+    moved = infilling.fill_in_middle(_documents(spark, tables_dir))
+    return moved.select(
+        "doc_id", "n", "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infilling.restored(), 256).alias("restored_sha256"),
+    )
+
+
+def source_divergence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each source's words differ from those of the others, and which words tell it apart."""
+    return divergence.divergence(_documents(spark, tables_dir))
