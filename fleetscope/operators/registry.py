@@ -7,10 +7,11 @@ before they meet the registry, so the joins see one row per vehicle, not one per
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from fleetscope.operators.telemetry import TELEMETRY_EXPRESSIONS_SQL, to_telemetry
+from fleetscope.operators.telemetry import TELEMETRY_EXPRESSIONS_SQL, TELEMETRY_SQL, to_telemetry
+from fleetscope.sources.tables import TELEMETRY_COLUMNS
 
 
 def unregistered_vehicles(readings: DataFrame, vehicles: DataFrame) -> DataFrame:
@@ -40,8 +41,65 @@ def retired_but_reporting(readings: DataFrame, vehicles: DataFrame) -> DataFrame
     )
 
 
+UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+
+
+def _plain_id(id_: str | Column) -> Column:
+    """An id without spaces at its ends, A-Z in lower case."""
+    return F.translate(F.trim(id_), UPPER, LOWER)
+
+
+def _matched(rows: DataFrame, column: str, known: str, registry: DataFrame) -> DataFrame:
+    """Replace an id by the registry id that it matches, and add whether there is one."""
+    ids = registry.where(F.col(column).isNotNull()).groupBy(_plain_id(column).alias("_plain")).agg(F.collect_set(column).alias("_ids"))
+    # A key that no registry id has keeps rows without an id apart from each other in the join.
+    own = F.concat(F.lit(" "), F.xxhash64("run_id", "ts", "lat", "lon", "range_m").cast("string"))
+    joined = rows.withColumn("_plain", F.coalesce(_plain_id(column), own)).join(ids, "_plain", "left")
+    match = F.when(F.array_contains("_ids", F.col(column)), F.col(column)).when(F.size("_ids") == 1, F.get("_ids", F.lit(0)))
+    return joined.withColumn("_match", match).withColumns({
+        column: F.coalesce("_match", column), known: F.when(F.col(column).isNotNull(), F.col("_match").isNotNull())
+    }).drop("_plain", "_ids", "_match")
+
+
+def conformed_telemetry(readings: DataFrame, vehicles: DataFrame, stations: DataFrame) -> DataFrame:
+    """Telemetry whose vehicle and station ids are those of the registries where they match.
+
+    An id matches the registry id that equals it, or else the only one that does so apart from
+    spaces at the ends and the case of A-Z; where several do, none matches. Ids without a match stay
+    as they are, but a station id of nothing but spaces becomes NULL. ``bike_known`` and
+    ``station_known`` say whether an id matched (NULL without an id). Every reading gives one row,
+    and conforming the result again changes nothing.
+    """
+    t = to_telemetry(readings, keep=("run_id", "fetched_at"))
+    t = _matched(_matched(t, "bike_id", "bike_known", vehicles), "station_id", "station_known", stations)
+    nowhere = ~F.col("station_known") & (F.trim("station_id") == "")
+    return t.withColumns({
+        "station_id": F.when(~F.coalesce(nowhere, F.lit(False)), F.col("station_id")),
+        "station_known": F.when(~F.coalesce(nowhere, F.lit(False)), F.col("station_known")),
+    }).select("run_id", "fetched_at", *TELEMETRY_COLUMNS, "bike_known", "station_known")
+
+
 # ---- Reference SQL (DuckDB) over the readings and vehicles tables ----
 
+
+def _match_sql(column: str, table: str) -> str:
+    """The registry id that an id of ``t`` matches, as a subquery."""
+    plain = lambda c: f"translate(trim({c}, ' '), '{UPPER}', '{LOWER}')"
+    return f"""coalesce((SELECT any_value(x.{column}) FROM {table} x WHERE x.{column} = t.{column}),
+       (SELECT CASE WHEN count(DISTINCT x.{column}) = 1 THEN any_value(x.{column}) END FROM {table} x
+        WHERE {plain(f"x.{column}")} = {plain(f"t.{column}")}))"""
+
+
+CONFORMED_TELEMETRY_SQL = f"""
+WITH b AS (SELECT bike_id, {_match_sql("bike_id", "vehicles")} AS m FROM (SELECT DISTINCT bike_id FROM readings) t),
+s AS (SELECT station_id, {_match_sql("station_id", "stations")} AS m FROM (SELECT DISTINCT station_id FROM readings) t)
+SELECT t.run_id, t.fetched_at, coalesce(b.m, t.bike_id) AS bike_id, t.ts, t.range_m, t.lon, t.lat,
+       coalesce(s.m, CASE WHEN trim(t.station_id, ' ') <> '' THEN t.station_id END) AS station_id,
+       CASE WHEN t.bike_id IS NOT NULL THEN b.m IS NOT NULL END AS bike_known,
+       CASE WHEN s.m IS NOT NULL OR trim(t.station_id, ' ') <> '' THEN s.m IS NOT NULL END AS station_known
+FROM ({TELEMETRY_SQL}) t LEFT JOIN b ON b.bike_id = t.bike_id LEFT JOIN s ON s.station_id = t.station_id
+"""
+
 UNREGISTERED_VEHICLES_SQL = """
 SELECT bike_id, count(*) AS readings, min(fetched_at) AT TIME ZONE 'UTC' AS first_fetched,
        max(fetched_at) AT TIME ZONE 'UTC' AS last_fetched

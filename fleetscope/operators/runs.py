@@ -170,13 +170,13 @@ def hourly_range_quantiles_approx(t: DataFrame, accuracy: int = 10000) -> DataFr
 
 # ---- Reference SQL (DuckDB) over the readings table ----
 
-_RUNS_SQL = """
+RUNS_SQL = """
 SELECT run_id, fetched_at, row_number() OVER (ORDER BY fetched_at, run_id) AS pos
 FROM (SELECT run_id, min(fetched_at) AT TIME ZONE 'UTC' AS fetched_at FROM readings GROUP BY 1) r
 """
 
 FETCH_GAPS_SQL = f"""
-WITH r AS ({_RUNS_SQL})
+WITH r AS ({RUNS_SQL})
 SELECT a.run_id AS prev_run, b.run_id AS next_run, a.fetched_at AS prev_at, b.fetched_at AS next_at,
        CAST(floor((epoch_us(b.fetched_at) - epoch_us(a.fetched_at)) / 1e6) AS BIGINT) AS gap_seconds
 FROM r a JOIN r b ON b.pos = a.pos + 1
@@ -184,7 +184,7 @@ WHERE (epoch_us(b.fetched_at) - epoch_us(a.fetched_at)) / 1e6 > 2400
 """
 
 INFERRED_TRIPS_SQL = f"""
-WITH r AS ({_RUNS_SQL}),
+WITH r AS ({RUNS_SQL}),
 l AS (SELECT DISTINCT bike_id, run_id FROM readings WHERE bike_id IS NOT NULL),
 s AS (
   SELECT l.bike_id, lag(l.run_id) OVER w AS from_run, l.run_id AS to_run,
@@ -201,7 +201,7 @@ FROM ({INFERRED_TRIPS_SQL}) t GROUP BY 1
 """
 
 BIKE_UTILISATION_SQL = f"""
-WITH r AS ({_RUNS_SQL}),
+WITH r AS ({RUNS_SQL}),
 l AS (SELECT DISTINCT bike_id, run_id FROM readings WHERE bike_id IS NOT NULL)
 SELECT bike_id, max(pos) - min(pos) + 1 AS span_runs, count(*) AS listed_runs,
        (max(pos) - min(pos) + 1 - count(*)) / (max(pos) - min(pos) + 1) AS away_share

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetscope.operators import battery, cells, feeds, graph, learn, registry, runs, serving, series, stations, telemetry
+from fleetscope.operators import battery, cells, docks, feeds, graph, learn, registry, runs, serving, series, states, stations, telemetry, trips
 from fleetscope.plans import history as hist
 from fleetscope.plans import refresh
 from fleetscope.session import new_work_dir, use_utc
@@ -19,8 +19,10 @@ from fleetscope.sources import raw_zone
 from fleetscope.sources.tables import TELEMETRY_COLUMNS, read_input, read_table, replace_table
 from fleetscope.streaming import jobs
 
-# The reporting time used by time-relative analyses, and the point-in-time for fleet state.
+# The reporting time used by time-relative analyses, the start of the reporting period before it,
+# and the point-in-time for fleet state.
 AS_OF = "2026-02-16 00:00:00"
+PERIOD_START = "2026-02-02 00:00:00"
 STATE_AT = "2026-02-09 12:00:00"
 K = 15
 
@@ -239,6 +241,18 @@ def station_visits(spark, tables_dir):
     return stations.station_visits(_t(spark, tables_dir))
 
 
+def station_service_levels(spark, tables_dir):
+    """Hours each docking station stood empty or full in two weeks, and its peak."""
+    visits = stations.station_visits(_t(spark, tables_dir))
+    return docks.station_service_levels(visits, read_input(spark, tables_dir, "stations"), PERIOD_START, AS_OF)
+
+
+def station_rebalancing_needs(spark, tables_dir):
+    """Stations expected to be empty or full within six hours, with vehicles to bring or take."""
+    stations_ = read_input(spark, tables_dir, "stations")
+    return docks.station_rebalancing_needs(_readings(spark, tables_dir), _t(spark, tables_dir), stations_, AS_OF)
+
+
 def station_flows(spark, tables_dir):
     """Moves between different stations, with moving vehicles."""
     return stations.station_flows(_t(spark, tables_dir))
@@ -266,6 +280,28 @@ def inferred_trips(spark, tables_dir):
     return runs.inferred_trips(_readings(spark, tables_dir))
 
 
+def trip_ledger(spark, tables_dir):
+    """Store every inferred trip with its ends, distance and range used; read the table back."""
+    out = new_work_dir(spark, "trips")
+    replace_table(trips.trip_ledger(_readings(spark, tables_dir)), out)
+    return read_table(spark, out)
+
+
+def od_release(spark, tables_dir):
+    """Trips between areas for publication, journeys of under five vehicles merged."""
+    return trips.od_release(trips.trip_ledger(_readings(spark, tables_dir)))
+
+
+def vehicle_state_history(spark, tables_dir):
+    """Periods of unchanged station and flags per vehicle."""
+    return states.vehicle_state_history(_readings(spark, tables_dir))
+
+
+def idle_vehicles(spark, tables_dir):
+    """Vehicles that have not moved for a day, by position."""
+    return states.idle_vehicles(_t(spark, tables_dir), AS_OF)
+
+
 def trips_by_hour(spark, tables_dir):
     """Inferred trips started per hour."""
     return runs.trips_by_hour(_readings(spark, tables_dir))
@@ -313,6 +349,11 @@ def retired_but_reporting(spark, tables_dir):
     return registry.retired_but_reporting(_readings(spark, tables_dir), read_input(spark, tables_dir, "vehicles"))
 
 
+def conformed_telemetry(spark, tables_dir):
+    """Telemetry with vehicle and station ids as the registries write them."""
+    return registry.conformed_telemetry(_readings(spark, tables_dir), read_input(spark, tables_dir, "vehicles"), read_input(spark, tables_dir, "stations"))
+
+
 def range_above_full_battery(spark, tables_dir):
     """Readings reporting more range than the vehicle's full battery."""
     return registry.range_above_full_battery(_readings(spark, tables_dir), read_input(spark, tables_dir, "vehicles"))
