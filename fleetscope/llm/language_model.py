@@ -6,8 +6,9 @@ every word, seen or not, has a probability and all probabilities add up to one.
 outcome follows another, over all training texts, is what the model learns from: the vector of
 the previous word, times a matrix, predicts the vector of the next.
 
-Tables that grow with the corpus (word counts) stay in Spark. The driver holds the model and a
-table of at most ``(WORDS + ENDINGS + 1) ** 2`` transitions.
+Tables that grow with the corpus (word counts) stay in Spark. The driver holds the model and the
+table of transitions between outcomes. Both grow with the corpus, but slowly: the number of outcomes
+follows the logarithm of its size, and training draws every kind of transition about twice.
 """
 
 from __future__ import annotations
@@ -23,8 +24,14 @@ from pyspark.sql import functions as F
 from fleetscope.llm.textbytes import LOWER, Block, Words, blocks, text_column, word_hashes, words
 from fleetscope.session import new_work_dir
 
-WORDS, ENDINGS = 1024, 128
-END = WORDS + ENDINGS  # outcome of a text's end, also the context of its first word
+# Outcomes: first the classes of less frequent words, then a text's end (also the context of its
+# first word), then the frequent words.
+ENDINGS = 128
+END, FIRST_WORD = ENDINGS, ENDINGS + 1
+# Frequent words for each doubling of the corpus.
+WORDS_PER_DOUBLING = 64
+# Distinct words that a task counts before it passes them on.
+HELD_WORDS = 250_000
 SMOOTHING = 0.1
 # Words whose counts every task knows; the counts of others are joined.
 KNOWN_WORDS = 50_000
@@ -35,16 +42,28 @@ def _endings(block: Block, found: Words) -> np.ndarray:
     low = LOWER[block.data]
     last = low[found.end - 1].astype(np.int64)
     second = np.where(found.end - found.start > 1, low[np.maximum(found.end - 2, 0)], 0)
-    return WORDS + (last * 31 + second) % ENDINGS
+    return (last * 31 + second) % ENDINGS
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, size = [], 0
+
+    def merged() -> pa.RecordBatch:
+        word, ending, n = (np.concatenate(x) for x in zip(*held))
+        word, first, place = np.unique(word, return_index=True, return_inverse=True)
+        return pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(ending[first].astype(np.int32)), pa.array(np.bincount(place, n).astype(np.int64))], names=["word", "ending", "n"])
+
     for batch in batches:
-        for block in blocks(text_column(batch, "text"), 16 * 1024 * 1024):
+        for block in blocks(text_column(batch, "text"), 1024 * 1024):
             found = words(block)
-            if len(found.start):
-                word, first, n = np.unique(word_hashes(block, found), return_index=True, return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(word.view(np.int64)), pa.array(_endings(block, found)[first].astype(np.int32)), pa.array(n)], names=["word", "ending", "n"])
+            word, first, n = np.unique(word_hashes(block, found), return_index=True, return_counts=True)
+            held.append((word, _endings(block, found)[first], n))
+            size += len(word)
+            if size > HELD_WORDS:
+                yield merged()
+                held, size = [], 0
+    if size:
+        yield merged()
 
 
 def _lookup(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -58,7 +77,7 @@ def _lookup(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarra
 def _outcomes(block: Block, found: Words, keys: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Outcomes of all tokens, ends included: their context, themselves, and their document."""
     at, frequent = _lookup(keys, hashes)
-    own = np.where(frequent, at, _endings(block, found))
+    own = np.where(frequent, FIRST_WORD + at, _endings(block, found))
     n = len(block.offsets) - 1
     tokens = np.full(len(own) + n, END)
     tokens[np.arange(len(own)) + found.doc] = own
@@ -90,11 +109,12 @@ class Model:
         return ((s - np.log(np.exp(s).sum(axis=1, keepdims=True))) / np.log(10)).astype(np.float32)
 
 
-def train(before: np.ndarray, after: np.ndarray, n: np.ndarray, size: int, width: int = 24, steps: int = 800, batch: int = 4096, noise: int = 256, rate: float = 0.1, seed: int = 7) -> tuple[np.ndarray, ...]:
+def train(before: np.ndarray, after: np.ndarray, n: np.ndarray, size: int, width: int = 24, batch: int = 4096, noise: int = 256, rate: float = 0.1, seed: int = 7) -> tuple[np.ndarray, ...]:
     """Vectors of a log-bilinear model of ``n`` transitions, by noise-contrastive estimation.
 
     Each step tells a batch of true transitions from words drawn at their overall frequency; all
-    contexts of a batch share the drawn words, so a step is a few matrix products.
+    contexts of a batch share the drawn words, so a step is a few matrix products. There are twice
+    as many draws as kinds of transitions, and at least 200 batches.
     """
     rng = np.random.default_rng(seed)
     context, word = rng.normal(0, 0.1, (size, width)), rng.normal(0, 0.1, (size, width))
@@ -108,7 +128,7 @@ def train(before: np.ndarray, after: np.ndarray, n: np.ndarray, size: int, width
         squares[i] += gradient**2
         parameter += rate * gradient / np.sqrt(squares[i])
 
-    for _ in range(steps if len(n) else 0):
+    for _ in range(max(200, 2 * len(n) // batch) if len(n) else 0):
         at = np.minimum(np.searchsorted(cumulative, rng.random(batch)), len(n) - 1)
         v, w = before[at], after[at]
         z = np.minimum(np.searchsorted(drawn, rng.random(noise)), size - 1)
@@ -136,22 +156,23 @@ def fit(docs: DataFrame) -> tuple[Model, DataFrame]:
     path = new_work_dir(spark, "word-counts")
     docs.select("text").mapInArrow(_count_words, "word long, ending int, n long").groupBy("word").agg(F.sum("n").alias("n"), F.min("ending").alias("ending")).write.parquet(path)
     counts = spark.read.parquet(path)
+    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     top = counts.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).collect()
-    keys = np.sort(np.array([r.word for r in top[:WORDS]], np.int64).view(np.uint64))
+    frequent = top[: WORDS_PER_DOUBLING * int(total.n).bit_length()]
+    keys = np.sort(np.array([r.word for r in frequent], np.int64).view(np.uint64))
     known, n = np.array([r.word for r in top], np.int64).view(np.uint64), np.array([r.n for r in top], np.int64)
     order = np.argsort(known)
-    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
     texts = docs.count()
 
     # What the classes of less frequent words hold.
-    class_n, class_v = np.zeros(END + 1), np.zeros(END + 1)
+    class_n, class_v = np.zeros(ENDINGS), np.zeros(ENDINGS)
     for r in counts.groupBy("ending").agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect():
         class_n[r.ending], class_v[r.ending] = r.n, r.v
-    for r in top[:WORDS]:
+    for r in frequent:
         class_n[r.ending] -= r.n
         class_v[r.ending] -= 1
 
-    size = END + 1
+    size = FIRST_WORD + len(keys)
 
     def transitions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         cells = np.zeros(size * size, np.int64)
@@ -195,11 +216,11 @@ def score(docs: DataFrame, model: Model, counts: DataFrame) -> DataFrame:
                 if known.any():
                     part[known] = np.log10(model.known_counts[at[known]] + SMOOTHING)
                 shared = np.bincount(found.doc, part, n)
-                in_class = own >= WORDS
+                in_class = own < ENDINGS
                 size = np.bincount(doc, minlength=n)
                 end = np.log10(model.texts + SMOOTHING)
                 base = shared + end - size * base_total
-                ours = np.bincount(doc, after_each[before, tokens], n) + np.bincount(found.doc[in_class], (part - class_total[own])[in_class], n)
+                ours = np.bincount(doc, after_each[before, tokens], n) + np.bincount(found.doc[in_class], part[in_class] - class_total[own[in_class]], n)
                 rest = np.flatnonzero(~known)
                 cuts = np.searchsorted(found.doc[rest], np.arange(n + 1)).astype(np.int32)
                 rare = pa.ListArray.from_arrays(pa.array(cuts), pa.array(hashes[rest].view(np.int64)))

@@ -4,12 +4,14 @@ Each word has an agenda of candidate merges, taken best score first. A candidate
 a given probability, decided by a keyed hash of the document, the word's place in it and the two
 pieces, so one seed always gives the same pieces, on any machine and after any retry, and every
 occurrence of a word draws for itself. Occurrences that skip none of the word's usual merges share
-one segmentation. The agendas of a block of texts advance together, one merge each per step.
+one segmentation. The agendas of a block's words advance together, one merge each per step; a very
+long word has an agenda of its own.
 Characters without a piece are written as bytes, so nothing is lost.
 """
 
 from __future__ import annotations
 
+import heapq
 import os
 from collections.abc import Iterator
 
@@ -24,12 +26,19 @@ from fleetscope.llm.textbytes import mix, powers, span_hash, text_column
 
 SPACE = "▁"  # how the vocabulary writes a space
 DROPOUT = 0.1
-# Longer words are cut, at the same places in every text, so that agendas stay short.
-LONGEST_WORD = 64
-BLOCK_CHARS = 6_000_000
+# Longer words are segmented one by one.
+LONG_WORD = 64
+BLOCK_CHARS = 1_000_000
 # Words whose draws are compared with their usual merges at once.
-DRAWN_WORDS = 250_000
-_SLOTS = 21  # bits of the merge table's index
+DRAWN_WORDS = 100_000
+_SLOTS = 19  # bits of the merge table's index
+
+
+def _mixed(h: int) -> int:
+    """:func:`fleetscope.llm.textbytes.mix` of a single number."""
+    h = (h ^ (h >> 30)) * 0xBF58476D1CE4E5B9 % 2**64
+    h = (h ^ (h >> 27)) * 0x94D049BB133111EB % 2**64
+    return h ^ (h >> 31)
 
 
 class Vocabulary:
@@ -40,6 +49,8 @@ class Vocabulary:
 
         model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         self.size = size = model.get_piece_size()
+        # Characters without a piece are numbered past the vocabulary, so pairs need room for them.
+        self.span = size + 0x110000
         as_byte = {model.piece_to_id(f"<0x{b:02X}>"): bytes([b]) for b in range(256)}
         self.byte_id = np.array(list(as_byte), np.int64)
         special = [model.is_control(i) or model.is_unknown(i) or model.is_unused(i) for i in range(size)]
@@ -56,20 +67,24 @@ class Vocabulary:
             if len(p) == 1:
                 self.char[ord(" " if p == SPACE else p)] = i
         self.char[ord(SPACE)] = -1  # in a text, the sign itself must not read as a space
-        merges = {(ids[p[:k]], ids[p[k:]]): i for p, i in ids.items() for k in range(1, len(p)) if p[:k] in ids and p[k:] in ids}
+        self.merges = {ids[p[:k]] * self.span + ids[p[k:]]: i for p, i in ids.items() for k in range(1, len(p)) if p[:k] in ids and p[k:] in ids}
         self._keys, self._merged = np.full((1 << _SLOTS) + 64, -1, np.int64), np.full((1 << _SLOTS) + 64, -1, np.int64)
-        for (a, b), i in merges.items():
-            at = int(self._slot(np.array([a * size + b]))[0])
+        assert 2 * len(self.merges) < 1 << _SLOTS, "the vocabulary has more merges than the table holds"
+        pairs = np.array(list(self.merges), np.int64)
+        for pair, at in zip(pairs.tolist(), self._slot(pairs).tolist()):
             while self._keys[at] >= 0:
                 at += 1
-            self._keys[at], self._merged[at] = a * size + b, i
+            self._keys[at], self._merged[at] = pair, self.merges[pair]
+
+    def pair(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return left.astype(np.int64) * self.span + right
 
     def _slot(self, keys: np.ndarray) -> np.ndarray:
         return (mix(keys.astype(np.uint64)) >> np.uint64(64 - _SLOTS)).astype(np.int64)
 
     def merged(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """The piece that two pieces make together, or -1."""
-        keys = left.astype(np.int64) * self.size + right
+        keys = self.pair(left, right)
         at = self._slot(keys)
         out = np.where(self._keys[at] == keys, self._merged[at], -1)
         more = np.flatnonzero((self._keys[at] != keys) & (self._keys[at] >= 0))
@@ -90,8 +105,13 @@ class Vocabulary:
 
         Without dropout, also the merges made: the row and the pair of each.
         """
-        never = np.iinfo(np.int32).max
         n, width = words.shape
+        if width > LONG_WORD:
+            found = [self.split_long(w, int(k), dropout) for w, k in zip(words, keys)]
+            pieces, counts = np.zeros((n, width), np.int32), np.array([len(p) for p, _ in found])
+            pieces[np.arange(width) < counts[:, None]] = np.concatenate([p for p, _ in found])
+            return pieces, counts, np.repeat(np.arange(n), [len(m) for _, m in found]), np.concatenate([np.array(m, np.int64) for _, m in found])
+        never = np.iinfo(np.int32).max
         pieces, counts = np.zeros((n, width), np.int32), np.zeros(n, np.int64)
         merged_rows, merged_pairs = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
 
@@ -99,7 +119,7 @@ class Vocabulary:
             made = self.merged(left, right)
             ok = made >= 0
             if dropout:
-                ok &= ~self.skipped(keys[rows], left.astype(np.int64) * self.size + right, dropout)
+                ok &= ~self.skipped(keys[rows], self.pair(left, right), dropout)
             return np.where(ok, self.rank[made], np.int32(never))
 
         row, now = np.arange(n), words
@@ -116,7 +136,7 @@ class Vocabulary:
             made = self.merged(now[r, at], now[r, at + 1])
             if not dropout:
                 merged_rows.append(row)
-                merged_pairs.append(now[r, at].astype(np.int64) * self.size + now[r, at + 1])
+                merged_pairs.append(self.pair(now[r, at], now[r, at + 1]))
             keep = np.arange(length - 1) + (np.arange(length - 1) > at[:, None])
             now = np.take_along_axis(now, keep, 1)
             now[r, at] = made
@@ -127,6 +147,33 @@ class Vocabulary:
             has = at < length - 2
             rank[r[has], at[has]] = ranks(row[has], made[has], now[r[has], at[has] + 1])
 
+    def split_long(self, word: np.ndarray, key: int, dropout: float) -> tuple[list[int], list[int]]:
+        """Pieces of one word, and the pairs merged, by a queue of candidates in order of rank."""
+        limit = int(dropout * 2**32)
+        pieces, end = word.tolist(), len(word)
+        after, before = list(range(1, end + 1)), list(range(-1, end - 1))
+        made = self.merged(word[:-1], word[1:])
+        queue = [(int(self.rank[made[i]]), i, pieces[i], pieces[i + 1]) for i in np.flatnonzero(made >= 0).tolist()]
+        heapq.heapify(queue)
+        merged = []
+        while queue:
+            _, i, left, right = heapq.heappop(queue)
+            j = after[i]
+            # One of the two may have been merged with another piece since.
+            if pieces[i] != left or j == end or pieces[j] != right:
+                continue
+            pair = left * self.span + right
+            if limit and _mixed(key ^ _mixed(pair)) >> 32 < limit:
+                continue
+            merged.append(pair)
+            pieces[i], pieces[j], after[i] = self.merges[pair], -1, after[j]
+            if after[j] < end:
+                before[after[j]] = i
+            for a, b in ((before[i], i), (i, after[i])):
+                if a >= 0 and b < end and (m := self.merges.get(pieces[a] * self.span + pieces[b])) is not None:
+                    heapq.heappush(queue, (int(self.rank[m]), a, pieces[a], pieces[b]))
+        return [p for p in pieces if p >= 0], merged
+
     def segment(self, chars: np.ndarray, start: np.ndarray, size: np.ndarray, keys: np.ndarray, dropout: float) -> tuple[np.ndarray, ...]:
         """Pieces of words of any length: all pieces, each word's first and how many, and the merges as in :meth:`split`."""
         held, counts, merges = [np.empty(0, np.int32)], np.zeros(len(start), np.int64), [(np.empty(0, np.int64),) * 2]
@@ -179,11 +226,6 @@ class Vocabulary:
         begins[first[:-1][np.diff(first) > 0]] = True
         start = np.flatnonzero(begins)
         size = np.diff(np.append(start, len(chars)))
-        if size.max() > LONGEST_WORD:
-            parts = -(-size // LONGEST_WORD)
-            inside = np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts)
-            start = np.repeat(start, parts) + inside * LONGEST_WORD
-            size = np.diff(np.append(start, len(chars)))
         doc = np.searchsorted(first, start, "right") - 1
         sums = np.zeros(len(chars) + 1, np.uint64)
         np.cumsum(mix(chars.astype(np.uint64)) * powers(len(chars))[0][: len(chars)], out=sums[1:])
@@ -209,7 +251,7 @@ class Vocabulary:
 
 
 def _parts(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    """The batch in parts of a few million characters, of whole texts."""
+    """The batch in parts of about a million characters, of whole texts."""
     at, size = 0, 0
     for i, n in enumerate(pc.binary_length(text_column(batch)).to_pylist()):
         if i > at and size + (n or 0) > BLOCK_CHARS:

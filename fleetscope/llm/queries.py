@@ -117,9 +117,12 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """What is left of every document without 400-byte strings that occur more than once."""
+    """What is left of every document without 400-byte strings that occur more than once.
+
+    ``has_repeats`` says whether a document lost anything.
+    """
     found = repeats.repeated_passages(_documents(spark, tables_dir))
-    return found.select("doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"), "kept_sha256")
+    return found.select("doc_id", "n_bytes", "n_removed", F.size("removed").cast("long").alias("n_spans"), "kept_sha256", (F.col("n_removed") > 0).alias("has_repeats"))
 
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
