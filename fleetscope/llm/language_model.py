@@ -29,7 +29,7 @@ from fleetscope.session import new_work_dir
 ENDINGS = 128
 END, FIRST_WORD = ENDINGS, ENDINGS + 1
 # Frequent words for each doubling of the corpus.
-WORDS_PER_DOUBLING = 64
+WORDS_PER_DOUBLING = 40
 # Distinct words that a task counts before it passes them on.
 HELD_WORDS = 250_000
 SMOOTHING = 0.1
@@ -184,9 +184,9 @@ def fit(docs: DataFrame) -> tuple[Model, DataFrame]:
         seen = np.flatnonzero(cells)
         yield pa.RecordBatch.from_arrays([pa.array(seen.astype(np.int32)), pa.array(cells[seen])], names=["cell", "n"])
 
-    table = docs.select("text").mapInArrow(transitions, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas().sort_values("cell")
-    cell = table["cell"].to_numpy(np.int64)
-    vectors = train(cell // size, cell % size, table["n"].to_numpy(np.int64), size)
+    table = docs.select("text").mapInArrow(transitions, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).orderBy("cell").toArrow()
+    cell = table.column("cell").to_numpy()
+    vectors = train(cell // size, cell % size, table.column("n").to_numpy(), size)
     model = Model(keys, *vectors, known[order], n[order], class_n + SMOOTHING * (class_v + 1), int(total.n) + texts, int(total.v) + (texts > 0), texts)
     return model, counts.select("word", "n")
 
