@@ -50,8 +50,11 @@ def ghost_bikes(t: DataFrame, as_of, stale_after_s: int = STALE_AFTER_S) -> Data
 
 
 def discharge_events(t: DataFrame, max_range_m: float = MAX_RANGE_M) -> DataFrame:
-    """Consecutive reading pairs with falling range and advancing whole-second time."""
-    return discharge_pairs(previous_reading(t), max_range_m)
+    """Consecutive reading pairs with falling range and advancing whole-second time.
+
+    Readings without a time sort before all others and are never part of such a pair.
+    """
+    return discharge_pairs(previous_reading(t.where(F.col("ts").isNotNull())), max_range_m)
 
 
 def discharge_pairs(p: DataFrame, max_range_m: float = MAX_RANGE_M) -> DataFrame:

@@ -24,8 +24,10 @@ KEY = "_series_key"
 CHUNK = "_series_chunk"
 POS = "_series_pos"
 DEFAULT_CHUNK_SECONDS = 3600
-# Chunk number given to rows without a time; they sort first in bike order.
+# First of the chunk numbers given to rows without a time; they sort first in bike order.
 NULL_TIME_CHUNK = -(2**62)
+# Rows without a time are cut by range instead, one chunk for each so many metres.
+CHUNK_METRES = 100
 
 
 def bike_order() -> list[Column]:
@@ -56,10 +58,20 @@ def series_key(col: str = "bike_id") -> Column:
     return F.coalesce(F.concat(F.lit("#"), F.col(col).cast("string")), F.lit(""))
 
 
-def chunk_of(ts: str = "ts", chunk_seconds: int = DEFAULT_CHUNK_SECONDS) -> Column:
-    """Time chunk number of a reading; chunk order agrees with bike order."""
+def chunk_of(ts: str = "ts", chunk_seconds: int = DEFAULT_CHUNK_SECONDS, range_m: str | None = None) -> Column:
+    """Chunk number of a reading, by time; chunk order agrees with bike order.
+
+    Where ``range_m`` is given, readings without a time are cut by it (highest first, missing last),
+    so that they do not all meet in one chunk.
+    """
     chunk = F.floor(F.unix_micros(F.col(ts)) / F.lit(chunk_seconds * 1_000_000)).cast("long")
-    return F.coalesce(chunk, F.lit(NULL_TIME_CHUNK))
+    without_time = F.lit(NULL_TIME_CHUNK)
+    if range_m:
+        low, high = -100_000_000.0, 100_000_000.0
+        r = F.greatest(F.lit(low), F.least(F.lit(high), F.col(range_m)))
+        steps = F.floor((F.lit(high) - r) / F.lit(CHUNK_METRES))
+        without_time = F.lit(NULL_TIME_CHUNK) + F.when(F.col(range_m).isNull(), F.lit(int((high - low) / CHUNK_METRES) + 1)).otherwise(steps)
+    return F.coalesce(chunk, without_time)
 
 
 def ordered_series(
@@ -73,8 +85,9 @@ def ordered_series(
 
     ``order`` must sort by ``time_col`` first (NULL first) so that chunks follow the order.
     """
+    chunk = chunk_of(time_col, chunk_seconds, None if order else "range_m")
     order = order or bike_order()
-    keyed = t.withColumn(KEY, series_key(key)).withColumn(CHUNK, chunk_of(time_col, chunk_seconds))
+    keyed = t.withColumn(KEY, series_key(key)).withColumn(CHUNK, chunk)
     w = Window.partitionBy(KEY, CHUNK).orderBy(*order)
     return keyed.withColumn(POS, F.row_number().over(w))
 

@@ -102,9 +102,16 @@ def replace_result_tables(spark: SparkSession, t: DataFrame, root: str, as_of, g
         t.unpersist()
 
 
+def read_result_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """One of the six result tables. Alerts may be stored in parts, of which there may be none."""
+    if name == "idle_alerts":
+        return read_or_empty(spark, f"{root}/{name}", TELEMETRY_SCHEMA).select(*TELEMETRY_COLUMNS)
+    return read_table(spark, f"{root}/{name}")
+
+
 def table_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """``(table_name, row_count)`` for the history and the six result tables, read back."""
-    tables = [read_history_batches(spark, root), *[read_table(spark, f"{root}/{name}") for name in RESULT_TABLES]]
+    tables = [read_history_batches(spark, root), *[read_result_table(spark, root, name) for name in RESULT_TABLES]]
     parts = [
         df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
         for name, df in zip((HISTORY_TABLE, *RESULT_TABLES), tables)

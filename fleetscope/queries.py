@@ -546,12 +546,12 @@ def stream_hourly_decay(spark, tables_dir):
 
 
 def upsert_bike_state(spark, tables_dir):
-    """A per-vehicle current-state table merged batch by batch."""
-    use_utc(spark)
+    """A per-vehicle current-state table merged batch by batch, each of some whole runs."""
     out = new_work_dir(spark, "bike-state")
-    q = jobs.upsert_bike_state(spark, readings_source(tables_dir), out, f"{out}/_checkpoint")
+    _readings(spark, tables_dir).repartition(8, "run_id").write.parquet(f"{out}/arrivals")
+    q = jobs.upsert_bike_state(spark, f"{out}/arrivals", f"{out}/state", f"{out}/checkpoint", max_files_per_trigger=2)
     q.awaitTermination()
-    return jobs.read_bike_state(spark, out, q.lastProgress["batchId"])
+    return jobs.read_bike_state(spark, f"{out}/state", q.lastProgress["batchId"])
 
 
 # ---- Models ----

@@ -63,10 +63,12 @@ def land_raw_snapshots(snapshots: DataFrame, root: str) -> None:
     last: a run that breaks off before that is simply repeated.
     """
     listed = f"{root}/_landed/fetches"
-    stored = read_or_empty(snapshots.sparkSession, listed, _FETCH_SCHEMA).groupBy("dt", "minute").agg(
+    winners = winning_fetches(snapshots).withColumn("dt", F.date_format("minute", "yyyy-MM-dd"))
+    # Only the list's folders of these days are read: one short text for each day of the batch.
+    days = [r.dt for r in winners.select("dt").distinct().collect()]
+    stored = read_or_empty(snapshots.sparkSession, listed, _FETCH_SCHEMA).where(F.col("dt").isin(days)).groupBy("dt", "minute").agg(
         F.max(F.struct("fetched_at", "snapshot_id")).alias("_stored")
     )
-    winners = winning_fetches(snapshots).withColumn("dt", F.date_format("minute", "yyyy-MM-dd"))
     newer = F.col("_stored").isNull() | (F.struct("fetched_at", F.col("snapshot_id").cast("long").alias("snapshot_id")) > F.col("_stored"))
     fresh = winners.join(stored, ["dt", "minute"], "left").where(newer)
     (
@@ -99,11 +101,22 @@ def read_raw_payloads(spark: SparkSession, root: str | list[str]) -> DataFrame:
     return _payloads(spark.read.option("recursiveFileLookup", True).text(root, wholetext=True))
 
 
+def _is_json(payload: Column) -> Column:
+    """Whether a text is exactly one JSON value.
+
+    Parsers stop where a value ends and ignore the rest. In an array with the text's length after
+    it, a value with something behind it no longer gives these two elements.
+    """
+    size = F.length(payload).cast("string")
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    pair = F.from_json(F.concat(F.lit("["), payload, F.lit(","), size, F.lit("]")), "array<string>", strict)
+    return F.coalesce((F.size(pair) == 2) & (F.get(pair, F.lit(1)) == size), F.lit(False))
+
+
 def parse_document(payload: Column) -> Column:
     """A document's ``features`` and, where it is not valid JSON, its text as ``corrupt_record``."""
     parsed = F.from_json(payload, _TEXT_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT})
-    # A document whose parts have unexpected types is still JSON.
-    broken = parsed.isNull() | (parsed[CORRUPT].isNotNull() & F.get_json_object(payload, "$").isNull())
+    broken = ~_is_json(payload)  # a document whose parts have unexpected types is still JSON
 
     def typed(f: Column) -> Column:
         numbers = F.transform(f["geometry"]["coordinates"], lambda x: x.try_cast("double"))

@@ -134,6 +134,27 @@ def test_a_wrong_number_spoils_only_its_field(spark):
     assert raw.where("corrupt_record IS NOT NULL").count() == 0 and feeds.snapshot_summary(raw).count() == 1
 
 
+def test_text_around_a_document_makes_it_corrupt(spark):
+    valid = [GOOD, PRETTY, GOOD + " \n", "[]", "3", '{"features": 5}']
+    broken = [GOOD + " trailing words", GOOD + GOOD, GOOD + "," + GOOD, GOOD + "}", GOOD + "] x", GOOD + ',"a": 1', "{'features': []}", "", " ", TRUNCATED]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(valid + broken)], "i int, payload string")
+    got = {r.i: r.c for r in docs.select("i", raw_zone.parse_document(F.col("payload"))["corrupt_record"].alias("c")).collect()}
+    assert [got[i] for i in range(len(got))] == [None] * len(valid) + broken
+
+
+def test_landing_reads_only_the_listed_fetches_of_its_days(spark):
+    root = tempfile.mkdtemp(prefix="zone-") + "/raw"
+    for day in (2, 3, 4):
+        raw_zone.land_raw_snapshots(_fetch(spark, day, f"2026-02-0{day} 10:00:05", GOOD), root)
+    for name in glob.glob(f"{root}/_landed/fetches/dt=2026-02-04/*.parquet"):
+        with open(name, "wb") as f:
+            f.write(b"unreadable")
+    raw_zone.land_raw_snapshots(_fetch(spark, 9, "2026-02-03 10:00:50", PRETTY), root)
+    assert sorted(r.payload for r in raw_zone.read_raw_payloads(spark, root).collect()) == sorted([GOOD, PRETTY, GOOD])
+    with pytest.raises(Exception):
+        raw_zone.land_raw_snapshots(_fetch(spark, 9, "2026-02-04 10:00:50", PRETTY), root)
+
+
 def test_an_archive_of_dated_folders_loads_once(spark, tmp_path):
     folder = tmp_path / "2026" / "02" / "03" / "04"
     folder.mkdir(parents=True)

@@ -12,6 +12,7 @@ from fleetscope.plans import refresh
 from fleetscope.sources import raw_zone
 from fleetscope.sources.tables import read_table
 from fleetscope.streaming import jobs
+from fleetscope.streaming.state import merge_bike_state
 from tests.conftest import tables_dir
 
 
@@ -42,17 +43,52 @@ def test_empty_batch_writes_empty_tables_with_schemas(spark):
     ]
 
 
-def test_stream_refresh_restart_keeps_the_same_state(spark):
-    snaps = spark.read.parquet(os.path.join(tables_dir("odd"), "feed_snapshots.parquet"))
-    zone = tempfile.mkdtemp(prefix="zone-") + "/raw"
+def _contents(tables):
+    def value(v):
+        return float(f"{v:.10g}") if isinstance(v, float) else v
+
+    return {name: sorted((tuple(value(r[c]) for c in sorted(df.columns)) for r in df.collect()), key=repr) for name, df in tables.items()}
+
+
+def _assert_current(spark, zone, root):
+    """The history and all six tables hold what the whole raw zone gives when computed at once."""
+    batch = refresh.features_to_telemetry(raw_zone.explode_features(raw_zone.read_raw_snapshots(spark, zone))).drop("minute").cache()
+    want = {"telemetry": batch, **refresh.result_tables(batch, q.AS_OF)}
+    got = {"telemetry": refresh.read_history_batches(spark, root), **{n: refresh.read_result_table(spark, root, n) for n in refresh.RESULT_TABLES}}
+    assert _contents(got) == _contents(want)
+    batch.unpersist()
+
+
+def test_streamed_tables_hold_what_the_whole_history_gives(spark):
+    snaps = spark.read.parquet(os.path.join(tables_dir("sf0.1"), "feed_snapshots.parquet")).cache()
+    zone, root = tempfile.mkdtemp(prefix="zone-") + "/raw", tempfile.mkdtemp(prefix="stream-refresh-")
+
+    def run():
+        jobs.stream_refresh_tables(spark, zone, root, f"{root}/_ck", q.AS_OF, max_files_per_trigger=7).awaitTermination()
+
+    # Newer fetches arrive first, so the second run brings only late ones.
+    raw_zone.land_raw_snapshots(snaps.where("snapshot_id % 3 <> 0"), zone)
+    run()
+    _assert_current(spark, zone, root)
+    run()  # a restart without news
     raw_zone.land_raw_snapshots(snaps, zone)
-    root = tempfile.mkdtemp(prefix="stream-refresh-")
-    jobs.stream_refresh_tables(spark, zone, root, f"{root}/_ck", q.AS_OF, max_files_per_trigger=2).awaitTermination()
-    first = _counts(refresh.table_row_counts(spark, root))
-    jobs.stream_refresh_tables(spark, zone, root, f"{root}/_ck", q.AS_OF, max_files_per_trigger=2).awaitTermination()
-    assert _counts(refresh.table_row_counts(spark, root)) == first
-    batch = refresh.features_to_telemetry(raw_zone.explode_features(raw_zone.read_raw_snapshots(spark, zone)))
-    assert first["telemetry"] == batch.count()
+    run()
+    _assert_current(spark, zone, root)
+    # The process breaks off after the tables were written, before the micro-batch is recorded.
+    last = max(int(f) for f in os.listdir(f"{root}/_ck/commits") if f.isdigit())
+    for name in (f"{last}", f".{last}.crc"):
+        if os.path.exists(f"{root}/_ck/commits/{name}"):
+            os.remove(f"{root}/_ck/commits/{name}")
+    run()
+    _assert_current(spark, zone, root)
+    # A later fetch of some minutes replaces what they held, here with fewer vehicles.
+    again = snaps.where("http_status = 200").limit(3).select(
+        (F.col("snapshot_id") + 10_000).alias("snapshot_id"), "feed_id", (F.date_trunc("minute", "fetched_at") + F.expr("INTERVAL 59 SECONDS")).alias("fetched_at"),
+        "http_status", F.lit('{"features": [{"geometry": {"coordinates": [-6.2, 53.3]}, "properties": {"bike_id": "late", "last_updated_dt": "2026-02-15T23:00:00Z", "current_range_meters": 5}}]}').alias("payload"),
+    )
+    raw_zone.land_raw_snapshots(again, zone)
+    run()
+    _assert_current(spark, zone, root)
 
 
 def test_empty_inputs_to_history_jobs(spark):
@@ -87,7 +123,7 @@ def test_bike_state_merge_is_order_free(spark):
     def apply(order):
         state = series.latest_per_bike(order[0])
         for part in order[1:]:
-            state = jobs.merge_bike_state(state, part)
+            state = merge_bike_state(state, part)
         return sorted((tuple(r) for r in state.collect()), key=repr)
 
     want = sorted((tuple(r) for r in series.latest_per_bike(t).collect()), key=repr)

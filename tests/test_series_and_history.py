@@ -28,6 +28,19 @@ def test_chunked_lag_equals_plain_window_with_a_hot_key(spark):
         assert _rows(series.previous_reading(hot, chunk_seconds=chunk)) == _rows(plain)
 
 
+def test_readings_without_id_and_time_are_spread_by_range(spark):
+    rows = spark.range(20_000).select(
+        F.lit(None).cast("string").alias("bike_id"), F.lit(None).cast("timestamp").alias("ts"),
+        F.when(F.col("id") % 1000 > 0, (F.col("id") * 7919 % 45_000).cast("double")).alias("range_m"),
+        F.lit(None).cast("double").alias("lon"), F.lit(None).cast("double").alias("lat"), F.lit(None).cast("string").alias("station_id"),
+    )
+    largest = series.ordered_series(rows).agg(F.max(series.POS)).first()[0]
+    assert largest < 100
+    ranges = [r.range_m for r in rows.collect() if r.range_m is not None]
+    got = series.previous_reading(rows).where("range_m IS NOT NULL").agg(F.count_if("prev_range < range_m"), F.count("prev_range")).first()
+    assert tuple(got) == (0, len(ranges) - 1)
+
+
 def test_latest_per_bike_is_order_free_and_exact_about_ties(spark):
     rows = [
         ("A", "2026-02-02 10:00:00", 100.0, "S1"),
