@@ -13,7 +13,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetscope.llm.textbytes import LOWER, Block, Words, blocks, mix, shingle_hashes, span_hash, text_column, words
@@ -25,9 +25,11 @@ FILTER_WINDOWS = 2_000_000
 
 UNITS = "mm cm m km in ft yd mi mg g kg oz lb lbs ml l s sec min h hr hrs ms hz khz mhz ghz w kw mw kwh v a j kj cal kcal pa kpa bar mph kph percent % $ usd eur gbp dollars dollar euros euro cents meters metres meter metre kilometers kilometres miles mile feet foot inches inch grams kilograms pounds ounces liters litres seconds minutes hours days weeks months years degrees".split()
 
-_DIGIT, _UPPER, _LOWERCASE, _STOP, _END = (np.zeros(256, bool) for _ in range(5))
+# Numbers written as words.
+NUMBER_WORDS = "zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million billion half twice".split()
+
+_DIGIT, _UPPER, _LOWERCASE, _END = (np.zeros(256, bool) for _ in range(4))
 _DIGIT[48:58], _UPPER[65:91], _LOWERCASE[97:123] = True, True, True
-_STOP[[*b".!?:"]] = True
 _END[[*b".,;:!?)\"'"]] = True
 _NUMBER, _NAME, _UNIT = (mix(np.array([i], np.uint64))[0] for i in (101, 102, 103))
 
@@ -40,14 +42,19 @@ def hash_words(listed: list[str]) -> np.ndarray:
     return np.sort(span_hash(block.prefix(), block.offsets[:-1], block.offsets[1:]))
 
 
-_UNIT_HASHES = hash_words(UNITS)
+_UNIT_HASHES, _NUMBER_HASHES = hash_words(UNITS), hash_words(NUMBER_WORDS)
+
+
+def _listed(value: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    return hashes[np.minimum(np.searchsorted(hashes, value), len(hashes) - 1)] == value
 
 
 def template(block: Block, found: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Each word's value hash, its template hash, and whether it is a slot.
 
-    Case and one closing punctuation mark are ignored. A word with a digit is a number; a
-    capitalised word is a name, unless it starts a text or a sentence.
+    Case and one closing punctuation mark are ignored. A word with a digit and a number word are
+    numbers; any other capitalised word is a name. At the start of a sentence it need not be one, but
+    then it has the same value in a copy.
     """
     data = block.data
     if not len(found.start):
@@ -56,12 +63,10 @@ def template(block: Block, found: Words) -> tuple[np.ndarray, np.ndarray, np.nda
     end = found.end - (_END[last] & (found.end - found.start > 1))
     value = span_hash(block.prefix(LOWER[data]), found.start, end)
     digits = np.concatenate([[0], np.cumsum(_DIGIT[data])])
-    number = digits[end] > digits[found.start]
+    number = (digits[end] > digits[found.start]) | _listed(value, _NUMBER_HASHES)
     second = data[np.minimum(found.start + 1, len(data) - 1)]
-    starts = np.concatenate([[True], _STOP[last[:-1]]])
-    starts[found.first[:-1][found.first[:-1] < len(starts)]] = True
-    name = _UPPER[data[found.start]] & _LOWERCASE[second] & (end - found.start > 1) & ~starts & ~number
-    unit = _UNIT_HASHES[np.minimum(np.searchsorted(_UNIT_HASHES, value), len(_UNIT_HASHES) - 1)] == value
+    name = _UPPER[data[found.start]] & _LOWERCASE[second] & (end - found.start > 1) & ~number
+    unit = _listed(value, _UNIT_HASHES)
     shape = np.where(number, _NUMBER, np.where(name, _NAME, np.where(unit, _UNIT, value)))
     return value, shape, number | name | unit
 
@@ -69,7 +74,9 @@ def template(block: Block, found: Words) -> tuple[np.ndarray, np.ndarray, np.nda
 def template_windows(keep: np.ndarray | None) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Windows of every text, those with a key in ``keep`` if it is given: ``id, copy, key, at, slots``.
 
-    ``copy`` is a hash of the whole text, which tells the texts of a repeated id apart.
+    ``copy`` is a hash of the whole text, which tells the texts of a repeated id apart. The key of a
+    window is that of its template; a window of nothing but slots, as in any table of numbers, has
+    none to recognise and gets the key of its values.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -83,6 +90,9 @@ def template_windows(keep: np.ndarray | None) -> Callable[[Iterator[pa.RecordBat
                 found = words(block)
                 value, shape, slot = template(block, found)
                 keys = shingle_hashes(shape, WINDOW)
+                filled = np.concatenate([[0], np.cumsum(slot)])
+                bare = filled[WINDOW:] - filled[:-WINDOW] == WINDOW
+                keys[bare] = mix(shingle_hashes(value, WINDOW)[bare])
                 own = found.doc[: len(keys)] == found.doc[WINDOW - 1 :]
                 if keep is not None:
                     own &= marks[(keys & np.uint64((1 << 22) - 1)).astype(np.int64)]
@@ -167,7 +177,8 @@ def _judged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Documents that hold a benchmark item: ``doc_id, item_id, share, changed_slots``.
 
-    ``share`` is the part of the item's distinct windows that the document holds (0.8 or more);
+    ``share`` is the part of the item's distinct windows that the document holds (0.8 or more),
+    without those of nothing but numbers, names and units unless they are half of the item or more;
     ``changed_slots`` counts slot values that differ between the item and its closest occurrence,
     0 for a verbatim copy. Missing and empty texts, and items of fewer than five words, match
     nothing. Rows without an id are ignored on both sides; texts with one id are judged one by one
@@ -175,7 +186,9 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     rows.
     """
     items = benchmark.where("item_id IS NOT NULL").select(F.col("item_id").cast("long").alias("item_id"), "text")
-    windows = items.mapInArrow(template_windows(None), f"id long, {WINDOWS_SCHEMA}").distinct().checkpoint()
+    windows = items.mapInArrow(template_windows(None), f"id long, {WINDOWS_SCHEMA}").distinct()
+    plain = (F.size("slots") < WINDOW).cast("int")
+    windows = windows.withColumn("_plain", F.avg(plain).over(Window.partitionBy("id", "copy"))).where((plain == 1) | (F.col("_plain") <= 0.5)).drop("_plain").checkpoint()
     keys = windows.select("key").distinct()
     keep = None
     if keys.limit(FILTER_WINDOWS + 1).count() <= FILTER_WINDOWS:
