@@ -37,7 +37,7 @@ def test_readings_without_id_and_time_are_spread_by_range(spark):
     largest = series.ordered_series(rows).agg(F.max(series.POS)).first()[0]
     assert largest < 100
     ranges = [r.range_m for r in rows.collect() if r.range_m is not None]
-    got = series.previous_reading(rows).where("range_m IS NOT NULL").agg(F.count_if("prev_range < range_m"), F.count("prev_range")).first()
+    got = series.previous_reading(rows).where("range_m IS NOT NULL").agg(F.count_if(F.col("prev_range") < F.col("range_m")), F.count("prev_range")).first()
     assert tuple(got) == (0, len(ranges) - 1)
 
 
