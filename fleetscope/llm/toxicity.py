@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 from fleetscope.llm.textbytes import LOWER, SPACE, Block, blocks, span_hash, text_column, words
 from fleetscope.session import new_work_dir
 
-# Labelled rows a model is fitted on, at most (about), and the words it keeps.
+# Labelled rows a model is fitted on, at most (about).
 SAMPLE_ROWS = 20_000
-MODEL_WORDS = 256
 # Standard deviations by which a word must lean to toxic texts to count.
 TELLING = 6.0
 PENALTY = 1.0
@@ -32,9 +31,10 @@ LOOKALIKES = {"0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6":
 # Costs in nats of what a writer does to disguise a word.
 LOOKALIKE_COST, REPEAT_COST, SEPARATOR_COST, BREAK_COST = 1.0, 0.5, 0.3, 1.0
 
-_LETTER, _SIGN, _JOINT, _WORD = (np.zeros(256, bool) for _ in range(4))
+_LETTER, _SIGN, _INNER, _JOINT, _WORD = (np.zeros(256, bool) for _ in range(5))
 _LETTER[97:123] = True
 _SIGN[[ord(c) for c in LOOKALIKES]] = True
+_INNER[[*b"0123456789@$"]] = True  # signs that do not end a sentence
 _JOINT[[*b".-_*"]] = True
 _WORD[97:123] = _WORD[128:] = True
 # Symbols of the character model: 0 a border, 1-26 letters, 27 any other letter's byte.
@@ -106,8 +106,8 @@ def restore(span: bytes, costs: list[float]) -> bytes:
 def suspicious_spans(block: Block) -> list[tuple[int, int, int]]:
     """Stretches that may hide a word, as (document in the block, start, end).
 
-    These are words with a sign before a letter, a letter three times running or letters set
-    apart by marks, and runs of three or more single letters.
+    These are words with a sign beside a letter, a letter twice running or letters set apart by
+    marks, and runs of three or more single characters, letters among them.
     """
     data = LOWER[block.data]
     found = words(block)
@@ -116,18 +116,19 @@ def suspicious_spans(block: Block) -> list[tuple[int, int, int]]:
     letter = _LETTER[data]
     odd = np.zeros(len(data), bool)
     odd[:-1] |= _SIGN[data[:-1]] & letter[1:]
-    odd[:-2] |= letter[:-2] & (data[:-2] == data[1:-1]) & (data[1:-1] == data[2:])
+    odd[:-1] |= letter[:-1] & ((data[:-1] == data[1:]) | _INNER[data[1:]])
     odd[:-4] |= letter[:-4] & _JOINT[data[1:-3]] & letter[2:-2] & _JOINT[data[3:-1]] & letter[4:]
     at = np.flatnonzero(odd)
     inside = np.searchsorted(found.start, at, "right") - 1
     inside = np.unique(inside[(inside >= 0) & ~SPACE[data[at]]])
     spans = [(int(found.doc[w]), int(found.start[w]), int(found.end[w])) for w in inside]
-    single = np.concatenate([[0], ((found.end - found.start == 1) & letter[found.start]).view(np.int8), [0]])
+    spelled = (found.end - found.start == 1) & (letter | _SIGN[data])[found.start]
+    single = np.concatenate([[0], spelled.view(np.int8), [0]])
     step = np.diff(single)
     for a, b in zip(np.flatnonzero(step == 1), np.flatnonzero(step == -1)):
         for d in range(found.doc[a], found.doc[b - 1] + 1):  # a run may touch several texts
             lo, hi = max(a, found.first[d]), min(b, found.first[d + 1])
-            if hi - lo >= 3:
+            if hi - lo >= 3 and letter[found.start[lo:hi]].any():
                 spans.append((int(d), int(found.start[lo]), int(found.end[hi - 1])))
     return spans
 
@@ -215,8 +216,7 @@ def fit(docs: DataFrame, labels: DataFrame, use: Column | None = None, sample_ro
     # How many standard deviations more toxic texts hold the word than chance would give.
     excess = (F.col("a") - rate * F.col("n")) / F.sqrt(F.col("n") * max(rate * (1 - rate), 1e-9))
     seen = seen.where(excess >= TELLING)
-    strength = F.col("a") * F.ln((F.col("a") + 0.5) / (total.toxic + 1) / ((F.col("n") - F.col("a") + 0.5) / (total.n - total.toxic + 1)))
-    best = [r.word for r in seen.orderBy(strength.desc(), "word").limit(MODEL_WORDS).collect()]
+    best = [r.word for r in seen.orderBy("word").collect()]
     keys = np.sort(np.array(best, np.int64).view(np.uint64))
     kept = F.array_intersect("words", F.from_json(F.lit(str(best)), "array<bigint>"))
     rows = sample.select("toxic", kept.alias("words")).collect()  # the bounded sample, a few words each
