@@ -168,15 +168,36 @@ class Model:
         return lru_cache(200_000)(lambda span: restore(span, costs))
 
 
-def fit_logistic(x: np.ndarray, y: np.ndarray, penalty: float = PENALTY, steps: int = 50) -> tuple[np.ndarray, float]:
-    """Weights and intercept of a ridge logistic regression, by Newton steps until they settle."""
-    x = np.hstack([x, np.ones((len(x), 1))])
-    w, ridge = np.zeros(x.shape[1]), np.full(x.shape[1], penalty)
+def fit_logistic(row: np.ndarray, column: np.ndarray, y: np.ndarray, width: int, penalty: float = PENALTY, steps: int = 50) -> tuple[np.ndarray, float]:
+    """Weights and intercept of a ridge logistic regression, by Newton steps until they settle.
+
+    ``row`` and ``column`` list the features that are set. Each step is solved by conjugate
+    gradients, so no matrix of all rows or all pairs of words is built.
+    """
+    n = len(y)
+    row, column = np.concatenate([row, np.arange(n)]), np.concatenate([column, np.full(n, width)])
+    w, ridge = np.zeros(width + 1), np.full(width + 1, penalty)
     ridge[-1] = 1e-3
+    forward = lambda v: np.bincount(row, v[column], n)
+    back = lambda v: np.bincount(column, v[row], width + 1)
     for _ in range(steps):
-        p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
-        step = np.linalg.solve((x * (p * (1 - p))[:, None]).T @ x + np.diag(ridge), x.T @ (p - y) + ridge * w)
-        w -= step
+        p = 1 / (1 + np.exp(-np.clip(forward(w), -30, 30)))
+        spread = p * (1 - p)
+        scale = back(spread) + ridge  # the curvature's diagonal
+        left = back(y - p) - ridge * w
+        step, size = np.zeros_like(w), np.abs(left).max()
+        z = left / scale
+        way, rest = z.copy(), left @ z
+        for _ in range(200):
+            if np.abs(left).max() <= 1e-7 * max(size, 1e-7):
+                break
+            curved = back(spread * forward(way)) + ridge * way
+            length = rest / (way @ curved)
+            step += length * way
+            left = left - length * curved
+            z = left / scale
+            way, rest = z + way * ((left @ z) / rest), left @ z
+        w += step
         if np.abs(step).max() < 1e-6:
             break
     return w[:-1], float(w[-1])
@@ -208,22 +229,24 @@ def fit(docs: DataFrame, labels: DataFrame, use: Column | None = None, sample_ro
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(lists, pa.list_(pa.int64()))], names=["toxic", "words"])
 
     path = new_work_dir(docs.sparkSession, "toxicity-sample")
-    docs.select("doc_id", "text").join(labels, "doc_id").select("toxic", "text").mapInArrow(features, "toxic int, words array<long>").write.parquet(path)
+    described = docs.select("doc_id", "text").join(labels, "doc_id").select("toxic", "text").mapInArrow(features, "toxic int, words array<long>")
+    described.withColumn("row", F.monotonically_increasing_id()).write.parquet(path)
     sample = docs.sparkSession.read.parquet(path)
     total = sample.agg(F.count("*").alias("n"), F.coalesce(F.sum("toxic"), F.lit(0)).alias("toxic")).first()
     rate = total.toxic / max(total.n, 1)
-    seen = sample.select("toxic", F.explode("words").alias("word")).groupBy("word").agg(F.sum("toxic").alias("a"), F.count("*").alias("n"))
+    held = sample.select("row", "toxic", F.explode("words").alias("word"))
+    seen = held.groupBy("word").agg(F.sum("toxic").alias("a"), F.count("*").alias("n"))
     # How many standard deviations more toxic texts hold the word than chance would give.
     excess = (F.col("a") - rate * F.col("n")) / F.sqrt(F.col("n") * max(rate * (1 - rate), 1e-9))
-    seen = seen.where(excess >= TELLING)
-    best = [r.word for r in seen.orderBy("word").collect()]
-    keys = np.sort(np.array(best, np.int64).view(np.uint64))
-    kept = F.array_intersect("words", F.from_json(F.lit(str(best)), "array<bigint>"))
-    rows = sample.select("toxic", kept.alias("words")).collect()  # the bounded sample, a few words each
-    x, y = np.zeros((len(rows), len(keys))), np.array([r.toxic for r in rows], float)
-    for i, r in enumerate(rows):
-        x[i, np.searchsorted(keys, np.array(r.words, np.int64).view(np.uint64))] = 1
-    weights, bias = fit_logistic(x, y) if len(rows) else (np.zeros(len(keys)), 0.0)
+    telling = seen.where(excess >= TELLING).select("word")
+    # The bounded sample: its labels, and where it holds telling words.
+    rows = sample.select("row", "toxic").orderBy("row").toArrow()
+    pairs = held.join(telling, "word").select("row", "word").orderBy("row", "word").toArrow()
+    row, word = pairs.column("row").to_numpy(), pairs.column("word").to_numpy().view(np.uint64)
+    keys = np.unique(word)
+    y = rows.column("toxic").to_numpy().astype(float)
+    place = np.searchsorted(rows.column("row").to_numpy(), row)
+    weights, bias = fit_logistic(place, np.searchsorted(keys, word), y, len(keys)) if len(y) else (np.zeros(len(keys)), 0.0)
     return Model(costs, keys, weights, bias)
 
 
