@@ -140,18 +140,19 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     docs.mapInArrow(lambda batches: _described(batches, number), "doc_id long, n_shingles long, digest binary, keys array<long>").write.parquet(f"{work}/described")
     described = spark.read.parquet(f"{work}/described")
 
-    # One class for each distinct set, named by its smallest id.
+    # One class for each distinct set, named by its smallest id. Table keys are moved only here.
     usable = described.where(F.col("digest").isNotNull() & F.col("doc_id").isNotNull())
-    usable.groupBy("digest").agg(F.min("doc_id").alias("class")).write.parquet(f"{work}/classes")
+    first = F.min(F.struct("doc_id", "n_shingles", "keys")).alias("first")
+    usable.groupBy("digest").agg(first).select("digest", F.col("first.doc_id").alias("class"), "first.n_shingles", "first.keys").write.parquet(f"{work}/classes")
     classes = spark.read.parquet(f"{work}/classes")
-    of_class = described.join(classes, (described.digest == classes.digest) & (described.doc_id == F.col("class")), "left_semi").dropDuplicates(["doc_id"])
-    buckets = of_class.select("doc_id", F.explode("keys").alias("key"))
+    buckets = classes.select(F.col("class").alias("doc_id"), F.explode("keys").alias("key"))
     firsts = buckets.groupBy("key").agg(F.min("doc_id").alias("first"), F.count("*").alias("n")).where("n > 1").select("key", "first")
     # A class and the first classes of all its buckets belong together; each needs one link, to their smallest.
     stars = buckets.join(firsts, "key").groupBy("doc_id").agg(F.min("first").alias("lowest"), F.collect_set("first").alias("firsts"))
     stars = stars.select("lowest", F.explode(F.array_union(F.array("doc_id"), "firsts")).alias("member")).where("member <> lowest").distinct()
     clusters = components(stars, "member", "lowest")
-    clusters = clusters.join(of_class.select(F.col("doc_id").alias("id"), "n_shingles"), "id")
+    # A repeated id may name several classes.
+    clusters = clusters.join(classes.groupBy(F.col("class").alias("id")).agg(F.sum("n_shingles").alias("n_shingles")), "id")
 
     # Cut clusters into blocks; every pair of blocks is compared in one task.
     sizes = clusters.groupBy("component").agg(F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES).cast("int").alias("blocks"))
@@ -163,7 +164,7 @@ def near_duplicates(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     links = paired.groupBy("component", "low", "high").applyInArrow(lambda group: _links(group, percent), "a long, b long")
 
     joined = components(links, "a", "b").select(F.col("id").alias("class"), "component")
-    groups = classes.join(joined, "class", "left").select("digest", F.coalesce("component", "class").alias("component"))
+    groups = classes.select("digest", "class").join(joined, "class", "left").select("digest", F.coalesce("component", "class").alias("component"))
     out = described.select("doc_id", "n_shingles", "digest").join(groups, "digest", "left")
     component = F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id"))
     return out.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
