@@ -18,6 +18,8 @@ EARTH_RADIUS_M = 6371008.8
 # Default grid origin: the service-area centre (latitude, longitude).
 ORIGIN_LAT = 53.3498
 ORIGIN_LON = -6.2603
+# Vehicles do not get farther than this from the origin, in metres.
+AREA_M = 50_000.0
 # Hexagon edge in metres at resolution 9; each coarser step multiplies it by sqrt(7).
 EDGE_AT_RES9_M = 200.0
 
@@ -36,6 +38,11 @@ def valid_point(lat: Column | str = "lat", lon: Column | str = "lon") -> Column:
     )
 
 
+def in_service_area(lat: Column | str = "lat", lon: Column | str = "lon", area_m: float = AREA_M) -> Column:
+    """True for a valid point within ``area_m`` of the grid's origin; others are bad fixes."""
+    return valid_point(lat, lon) & (great_circle_m(lat, lon, F.lit(ORIGIN_LAT), F.lit(ORIGIN_LON)) <= area_m)
+
+
 def hex_edge_m(resolution: int) -> float:
     """Hexagon edge length in metres for a grid resolution."""
     return EDGE_AT_RES9_M * math.sqrt(7.0) ** (9 - resolution)

@@ -50,6 +50,14 @@ def utc_day(ts: Column | str) -> Column:
     return F.to_date(c)
 
 
+def bucket_start(ts: Column | str, minutes: Column | int) -> Column:
+    """Start of the bucket of some minutes' length that holds a time; buckets follow one another
+    from 1970-01-01 00:00:00 UTC."""
+    length = (F.lit(minutes) if isinstance(minutes, int) else minutes).cast("long") * F.lit(60_000_000)
+    micros = F.unix_micros(ts)
+    return F.timestamp_micros(micros - F.pmod(micros, length))
+
+
 def interval_seconds(text: str) -> int:
     """Seconds in a simple interval text such as ``'6 hours'`` or ``'20 minutes'``."""
     amount, unit = text.split()

@@ -8,10 +8,12 @@ percentage of full range for that pair — not divided by the elapsed hours, whi
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetscope.functions.time import epoch_seconds, hour_of, seconds_interval, timestamp_literal, utc_day
+from fleetscope.functions.time import bucket_start, epoch_seconds, hour_of, seconds_interval, timestamp_literal, utc_day
 from fleetscope.operators.scalars import with_one_row
 from fleetscope.operators.series import BIKE_ORDER_SQL, LATEST_PER_BIKE_SQL, latest_per_bike, previous_reading
 from fleetscope.operators.telemetry import TO_TELEMETRY_SQL
@@ -21,6 +23,8 @@ MAX_RANGE_M = 45000.0
 LOW_RANGE_FRACTION = 0.05
 STALE_AFTER_S = 6 * 3600
 LOOKBACK_S = 24 * 3600
+# Bucket lengths of the decay chart, in minutes.
+CHART_MINUTES = (15, 60, 360, 1440)
 
 
 def low_range_limit(max_range_m: float = MAX_RANGE_M, fraction: float = LOW_RANGE_FRACTION) -> float:
@@ -83,6 +87,21 @@ def hourly_decay(t: DataFrame, max_range_m: float = MAX_RANGE_M, per_hour: bool
     return means.select(F.col("bucket.start").alias("hour"), "avg_decay_pct_h")
 
 
+def decay_rollup(t: DataFrame, minutes: tuple[int, ...] = CHART_MINUTES, max_range_m: float = MAX_RANGE_M) -> DataFrame:
+    """Fleet-wide mean discharge per time bucket at several bucket lengths, for a chart at any zoom.
+
+    Events are summed once, in buckets that fit into all the lengths; every length is then put
+    together from those few sums.
+    """
+    fine = discharge_events(t, max_range_m).groupBy(bucket_start("ts", math.gcd(*minutes)).alias("start_at")).agg(
+        F.count("*").alias("events"), F.sum(-F.col("d_m")).alias("lost_m")
+    )
+    each = fine.withColumn("bucket_minutes", F.explode(F.array(*map(F.lit, minutes))))
+    return each.groupBy("bucket_minutes", bucket_start("start_at", F.col("bucket_minutes")).alias("start_at")).agg(
+        F.sum("events").alias("events"), (F.sum("lost_m") * 100.0 / (F.lit(max_range_m) * F.sum("events"))).alias("avg_decay_pct_h")
+    )
+
+
 def mean_decay_pct(max_range_m: float = MAX_RANGE_M):
     """Mean ``decay_pct_h`` of a group of events, as metres lost over events and full range.
 
@@ -142,15 +161,19 @@ def abnormal_discharge_bikes(t: DataFrame, max_range_m: float = MAX_RANGE_M, min
     )
 
 
+def discharge_rates(t: DataFrame, as_of, lookback_s: int = LOOKBACK_S) -> DataFrame:
+    """Metres of range each vehicle lost per hour, over its recent discharge events."""
+    recent = trailing_window(discharge_events(t), as_of, lookback_s)
+    return recent.where(F.col("bike_id").isNotNull()).groupBy("bike_id").agg(
+        (F.sum(-F.col("d_m")) / F.sum("d_h")).alias("rate_m_per_h")
+    )
+
+
 def depletion_eta(t: DataFrame, as_of, lookback_s: int = LOOKBACK_S, max_range_m: float = MAX_RANGE_M, fraction: float = LOW_RANGE_FRACTION) -> DataFrame:
     """Hours until each vehicle reaches the low-range limit at its recent discharge rate."""
     limit = low_range_limit(max_range_m, fraction)
     latest = latest_per_bike(t).where(F.col("bike_id").isNotNull() & (F.col("range_m") >= limit))
-    recent = trailing_window(discharge_events(t, max_range_m), as_of, lookback_s)
-    rates = recent.where(F.col("bike_id").isNotNull()).groupBy("bike_id").agg(
-        (F.sum(-F.col("d_m")) / F.sum("d_h")).alias("rate_m_per_h")
-    )
-    return latest.join(rates, "bike_id", "left").select(
+    return latest.join(discharge_rates(t, as_of, lookback_s), "bike_id", "left").select(
         "bike_id",
         "range_m",
         "rate_m_per_h",
@@ -196,6 +219,12 @@ SELECT date_trunc('hour', ts) AS hour, sum(-d_m) * 100.0 / (45000.0 * count(*))
 FROM ({DISCHARGE_EVENTS_SQL}) e GROUP BY 1
 """
 
+DECAY_ROLLUP_SQL = f"""
+SELECT CAST(m AS INTEGER) AS bucket_minutes, make_timestamp(epoch_us(ts) // (m * 60000000) * (m * 60000000)) AS start_at,
+       count(*) AS events, avg(decay_pct_h) AS avg_decay_pct_h
+FROM ({DISCHARGE_EVENTS_SQL}) e, (SELECT unnest([15, 60, 360, 1440]::BIGINT[]) AS m) b GROUP BY 1, 2
+"""
+
 HOURLY_DECAY_PER_HOUR_SQL = f"""
 SELECT date_trunc('hour', ts) AS hour, avg(decay_pct_h / d_h) AS avg_decay_pct_h
 FROM ({DISCHARGE_EVENTS_SQL}) e GROUP BY 1

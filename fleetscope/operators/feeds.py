@@ -12,7 +12,8 @@ from pyspark.sql import types as T
 
 from fleetscope.functions.time import parse_event_time
 from fleetscope.operators.telemetry import EVENT_TIME_SQL
-from fleetscope.sources.raw_zone import CORRUPT, EXPLODE_FEATURES_SQL, FEATURE_SCHEMA, LAND_RAW_SNAPSHOTS_SQL, parse_document
+from fleetscope.sources.raw_zone import CORRUPT, EXPLODE_FEATURES_SQL, FEATURE_SCHEMA, LAND_RAW_SNAPSHOTS_SQL, is_json, parse_document
+
 
 def snapshot_problems(snapshots: DataFrame) -> DataFrame:
     """Fetched documents that ingestion cannot use, with the first problem that applies:
@@ -53,8 +54,47 @@ def snapshot_summary(raw: DataFrame) -> DataFrame:
     )
 
 
+# JSON type of a variant by the first word of its schema; every other scalar is a number.
+_JSON_TYPES = {"STRING": "string", "BOOLEAN": "boolean", "VOID": "null", "ARRAY": "array", "OBJECT": "object"}
+
+
+def feed_schema_drift(documents: DataFrame) -> DataFrame:
+    """Which properties the features of stored documents carried, with which JSON types and when.
+
+    ``documents`` are ``(minute, payload)``. Renamed, retyped and new fields show as rows of their
+    own. If an object repeats a name, its last value counts, for which the session must let
+    variants have repeated names.
+    """
+    documents.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    valid = documents.where(is_json(F.col("payload")))
+    # Features are parsed one by one, so that an odd one does not hide the others.
+    features = valid.select("minute", F.explode(F.from_json("payload", "features array<string>")["features"]).alias("f"))
+    entries = F.map_entries(F.from_json("f", "properties map<string, variant>")["properties"])
+    named = features.select("minute", entries.alias("e")).select(
+        "minute", "e", F.explode(F.array_distinct(F.transform("e", lambda x: x["key"]))).alias("property")
+    )
+    value = F.element_at(F.filter("e", lambda x: x["key"] == F.col("property")), -1)["value"]
+    word = F.coalesce(F.regexp_extract(F.schema_of_variant(value), "^[A-Z]+", 0), F.lit("VOID"))
+    json_type = F.coalesce(F.create_map(*[F.lit(x) for pair in _JSON_TYPES.items() for x in pair])[word], F.lit("number"))
+    return named.groupBy("property", json_type.alias("json_type")).agg(
+        F.count("*").alias("features"), F.min("minute").alias("first_minute"), F.max("minute").alias("last_minute")
+    )
+
+
 # ---- Reference SQL (DuckDB) over the feed_snapshots table ----
 
+FEED_SCHEMA_DRIFT_SQL = f"""
+WITH f AS (SELECT minute, unnest(CAST(json_extract(payload, '$.features') AS JSON[])) AS f
+           FROM ({LAND_RAW_SNAPSHOTS_SQL}) w WHERE json_valid(payload)),
+p AS (SELECT minute, unnest(map_entries(CAST(json_extract(f, '$.properties') AS MAP(VARCHAR, JSON)))) AS e
+      FROM f WHERE json_type(f, '$.properties') = 'OBJECT')
+SELECT e.key AS property,
+       CASE coalesce(json_type(e.value), 'NULL') WHEN 'VARCHAR' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'NULL' THEN 'null'
+            WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object' ELSE 'number' END AS json_type,
+       count(*) AS features, min(minute) AS first_minute, max(minute) AS last_minute
+FROM p GROUP BY 1, 2
+"""
+
 SNAPSHOT_PROBLEMS_SQL = """
 SELECT snapshot_id, fetched_at AT TIME ZONE 'UTC' AS fetched_at, http_status, problem FROM (
   SELECT *, CASE WHEN http_status NOT BETWEEN 200 AND 299 THEN 'failed_fetch'

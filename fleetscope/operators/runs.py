@@ -132,6 +132,16 @@ def station_occupancy_series(readings: DataFrame) -> DataFrame:
     return per_station.join(runs, "run_id").select("run_id", "fetched_at", "station_id", "bikes")
 
 
+def latest_snapshot_crowding(readings: DataFrame, stations: DataFrame) -> DataFrame:
+    """Vehicles at each station in the newest snapshot, and how full its docks are in percent
+    (NULL where the registry knows no capacity)."""
+    newest = readings.groupBy("run_id").agg(F.min("fetched_at").alias("_at")).agg(F.max(F.struct("_at", "run_id")).alias("_run")).select("_run.run_id")
+    listed = readings.join(F.broadcast(newest), "run_id", "left_semi")
+    docks = stations.where(F.col("capacity") > 0).select("station_id", "capacity")
+    pct = F.col("bikes") * F.lit(100.0) / F.col("capacity")
+    return station_occupancy_series(listed).join(docks, "station_id", "left").select("station_id", "bikes", pct.alias("pct_full"))
+
+
 def repeated_runs_report(readings: DataFrame) -> DataFrame:
     """Runs holding at least one row more than once (all columns equal, NULL equal to NULL)."""
     cols = readings.columns

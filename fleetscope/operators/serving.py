@@ -11,11 +11,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetscope.operators.battery import DISCHARGE_EVENTS_SQL, GHOST_BIKES_SQL, LOW_RANGE_ALERTS_SQL
+from fleetscope.functions.geo import in_service_area
+from fleetscope.operators.battery import (
+    DEPLETION_ETA_SQL,
+    DISCHARGE_EVENTS_SQL,
+    GHOST_BIKES_SQL,
+    LOW_RANGE_ALERTS_SQL,
+    discharge_rates,
+    low_range_limit,
+)
 from fleetscope.operators.cells import HEX_DEMAND_PLANAR_SQL
-from fleetscope.operators.runs import with_global_position
+from fleetscope.operators.runs import RUNS_SQL, STATION_OCCUPANCY_SERIES_SQL, with_global_position
 from fleetscope.operators.scalars import with_one_row
+from fleetscope.operators.series import BIKE_ORDER_SQL, LATEST_PER_BIKE_SQL, bike_order_key
+from fleetscope.operators.states import metres_sql
 from fleetscope.operators.stations import STATION_CHURN_PCT_SQL, STATION_CROWDING_SQL, STATION_OCCUPANCY_LATEST_SQL
+from fleetscope.operators.telemetry import TO_TELEMETRY_SQL, VALID_POINT_SQL
 
 DEFAULT_K = 15
 
@@ -61,6 +72,16 @@ def top_full_stations(occupancy: DataFrame, stations: DataFrame | None = None, k
     return rank_top(ranked, order, k, ["station_id", "bikes", "pct_full"])
 
 
+def top_stored_crowding(crowding: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    """Top k stations of a stored crowding table by the percent full it carries, stations without
+    one last. A table without the column is ranked by vehicles."""
+    if "pct_full" in crowding.columns:
+        first = F.col("pct_full").desc_nulls_last()
+    else:
+        crowding, first = crowding.withColumn("pct_full", F.lit(None).cast("double")), F.col("bikes").desc()
+    return rank_top(crowding, [first, F.col("station_id").asc()], k, ["station_id", "bikes", "pct_full"])
+
+
 def top_churn_stations(churn_pct: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """Top k stations by 24-hour churn percentage, NULL percentages last."""
     order = [F.col("churn_pct").desc_nulls_last(), F.col("station_id").asc_nulls_first()]
@@ -107,8 +128,51 @@ def ghost_feed(ghosts: DataFrame) -> DataFrame:
     return numbered_feed(ghosts, order, ["bike_id", "ts", "range_m", "lon", "lat", "station_id"])
 
 
+def dispatch_queue(t: DataFrame, as_of, horizon_h: float = 24.0) -> DataFrame:
+    """Vehicles to fetch for a battery swap, most urgent first, with where they were last seen.
+
+    A vehicle is due if its range is below the low-range limit, or will be within ``horizon_h``
+    hours at its recent discharge rate. Its position is its last good fix, which may be older than
+    its last reading.
+    """
+    key, limit = bike_order_key().alias("k"), low_range_limit()
+    bikes = t.where(F.col("bike_id").isNotNull()).groupBy("bike_id").agg(
+        F.max(F.struct(key, "range_m", "station_id")).alias("last"),
+        F.max(F.when(in_service_area(), F.struct(key, "lat", "lon"))).alias("fix"),
+    )
+    eta = F.when(F.col("last.range_m") < limit, 0.0).otherwise((F.col("last.range_m") - limit) / F.col("rate_m_per_h"))
+    due = bikes.join(discharge_rates(t, as_of), "bike_id", "left").select(
+        "bike_id", eta.alias("eta_hours"), "last.range_m", "fix.lat", "fix.lon", "last.station_id"
+    ).where(F.col("eta_hours") <= horizon_h)
+    return numbered_feed(due, [F.col("eta_hours"), F.col("range_m"), F.col("bike_id")], due.columns, "rank")
+
+
 # ---- Reference SQL (DuckDB), k = 15 ----
 
+DISPATCH_QUEUE_SQL = f"""
+WITH f AS (
+  SELECT bike_id, arg_max(lat, rn) AS lat, arg_max(lon, rn) AS lon
+  FROM (SELECT *, row_number() OVER ({BIKE_ORDER_SQL}) AS rn FROM ({TO_TELEMETRY_SQL}) t) t
+  WHERE {VALID_POINT_SQL} AND {metres_sql("lat", "lon", "53.3498", "-6.2603")} <= 50000 GROUP BY 1),
+d AS (
+  SELECT bike_id, 0.0::DOUBLE AS eta_hours, range_m FROM ({LATEST_PER_BIKE_SQL}) l WHERE bike_id IS NOT NULL AND range_m < 2250
+  UNION ALL SELECT bike_id, eta_hours, range_m FROM ({DEPLETION_ETA_SQL}) e WHERE eta_hours <= 24)
+SELECT row_number() OVER (ORDER BY d.eta_hours, d.range_m, d.bike_id) AS rank, d.bike_id, d.eta_hours, d.range_m,
+       f.lat, f.lon, l.station_id
+FROM d JOIN ({LATEST_PER_BIKE_SQL}) l ON l.bike_id = d.bike_id LEFT JOIN f ON f.bike_id = d.bike_id
+"""
+
+LATEST_SNAPSHOT_CROWDING_SQL = f"""
+WITH c AS (
+  SELECT o.station_id, o.bikes, o.bikes * 100.0 / s.capacity AS pct_full
+  FROM ({STATION_OCCUPANCY_SERIES_SQL}) o
+  LEFT JOIN stations s ON s.station_id = o.station_id AND s.capacity > 0
+  WHERE o.run_id = (SELECT arg_max(run_id, pos) FROM ({RUNS_SQL}) r))
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY pct_full DESC NULLS LAST, station_id) AS INTEGER) AS rank, station_id, bikes, pct_full FROM c) x
+WHERE rank <= 15
+"""
+
 TOP_CROWDED_STATIONS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY bikes DESC, station_id ASC NULLS FIRST) AS INTEGER) AS rank, station_id, bikes
 FROM ({STATION_CROWDING_SQL}) c

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetscope.functions.geo import ORIGIN_LAT, ORIGIN_LON, great_circle_m, valid_point
+from fleetscope.functions.geo import AREA_M, great_circle_m, in_service_area
 from fleetscope.functions.time import seconds_between, timestamp_literal
 from fleetscope.operators.runs import RUNS_SQL, snapshot_times
 from fleetscope.operators.series import BIKE_ORDER_SQL, CHUNK, bike_order_key, chunk_of
@@ -50,7 +50,7 @@ def state_at(history: DataFrame, at) -> DataFrame:
     return history.where((F.col("valid_from") <= at) & (F.col("valid_to").isNull() | (F.col("valid_to") > at)))
 
 
-def idle_vehicles(t: DataFrame, as_of, radius_m: float = 100.0, min_idle_h: float = 24.0, area_m: float = 50_000.0) -> DataFrame:
+def idle_vehicles(t: DataFrame, as_of, radius_m: float = 100.0, min_idle_h: float = 24.0, area_m: float = AREA_M) -> DataFrame:
     """Vehicles that have stayed within ``radius_m`` of their last position for ``min_idle_h`` hours.
 
     ``idle_since`` is the first reading after which the vehicle was never farther away; silence does
@@ -59,8 +59,7 @@ def idle_vehicles(t: DataFrame, as_of, radius_m: float = 100.0, min_idle_h: floa
     whether the vehicle was away in it and since when it was not, so a vehicle with very many
     readings is spread over tasks.
     """
-    in_area = great_circle_m("lat", "lon", F.lit(ORIGIN_LAT), F.lit(ORIGIN_LON)) <= area_m
-    good = t.where(F.col("bike_id").isNotNull() & F.col("ts").isNotNull() & valid_point("lat", "lon") & in_area)
+    good = t.where(F.col("bike_id").isNotNull() & F.col("ts").isNotNull() & in_service_area("lat", "lon", area_m))
     rows = good.select("bike_id", chunk_of("ts").alias(CHUNK), "ts", "lat", "lon", bike_order_key().alias("_k"))
 
     ends = rows.groupBy("bike_id", CHUNK).agg(F.max(F.struct("_k", "ts", "lat", "lon")).alias("_end"))
@@ -105,7 +104,7 @@ FROM g
 """
 
 
-def _metres_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
+def metres_sql(lat1: str, lon1: str, lat2: str, lon2: str) -> str:
     return f"""2 * 6371008.8 * asin(sqrt(least(1.0, pow(sin((radians({lat2}) - radians({lat1})) / 2), 2)
          + cos(radians({lat1})) * cos(radians({lat2})) * pow(sin(radians({lon2} - {lon1}) / 2), 2))))"""
 
@@ -114,9 +113,9 @@ IDLE_VEHICLES_SQL = f"""
 WITH t AS (
   SELECT *, row_number() OVER ({BIKE_ORDER_SQL}) AS rn FROM ({TO_TELEMETRY_SQL}) t
   WHERE bike_id IS NOT NULL AND ts IS NOT NULL AND {VALID_POINT_SQL}
-    AND {_metres_sql("lat", "lon", "53.3498", "-6.2603")} <= 50000),
+    AND {metres_sql("lat", "lon", "53.3498", "-6.2603")} <= 50000),
 l AS (SELECT bike_id, arg_max(lat, rn) AS lat, arg_max(lon, rn) AS lon, arg_max(ts, rn) AS last_ts FROM t GROUP BY 1),
-d AS (SELECT t.bike_id, max(CASE WHEN {_metres_sql("t.lat", "t.lon", "l.lat", "l.lon")} > 100 THEN rn ELSE 0 END) AS away
+d AS (SELECT t.bike_id, max(CASE WHEN {metres_sql("t.lat", "t.lon", "l.lat", "l.lon")} > 100 THEN rn ELSE 0 END) AS away
       FROM t JOIN l USING (bike_id) GROUP BY 1),
 i AS (SELECT t.bike_id, min(ts) AS idle_since FROM t JOIN d USING (bike_id) WHERE rn > away GROUP BY 1)
 SELECT bike_id, lat, lon, idle_since, last_ts,

@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetscope.functions.geo import great_circle_m, valid_point, with_planar_hex
-from fleetscope.operators.cells import planar_cell_sql
-from fleetscope.operators.runs import INFERRED_TRIPS_SQL, snapshot_times
+from fleetscope.operators.cells import DEFAULT_RESOLUTION, planar_cell_sql
+from fleetscope.operators.runs import INFERRED_TRIPS_SQL, RUNS_SQL, snapshot_times
 from fleetscope.operators.series import LATEST_ORDER_SQL, bike_order_key
 from fleetscope.operators.telemetry import TELEMETRY_SQL, to_telemetry
 from fleetscope.sources.tables import TELEMETRY_COLUMNS
@@ -76,6 +76,30 @@ def od_release(trips: DataFrame, min_bikes: int = MIN_BIKES, resolution: int = A
     return released.select(*journey, "trips", "bikes").unionByName(merged, allowMissingColumns=True)
 
 
+def area_turnover(readings: DataFrame, resolution: int = DEFAULT_RESOLUTION) -> DataFrame:
+    """How soon vehicles parked in an area are ridden again.
+
+    The snapshots that list a vehicle without a break are one stay, in the cell where the vehicle
+    stood at its start. A ride ends every stay but the last one. Many readings in a cell show supply;
+    many rides for each day that a vehicle stands there show demand.
+    """
+    listed = last_listing(readings).join(snapshot_times(readings), "run_id")
+    series, whole = Window.partitionBy("bike_id").orderBy("position"), Window.partitionBy("bike_id")
+    rows = listed.select(
+        "bike_id", "position", "fetched_at", "r.lat", "r.lon",
+        F.lag(F.struct("position", "fetched_at")).over(series).alias("before"),
+        F.max("fetched_at").over(whole).alias("last_at"),
+    )
+    starts = rows.where(F.col("before").isNull() | (F.col("position") > F.col("before.position") + 1))
+    stays = starts.withColumn("left_at", F.lead("before.fetched_at").over(series))
+    parked = F.unix_micros(F.coalesce("left_at", "last_at")) - F.unix_micros("fetched_at")
+    cells = with_planar_hex(stays.withColumn("parked", parked), "lat", "lon", resolution).groupBy("hex_q", "hex_r").agg(
+        F.count("*").alias("stays"), F.count("left_at").alias("rides"), (F.sum("parked") / F.lit(3.6e9)).alias("parked_hours")
+    )
+    per_day = F.when(F.col("parked_hours") > 0, F.col("rides") * F.lit(24.0) / F.col("parked_hours"))
+    return cells.withColumn("rides_per_bike_day", per_day)
+
+
 # ---- Reference SQL (DuckDB) over the readings table ----
 
 TRIP_LEDGER_SQL = f"""
@@ -117,3 +141,23 @@ SELECT CASE WHEN shown >= 5 THEN from_q END AS from_q, CASE WHEN shown >= 5 THEN
        count(*) AS trips, count(DISTINCT bike_id) AS bikes
 FROM g GROUP BY 1, 2, 3, 4
 """
+
+_STAYS_SQL = f"""
+SELECT l.bike_id, l.lat, l.lon, r.fetched_at, r.pos, i.to_run IS NOT NULL AS arrived,
+       sum(CASE WHEN i.to_run IS NULL THEN 0 ELSE 1 END) OVER (PARTITION BY l.bike_id ORDER BY r.pos) AS stay
+FROM (SELECT t.*, row_number() OVER ({LATEST_ORDER_SQL.replace("PARTITION BY bike_id", "PARTITION BY bike_id, run_id")}) AS rn
+      FROM ({TELEMETRY_SQL}) t WHERE bike_id IS NOT NULL) l
+JOIN ({RUNS_SQL}) r ON r.run_id = l.run_id
+LEFT JOIN ({INFERRED_TRIPS_SQL}) i ON i.bike_id = l.bike_id AND i.to_run = l.run_id
+WHERE l.rn = 1
+"""
+
+AREA_TURNOVER_SQL = f"""
+WITH s AS (SELECT bike_id, stay, arg_min({{'lat': lat, 'lon': lon}}, pos) AS p, epoch_us(max(fetched_at)) - epoch_us(min(fetched_at)) AS parked,
+                  stay < max(stay) OVER (PARTITION BY bike_id) AS ridden
+           FROM ({_STAYS_SQL}) x GROUP BY bike_id, stay),
+c AS ({planar_cell_sql("SELECT p.lat AS lat, p.lon AS lon, parked, ridden FROM s")})
+SELECT hex_q, hex_r, count(*) AS stays, count(*) FILTER (WHERE ridden) AS rides, sum(parked) / 3.6e9 AS parked_hours,
+       CASE WHEN sum(parked) > 0 THEN count(*) FILTER (WHERE ridden) * 24 / (sum(parked) / 3.6e9) END AS rides_per_bike_day
+FROM c GROUP BY 1, 2
+"""

@@ -215,6 +215,18 @@ def ingest_problems(spark: SparkSession, history_root: str) -> DataFrame:
     return read_or_empty(spark, history_root, INGESTED_SCHEMA).where("problem IS NOT NULL").select("minute", "problem")
 
 
+def load_archive(spark: SparkSession, paths: str | list[str], history_root: str) -> DataFrame:
+    """Load an archive of ``YYYY/MM/DD/HH/MM.json.gz`` documents, or some of its folders or files,
+    into the history.
+
+    A minute loaded before is replaced by its document, so loading again adds no rows and a load
+    that broke off can be repeated. Returns the history read back; :func:`ingest_problems` lists the
+    documents that gave no rows.
+    """
+    store_documents(read_raw_snapshots(spark, paths), history_root)
+    return read_ingested(spark, history_root)
+
+
 def snapshot_refresh_run(spark: SparkSession, snapshots: DataFrame, root: str, as_of=None, grid: str = "planar") -> DataFrame:
     """The scheduled run on one fetch: land the newest stored fetch and rebuild every result
     table from that snapshot alone."""

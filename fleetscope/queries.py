@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetscope.operators import battery, cells, docks, feeds, graph, learn, registry, runs, serving, series, states, stations, telemetry, trips
 from fleetscope.plans import history as hist
-from fleetscope.plans import refresh
+from fleetscope.plans import changes, refresh
 from fleetscope.session import new_work_dir, use_utc
 from fleetscope.sources import raw_zone
 from fleetscope.sources.tables import TELEMETRY_COLUMNS, read_input, read_table, replace_table
@@ -25,6 +25,8 @@ AS_OF = "2026-02-16 00:00:00"
 PERIOD_START = "2026-02-02 00:00:00"
 STATE_AT = "2026-02-09 12:00:00"
 K = 15
+# The refresh before the reporting time, whose result tables are brought up to date.
+LAST_REFRESH = "2026-02-15 00:00:00"
 
 
 def _t(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -107,6 +109,11 @@ def hourly_decay(spark, tables_dir):
     return battery.hourly_decay(_t(spark, tables_dir))
 
 
+def decay_rollup(spark, tables_dir):
+    """Mean discharge per bucket of 15 minutes, an hour, six hours and a day."""
+    return battery.decay_rollup(_t(spark, tables_dir))
+
+
 def hourly_decay_per_hour(spark, tables_dir):
     """Fleet-wide mean discharge rate per hour of elapsed time, per UTC hour."""
     return battery.hourly_decay(_t(spark, tables_dir), per_hour=True)
@@ -292,6 +299,11 @@ def od_release(spark, tables_dir):
     return trips.od_release(trips.trip_ledger(_readings(spark, tables_dir)))
 
 
+def area_turnover(spark, tables_dir):
+    """How soon vehicles parked in each hexagon cell are ridden again."""
+    return trips.area_turnover(_readings(spark, tables_dir))
+
+
 def vehicle_state_history(spark, tables_dir):
     """Periods of unchanged station and flags per vehicle."""
     return states.vehicle_state_history(_readings(spark, tables_dir))
@@ -377,6 +389,18 @@ def top_full_stations(spark, tables_dir):
     return serving.top_full_stations(occ, read_input(spark, tables_dir, "stations"), K)
 
 
+def latest_snapshot_crowding(spark, tables_dir):
+    """Store the newest snapshot's crowding table, then rank its 15 fullest stations."""
+    out = new_work_dir(spark, "snapshot-crowding")
+    replace_table(runs.latest_snapshot_crowding(_readings(spark, tables_dir), read_input(spark, tables_dir, "stations")), out)
+    return serving.top_stored_crowding(read_table(spark, out), K)
+
+
+def dispatch_queue(spark, tables_dir):
+    """Vehicles due for a battery swap within a day, most urgent first."""
+    return serving.dispatch_queue(_t(spark, tables_dir), AS_OF)
+
+
 def top_churn_stations(spark, tables_dir):
     """The 15 stations with the highest 24-hour churn percentage."""
     return serving.top_churn_stations(stations.with_churn_pct(stations.station_churn(_t(spark, tables_dir), AS_OF)), K)
@@ -435,6 +459,11 @@ def snapshot_summary(spark, tables_dir):
     return feeds.snapshot_summary(raw_zone.read_raw_snapshots(spark, _landed(spark, tables_dir)))
 
 
+def feed_schema_drift(spark, tables_dir):
+    """Properties that stored documents carried, by JSON type and time."""
+    return feeds.feed_schema_drift(raw_zone.read_raw_payloads(spark, _landed(spark, tables_dir)))
+
+
 def ingest_snapshots(spark, tables_dir):
     """Land, parse and append fetched documents to a history; read it back."""
     out = new_work_dir(spark, "ingest")
@@ -489,6 +518,11 @@ def refresh_result_tables(spark, tables_dir):
     return refresh.refresh_result_tables(spark, _t(spark, tables_dir), out, AS_OF, batch_id=0, scope="history")
 
 
+def serving_table_changes(spark, tables_dir):
+    """Bring the result tables of the day before up to date through their changed rows."""
+    return changes.send_changes(spark, _readings(spark, tables_dir), new_work_dir(spark, "changes"), LAST_REFRESH, AS_OF)
+
+
 def snapshot_refresh_run(spark, tables_dir):
     """Land the newest fetch and rebuild the six tables from it alone."""
     out = new_work_dir(spark, "snapshot-run")

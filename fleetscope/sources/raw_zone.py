@@ -101,7 +101,7 @@ def read_raw_payloads(spark: SparkSession, root: str | list[str]) -> DataFrame:
     return _payloads(spark.read.option("recursiveFileLookup", True).text(root, wholetext=True))
 
 
-def _is_json(payload: Column) -> Column:
+def is_json(payload: Column) -> Column:
     """Whether a text is exactly one JSON value.
 
     Parsers stop where a value ends and ignore the rest. In an array with the text's length after
@@ -116,7 +116,7 @@ def _is_json(payload: Column) -> Column:
 def parse_document(payload: Column) -> Column:
     """A document's ``features`` and, where it is not valid JSON, its text as ``corrupt_record``."""
     parsed = F.from_json(payload, _TEXT_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT})
-    broken = ~_is_json(payload)  # a document whose parts have unexpected types is still JSON
+    broken = ~is_json(payload)  # a document whose parts have unexpected types is still JSON
 
     def typed(f: Column) -> Column:
         numbers = F.transform(f["geometry"]["coordinates"], lambda x: x.try_cast("double"))

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetscope.operators import feeds
-from fleetscope.plans.refresh import ingest_problems, ingest_snapshots, read_ingested, store_documents
+from fleetscope.plans.refresh import ingest_problems, ingest_snapshots, load_archive, read_ingested
 from fleetscope.sources import raw_zone
 from fleetscope.streaming import jobs
 
@@ -162,6 +162,5 @@ def test_an_archive_of_dated_folders_loads_once(spark, tmp_path):
         (folder / f"{minute}.json.gz").write_bytes(gzip.compress(text.encode()))
     history = str(tmp_path / "history")
     for path in (f"{tmp_path}/2026", str(folder / "06.json.gz")):
-        store_documents(raw_zone.read_raw_snapshots(spark, path), history)
-        assert sorted(r.minute.strftime("%d %H:%M") for r in read_ingested(spark, history).collect()) == ["03 04:05", "03 04:06"]
+        assert sorted(r.minute.strftime("%d %H:%M") for r in load_archive(spark, path, history).collect()) == ["03 04:05", "03 04:06"]
     assert ingest_problems(spark, history).count() == 1
