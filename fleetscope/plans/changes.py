@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.functions.time import timestamp_literal
+from fleetscope.operators.scalars import with_one_row
 from fleetscope.operators.telemetry import to_telemetry
 from fleetscope.plans.refresh import RESULT_TABLES, read_result_table, replace_result_tables
 from fleetscope.sources.tables import read_table, replace_table
@@ -28,6 +29,8 @@ KEYS = {
     "station_churn": ["station_id"],
 }
 CLOSE = 1e-9
+# Equal rows are written out in arrays of this length.
+COPIES = 100_000
 
 
 def _same(a: Column, b: Column, dtype: str) -> Column:
@@ -66,8 +69,10 @@ def table_changes(old: DataFrame, new: DataFrame, keys: list[str] | None) -> Dat
 def apply_changes(old: DataFrame, changes: DataFrame, keys: list[str] | None) -> DataFrame:
     """A table after the :func:`table_changes` made to it."""
     kept = old.alias("o").join(changes.alias("n"), _matched(keys or old.columns), "left_anti")
-    copies = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
-    return kept.unionByName(changes.select(*old.columns, copies.alias("_copy")).drop("_copy"))
+    there = changes.where(F.col("copies") > 0)
+    blocks = there.select(*old.columns, "copies", F.explode(F.sequence(F.lit(0), F.col("copies") - 1, F.lit(COPIES))).alias("_first"))
+    size = F.least(F.lit(COPIES), F.col("copies") - F.col("_first")).cast("int")
+    return kept.unionByName(blocks.select(*old.columns, F.explode(F.array_repeat(F.lit(0), size)).alias("_copy")).drop("_copy"))
 
 
 def send_changes(spark: SparkSession, readings: DataFrame, root: str, last, now) -> DataFrame:
@@ -89,8 +94,7 @@ def send_changes(spark: SparkSession, readings: DataFrame, root: str, last, now)
         of = lambda kind: F.coalesce(F.sum(F.when(F.col("change") == kind, F.col("changed"))), F.lit(0))
         sent = changes.agg(of("insert").alias("inserted"), of("update").alias("updated"), of("delete").alias("deleted"))
         total = new.agg(F.count("*").alias("_rows"))
-        # Both sides hold one row.
-        counts.append(sent.join(F.broadcast(total)).select(
+        counts.append(with_one_row(sent, total).select(
             F.lit(name).alias("table_name"), "inserted", "updated", "deleted", (F.col("_rows") - F.col("inserted") - F.col("updated")).alias("unchanged")
         ))
     return reduce(DataFrame.unionByName, counts)

@@ -32,7 +32,8 @@ def test_changes_of_a_table_with_a_key(spark):
         assert served.count() == new.count()
 
 
-def test_rows_without_a_key_are_compared_copy_by_copy(spark):
+def test_rows_without_a_key_are_compared_copy_by_copy(spark, monkeypatch):
+    monkeypatch.setattr(changes, "COPIES", 2)
     frame = lambda rows: spark.createDataFrame([(k, 1.5) for k in rows], "k string, v double")
     old, new = frame(["a", "a", "a", "b", None, "d"]), frame(["a", "b", "b", "b", None, "c"])
     diff = changes.table_changes(old, new, None)
