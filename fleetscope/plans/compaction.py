@@ -7,11 +7,13 @@ files or in that copy, and the next run picks them up there.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetscope.plans.history import HISTORY_SCHEMA
-from fleetscope.session import new_work_dir, shared_dir
+from fleetscope.session import shared_dir
 from fleetscope.sources.tables import read_or_empty
 
 TARGET_BYTES = 128 * 1024**2
@@ -77,7 +79,7 @@ def compact_history(spark: SparkSession, target: str, target_bytes: int = TARGET
     grown = before.where("day IS NOT NULL").groupBy("day").agg(F.count("*").alias("files"), new.alias("new")).where("files > 1 AND new > 0")
     days = [r.day for r in grown.select("day").union(stopped.select("day")).distinct().collect()]  # one row per day
     if days:
-        copy = new_work_dir(spark, "compaction")
+        copy = f"{target.rstrip('/')}/_copies/{uuid.uuid4().hex}"  # kept as long as the history itself
         copy_days(spark, target, days, stopped, copy)
         replaced = spark.createDataFrame([(d,) for d in days], "day date").join(before, "day", "left")
         # One file, so that it is there as a whole or not at all.
