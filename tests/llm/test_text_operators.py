@@ -331,17 +331,20 @@ def test_personal_data_in_forms_that_the_rules_miss(spark):
     assert all(re.search(r"[0-9]{9} end$", t) for t in clean)
 
 
-def test_equal_examples_are_drawn_one_by_one(spark):
+def test_equal_examples_are_drawn_one_by_one(spark, monkeypatch):
     # Numbers are made up for the test.
-    docs = table(spark, ["call +1 (212) 555-0100 now"] * 3000)
-    drawn = []
-    original = personal_data.BoostedTrees.fit
-    try:
-        personal_data.BoostedTrees.fit = lambda self, x, y: drawn.append(len(x)) or original(self, x, y)
-        personal_data.fit(docs, sample=1000)
-    finally:
-        personal_data.BoostedTrees.fit = original
-    assert drawn and 500 < max(drawn) < 900  # two thirds of about a thousand
+    text = "call +1 (212) 555-0100 now"
+    docs = table(spark, [text] * 30_000)
+    learned, original = [], personal_data.fit_trees
+
+    def counted(blocks, cuts):
+        learned.append(blocks.map(lambda b: int((b[1] >= 0).any(axis=1).sum())).sum())
+        return original(blocks, cuts)
+
+    monkeypatch.setattr(personal_data, "fit_trees", counted)
+    personal_data.fit(docs)
+    every = 30_000 * len(list(personal_data.examples(text)))
+    assert learned and all(0.65 * every < n < 0.68 * every for n in learned)  # two thirds of all
 
 
 def test_language_model_counts_and_beats_word_frequencies(spark, corpus):
