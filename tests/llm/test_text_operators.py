@@ -213,6 +213,14 @@ def test_toxicity_restores_disguised_words(spark):
     assert min(scores[:6]) > 0.5 and max(scores[6:]) < 0.3
 
 
+def test_toxicity_learns_from_every_labelled_text(spark, monkeypatch, scratch_dir):
+    texts = ["you idiot" if i % 4 == 0 else "good day" for i in range(25_000)]
+    labels = spark.range(len(texts)).selectExpr("id AS doc_id", "int(id % 4 = 0) AS toxic")
+    monkeypatch.setattr(toxicity, "new_work_dir", lambda session, name: f"{scratch_dir}/{name}")
+    toxicity.fit(table(spark, texts), labels)
+    assert spark.read.parquet(f"{scratch_dir}/toxicity-words").count() == len(texts)
+
+
 def test_restored_words_are_the_likeliest_of_all_readings():
     import itertools
 
