@@ -53,6 +53,17 @@ def bike_order_key() -> Column:
     )
 
 
+def reading_of(key: str) -> list[Column]:
+    """The telemetry columns that a :func:`bike_order_key` was made of: all but the vehicle's id."""
+    return [
+        F.col(f"{key}.k_ts").alias("ts"),
+        (-F.col(f"{key}.k_neg_range")).alias("range_m"),
+        F.col(f"{key}.k_lon").alias("lon"),
+        F.col(f"{key}.k_lat").alias("lat"),
+        F.col(f"{key}.k_station").alias("station_id"),
+    ]
+
+
 def series_key(col: str = "bike_id") -> Column:
     """A non-NULL text key equal for equal ids, with NULL ids as one distinct key."""
     return F.coalesce(F.concat(F.lit("#"), F.col(col).cast("string")), F.lit(""))
@@ -170,9 +181,8 @@ def latest_per_bike(t: DataFrame) -> DataFrame:
     A struct maximum per key is an ordinary aggregate, so it combines partially on the map
     side and a vehicle with very many rows costs no more than any other.
     """
-    row = F.struct(*[F.col(c) for c in TELEMETRY_COLUMNS])
-    best = t.groupBy(series_key("bike_id").alias(KEY)).agg(F.max(F.struct(bike_order_key().alias("k"), row.alias("r"))).alias("_best"))
-    return best.select(*[F.col(f"_best.r.{c}").alias(c) for c in TELEMETRY_COLUMNS])
+    best = t.groupBy(series_key("bike_id").alias(KEY)).agg(F.max(F.struct(bike_order_key().alias("k"), "bike_id")).alias("_best"))
+    return best.select("_best.bike_id", *reading_of("_best.k"))
 
 
 def fleet_state_as_of(t: DataFrame, at) -> DataFrame:

@@ -14,20 +14,22 @@ from pyspark.sql import functions as F
 from fleetscope.functions.geo import great_circle_m, valid_point, with_planar_hex
 from fleetscope.operators.cells import DEFAULT_RESOLUTION, planar_cell_sql
 from fleetscope.operators.runs import INFERRED_TRIPS_SQL, RUNS_SQL, snapshot_times
-from fleetscope.operators.series import LATEST_ORDER_SQL, bike_order_key
+from fleetscope.operators.series import LATEST_ORDER_SQL, bike_order_key, reading_of
 from fleetscope.operators.telemetry import TELEMETRY_SQL, to_telemetry
-from fleetscope.sources.tables import TELEMETRY_COLUMNS
+from fleetscope.session import new_work_dir
 
 AREA_RESOLUTION = 7
 MIN_BIKES = 5
 
 
 def last_listing(readings: DataFrame) -> DataFrame:
-    """One telemetry row per vehicle and snapshot that lists it: its last there in bike order."""
-    t = to_telemetry(readings.where(F.col("bike_id").isNotNull()), keep=("run_id",))
-    row = F.struct(*[F.col(c) for c in TELEMETRY_COLUMNS if c != "bike_id"])
-    best = t.groupBy("bike_id", "run_id").agg(F.max(F.struct(bike_order_key().alias("k"), row.alias("r"))).alias("_best"))
-    return best.select("bike_id", "run_id", "_best.r")
+    """One telemetry row per vehicle and snapshot that lists it: its last there in bike order.
+
+    A vehicle's rows are brought together once, which also serves windows over its listings.
+    """
+    t = to_telemetry(readings.where(F.col("bike_id").isNotNull()), keep=("run_id",)).repartition("bike_id")
+    best = t.groupBy("bike_id", "run_id").agg(F.max(bike_order_key()).alias("_last"))
+    return best.select("bike_id", "run_id", F.struct(*reading_of("_last")).alias("r"))
 
 
 def _distance(from_lat: str, from_lon: str, to_lat: str, to_lon: str) -> Column:

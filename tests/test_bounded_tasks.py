@@ -36,6 +36,10 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_readings_move_once_for_the_trip_ledger(spark, readings):
+    assert _plan(trips.trip_ledger(readings)).count("Exchange hashpartitioning") == 1
+
+
 def test_result_tables_advance_at_the_same_time(spark):
     meet = threading.Barrier(2, timeout=30)
     results._together(spark, [meet.wait, meet.wait])
