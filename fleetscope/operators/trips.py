@@ -63,12 +63,15 @@ def od_release(trips: DataFrame, min_bikes: int = MIN_BIKES, resolution: int = A
 
     Journeys made by fewer than ``min_bikes`` vehicles, and those without two valid points, are
     merged into one row without areas, so that no single rider's journey shows. Trips are first
-    counted per journey and vehicle, so a busy journey costs one row for each of its vehicles.
+    counted per journey and vehicle, so a busy journey costs one row for each of its vehicles. These
+    counts are stored, since the trips behind them would otherwise be found again for each use.
     """
     cells = with_planar_hex(trips, "from_lat", "from_lon", resolution).withColumnsRenamed({"hex_q": "from_q", "hex_r": "from_r"})
     cells = with_planar_hex(cells, "to_lat", "to_lon", resolution).withColumnsRenamed({"hex_q": "to_q", "hex_r": "to_r"})
     journey = ["from_q", "from_r", "to_q", "to_r"]
-    per_bike = cells.groupBy(*journey, "bike_id").agg(F.count("*").alias("trips"))
+    stored = new_work_dir(trips.sparkSession, "journeys")
+    cells.groupBy(*journey, "bike_id").agg(F.count("*").alias("trips")).write.parquet(stored)
+    per_bike = trips.sparkSession.read.parquet(stored)
     sizes = per_bike.groupBy(*journey).agg(F.sum("trips").alias("trips"), F.count("*").alias("bikes"))
     shown = F.col("from_q").isNotNull() & F.col("to_q").isNotNull() & (F.col("bikes") >= min_bikes)
     released = sizes.where(shown)

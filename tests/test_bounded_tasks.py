@@ -40,6 +40,10 @@ def test_readings_move_once_for_the_trip_ledger(spark, readings):
     assert _plan(trips.trip_ledger(readings)).count("Exchange hashpartitioning") == 1
 
 
+def test_published_trips_are_found_once(spark, readings):
+    assert "Window" not in _plan(trips.od_release(trips.trip_ledger(readings)))
+
+
 def test_result_tables_advance_at_the_same_time(spark):
     meet = threading.Barrier(2, timeout=30)
     results._together(spark, [meet.wait, meet.wait])
