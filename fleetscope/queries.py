@@ -9,6 +9,8 @@ that store data write below a new folder inside the session's shared checkpoint
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetscope.operators import battery, cells, docks, feeds, graph, learn, registry, runs, serving, series, states, stations, telemetry, trips
@@ -27,6 +29,8 @@ STATE_AT = "2026-02-09 12:00:00"
 K = 15
 # The refresh before the reporting time, whose result tables are brought up to date.
 LAST_REFRESH = "2026-02-15 00:00:00"
+# Readings of one arriving file, about, where there are many.
+ARRIVAL_ROWS = 4_000_000
 
 
 def _t(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -582,7 +586,9 @@ def stream_hourly_decay(spark, tables_dir):
 def upsert_bike_state(spark, tables_dir):
     """A per-vehicle current-state table merged batch by batch, each of some whole runs."""
     out = new_work_dir(spark, "bike-state")
-    _readings(spark, tables_dir).repartition(8, "run_id").write.parquet(f"{out}/arrivals")
+    readings = _readings(spark, tables_dir)
+    files = max(8, math.ceil(readings.count() / ARRIVAL_ROWS))
+    readings.repartition(files, "run_id").write.parquet(f"{out}/arrivals")
     q = jobs.upsert_bike_state(spark, f"{out}/arrivals", f"{out}/state", f"{out}/checkpoint", max_files_per_trigger=2)
     q.awaitTermination()
     return jobs.read_bike_state(spark, f"{out}/state", q.lastProgress["batchId"])

@@ -32,6 +32,15 @@ def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
+def test_arriving_files_grow_in_number(spark, readings, monkeypatch, scratch_dir):
+    readings.write.mode("overwrite").parquet(f"{scratch_dir}/many/readings.parquet")
+    monkeypatch.setattr(q, "ARRIVAL_ROWS", 150)
+    monkeypatch.setattr(q, "new_work_dir", lambda session, name: f"{scratch_dir}/many/{name}")
+    got = _rows(q.upsert_bike_state(spark, f"{scratch_dir}/many"))
+    assert got == _rows(q.latest_per_bike(spark, f"{scratch_dir}/many"))
+    assert len([f for f in os.listdir(f"{scratch_dir}/many/bike-state/arrivals") if f.endswith(".parquet")]) > 8
+
+
 def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
