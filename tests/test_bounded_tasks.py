@@ -32,6 +32,16 @@ def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
+@pytest.mark.parametrize("report", [runs.repeated_runs_report])
+def test_more_readings_mean_more_tasks(spark, readings, monkeypatch, report):
+    want = _rows(report(readings))
+    dealt, original = [], runs._dealt
+    monkeypatch.setattr(runs, "TASK_ROWS", 100)
+    monkeypatch.setattr(runs, "_dealt", lambda *a: dealt.append(original(*a)) or dealt[-1])
+    assert _rows(report(readings)) == want and want
+    assert dealt[0].rdd.getNumPartitions() == -(-readings.count() // 100)
+
+
 def test_arriving_files_grow_in_number(spark, readings, monkeypatch, scratch_dir):
     readings.write.mode("overwrite").parquet(f"{scratch_dir}/many/readings.parquet")
     monkeypatch.setattr(q, "ARRIVAL_ROWS", 150)
