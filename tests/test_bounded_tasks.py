@@ -32,7 +32,7 @@ def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
-@pytest.mark.parametrize("report", [runs.repeated_runs_report])
+@pytest.mark.parametrize("report", [runs.repeated_runs_report, runs.fleet_availability_series])
 def test_more_readings_mean_more_tasks(spark, readings, monkeypatch, report):
     want = _rows(report(readings))
     dealt, original = [], runs._dealt
