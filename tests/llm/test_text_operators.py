@@ -221,6 +221,16 @@ def test_toxicity_learns_from_every_labelled_text(spark, monkeypatch, scratch_di
     assert spark.read.parquet(f"{scratch_dir}/toxicity-words").count() == len(texts)
 
 
+def test_toxicity_shuffles_the_same_way_for_any_number_of_labels(spark):
+    docs = table(spark, [f"text {i}" for i in range(1_000)] + ["again"], [*range(1_000), 7])
+    for n in (3, 900):
+        labels = spark.createDataFrame([(i, i % 2) for i in [*range(n), 2, 5_000]], "doc_id long, toxic int")
+        found = toxicity.labelled_texts(docs, labels)
+        want = [(i % 2, f"text {i}") for i in [*range(n), 2]] + [(1, "again")] * (n > 7)
+        assert sorted(tuple(r) for r in found.collect()) == sorted(want)
+        assert "SortMergeJoin [doc_id" in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_restored_words_are_the_likeliest_of_all_readings():
     import itertools
 
