@@ -8,7 +8,7 @@ add, so applying it twice does no harm.
 
 from __future__ import annotations
 
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,7 @@ from fleetscope.functions.time import timestamp_literal
 from fleetscope.operators.scalars import with_one_row
 from fleetscope.operators.telemetry import to_telemetry
 from fleetscope.plans.refresh import RESULT_TABLES, read_result_table, replace_result_tables
+from fleetscope.session import run_together
 from fleetscope.sources.tables import read_table, replace_table
 
 # What tells the rows of a result table apart. Alerts have no key: equal ones are counted.
@@ -85,12 +86,16 @@ def send_changes(spark: SparkSession, readings: DataFrame, root: str, last, now)
     """
     replace_result_tables(spark, to_telemetry(readings.where(F.col("fetched_at") < timestamp_literal(last))), f"{root}/old", last)
     replace_result_tables(spark, to_telemetry(readings), f"{root}/new", now)
-    counts = []
-    for name in RESULT_TABLES:
+
+    def send(name: str) -> None:
         old, new = (read_result_table(spark, f"{root}/{version}", name) for version in ("old", "new"))
         replace_table(table_changes(old, new, KEYS[name]), f"{root}/changes/{name}")
-        changes = read_table(spark, f"{root}/changes/{name}")
-        replace_table(apply_changes(old, changes, KEYS[name]), f"{root}/served/{name}")
+        replace_table(apply_changes(old, read_table(spark, f"{root}/changes/{name}"), KEYS[name]), f"{root}/served/{name}")
+
+    run_together(spark, [partial(send, name) for name in RESULT_TABLES])
+    counts = []
+    for name in RESULT_TABLES:
+        new, changes = read_result_table(spark, f"{root}/new", name), read_table(spark, f"{root}/changes/{name}")
         of = lambda kind: F.coalesce(F.sum(F.when(F.col("change") == kind, F.col("changed"))), F.lit(0))
         sent = changes.agg(of("insert").alias("inserted"), of("update").alias("updated"), of("delete").alias("deleted"))
         total = new.agg(F.count("*").alias("_rows"))

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from fleetscope import queries as q
 from fleetscope.operators import runs, trips
+from fleetscope.plans import refresh
 from fleetscope.sources.tables import READINGS_SCHEMA
 from fleetscope.streaming import results
+from tests.conftest import telemetry_frame
 
 
 @pytest.fixture(scope="module")
@@ -72,3 +74,10 @@ def test_result_tables_advance_at_the_same_time(spark):
 
     with pytest.raises(ValueError):
         results._together(spark, [fails, lambda: None])
+
+
+def test_result_tables_of_a_refresh_are_written_at_the_same_time(spark, monkeypatch):
+    meet = threading.Barrier(len(refresh.RESULT_TABLES), timeout=60)
+    monkeypatch.setattr(refresh, "replace_table", lambda df, target: meet.wait())
+    t = telemetry_frame(spark, [("a", "2026-02-15 10:00:00", 900.0, "s")])
+    refresh.replace_result_tables(spark, t, "tables", "2026-02-16 00:00:00")
