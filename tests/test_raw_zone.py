@@ -60,6 +60,17 @@ def test_land_one_file_per_minute_and_replays(spark, snapshots):
     assert len(_files(root)) == 3
 
 
+def test_many_small_documents_are_written_by_several_tasks(spark):
+    root = tempfile.mkdtemp(prefix="zone-") + "/raw"
+    rows = [(i, "f", f"2026-02-{2 + i // 12:02} 10:{i % 12:02}:05", 200, GOOD) for i in range(48)]
+    raw_zone.land_raw_snapshots(spark.createDataFrame(rows, DDL).withColumn("fetched_at", F.to_timestamp("fetched_at")), root)
+    files = _files(root)
+    lists = glob.glob(f"{root}/_landed/fetches/dt=*/*.parquet")
+    assert len(files) == 48 and len(lists) == 4
+    for written in (files, lists):
+        assert len({os.path.basename(f).split("-")[1] for f in written}) > 1
+
+
 def test_read_declared_schema_and_corrupt_rows(spark, snapshots):
     root = tempfile.mkdtemp(prefix="zone-") + "/raw"
     raw_zone.land_raw_snapshots(snapshots, root)
