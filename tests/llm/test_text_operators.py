@@ -9,8 +9,10 @@ import hashlib
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 
 from fleetscope.llm import decontaminate, fingerprints, language_model, licences, neardup, personal_data, pieces, repeats, shards, toxicity
@@ -69,6 +71,20 @@ def test_corpus_drops_near_duplicates_from_a_similarity_of_80_percent(spark):
     assert {r.doc_id for r in corpus_pipeline.drop_near_duplicates(spark, docs, "").collect()} == set(range(0, 80, 2))
 
 
+def test_memory_for_shingle_sets_does_not_grow_with_the_batch():
+    texts = [None, *(" ".join(map(str, range(i, i + 20_000))) for i in range(100_000, 1_000_000, 20_000)), ""]  # 6 MB
+    batch = pa.RecordBatch.from_pydict({"doc_id": range(len(texts)), "text": texts})
+    found, largest = [], 0
+    tracemalloc.start()
+    for part in neardup._sets(iter([batch])):
+        found += [(d.as_py(), len(s.as_py()) // 8) for d, s in zip(part.column(0), part.column(1))]
+        largest = max(largest, part.nbytes)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert found == [(i, 19_996 if t else 0) for i, t in enumerate(texts)]
+    assert largest < 2e6 and peak < 80e6, (largest, peak)
+
+
 @pytest.mark.parametrize("bucket_contexts", [50_000, 1])
 def test_repeated_passages_match_brute_force(spark, corpus, bucket_contexts):
     data = [(t or "").encode() for t in corpus]
